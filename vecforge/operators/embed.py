@@ -219,13 +219,16 @@ def embed_text_columns(
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a narrow input over at least ``min_partitions`` tasks.
-
-    A source stored as one large row group gives one input task, so the
-    encoder would run on a single core. Inputs that already have enough
-    partitions are left alone (no shuffle).
+    """Round-robin a narrow input over at least ``min_partitions`` tasks
+    (default: twice the cluster's cores).
+
+    A source stored as one large row group gives one input task, and
+    adaptive execution may merge small shuffle partitions, so the encoder
+    could run on a few cores. An explicit partition count is kept as it is
+    by adaptive execution. Inputs that already have enough partitions are
+    left alone (no shuffle).
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    target = min_partitions or 2 * df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)

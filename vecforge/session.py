@@ -23,6 +23,9 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Rows with two 768-float vectors are about 6 KB wide; 1024-row reader
+    # batches keep each task's column buffers near 6 MB.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
 }
 
 
