@@ -23,11 +23,15 @@ def latest_versions(df: DataFrame, key: str = "record_id", version: str = "updat
     returned. Rows with a NULL key form one group of their own.
     """
     cols = df.columns
-    row = F.struct(*[_c(c) for c in cols])
+    rest = [c for c in cols if c != key]
+    row = F.struct(*[_c(c) for c in rest])
+    # The key column is the grouping column itself, so the output stays
+    # hash-partitioned by it and a following join on the key needs no new
+    # shuffle of this side.
     return (
-        df.groupBy(_c(key).alias("__key"))
+        df.groupBy(_c(key))
         .agg(F.max_by(row, _c(version)).alias("__row"))
-        .select(*[F.col(f"__row.`{c}`").alias(c) for c in cols])
+        .select(*[_c(key) if c == key else F.col(f"__row.`{c}`").alias(c) for c in cols])
     )
 
 
@@ -37,12 +41,15 @@ def first_deliveries(
     """One row per key: the delivery with the least ``arrival``, plus the
     number of deliveries of that key."""
     cols = df.columns
-    row = F.struct(*[_c(c) for c in cols])
+    rest = [c for c in cols if c != key]
+    row = F.struct(*[_c(c) for c in rest])
     aggs = [F.min_by(row, _c(arrival)).alias("__row")]
     if count_as:
         aggs.append(F.count(F.lit(1)).cast("int").alias(count_as))
-    out = df.groupBy(_c(key).alias("__key")).agg(*aggs)
-    return out.select(*[F.col(f"__row.`{c}`").alias(c) for c in cols], *([count_as] if count_as else []))
+    out = df.groupBy(_c(key)).agg(*aggs)
+    return out.select(
+        *[_c(key) if c == key else F.col(f"__row.`{c}`").alias(c) for c in cols], *([count_as] if count_as else [])
+    )
 
 
 def late_changes(
@@ -97,9 +104,9 @@ def drift_states(
     columns: tuple[str, ...] = ("col1", "col2"),
 ) -> DataFrame:
     """``new`` / ``removed`` / ``changed`` / ``same`` per key of either side."""
-    s = current.select(_c(key).alias("__k"), *[_c(c).alias(f"__s_{c}") for c in columns], F.lit(True).alias("__in_s"))
+    s = current.select(_c(key), *[_c(c).alias(f"__s_{c}") for c in columns], F.lit(True).alias("__in_s"))
     d = stored.select(_c(key).alias("__k2"), *[_c(c).alias(f"__d_{c}") for c in columns], F.lit(True).alias("__in_d"))
-    j = s.join(d, F.col("__k") == F.col("__k2"), "full_outer")
+    j = s.join(d, _c(key) == F.col("__k2"), "full_outer")
     same = None
     for c in columns:
         e = text_equal(F.col(f"__s_{c}"), F.col(f"__d_{c}"))
@@ -110,4 +117,4 @@ def drift_states(
         .when(same, F.lit("same"))
         .otherwise(F.lit("changed"))
     )
-    return j.select(F.coalesce(F.col("__k"), F.col("__k2")).alias(key), state.alias("state"))
+    return j.select(F.coalesce(_c(key), F.col("__k2")).alias(key), state.alias("state"))
