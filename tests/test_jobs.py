@@ -347,3 +347,76 @@ def test_incremental_vectorize(spark, tables_dir):
                 assert r.col1_embedding_vector is None
             else:
                 assert np.array_equal(np.asarray(r.col1_embedding_vector, dtype=np.float32), want1)
+
+
+def test_replay_dead_letters(spark, tables_dir):
+    enc = HashingEncoder().load()
+    files = pdf(spark, tables_dir, "error_files")
+    best = {}
+    for path, written, body in zip(files.path, files.written_at, files.body):
+        try:
+            doc = strict_json(body)
+        except ValueError:
+            continue
+        if not isinstance(doc, dict) or not isinstance(doc.get("records"), list):
+            continue
+        for i, rec in enumerate(doc["records"]):
+            if not isinstance(rec, dict) or rec.get("record_id") is None:
+                continue
+            rid = int(rec["record_id"])
+            order = (written, path, -i)
+            if rid not in best or order > best[rid][0]:
+                best[rid] = (order, rec)
+    got = {r.record_id: r for r in dead_letter_jobs.replay_dead_letters(spark, tables_dir).collect()}
+    assert set(got) == set(best)
+
+    def text(v):
+        return None if v is None else (v if isinstance(v, str) else json.dumps(v))
+
+    for rid, (_, rec) in best.items():
+        r = got[rid]
+        c1, c2 = text(rec.get("col1")), text(rec.get("col2"))
+        assert (r.col1, r.col2) == (c1, c2)
+        reason = "not_null:col2" if c2 is None else ("too_long:col2" if len(c2) > 64 else None)
+        assert r.reason == reason and r.status == ("loadable" if reason is None else "refused")
+        if reason is None and c1 is not None and c1 not in ("", "None"):
+            assert np.array_equal(np.asarray(r.col1_embedding_vector, dtype=np.float32), enc([c1])[0])
+        if reason is not None:
+            assert r.col1_embedding_vector is None and r.col2_embedding_vector is None
+
+
+def test_vectorize_record_batches(spark, tables_dir):
+    enc = HashingEncoder().load()
+    rb = pdf(spark, tables_dir, "record_batches").sort_values(["emitted_at", "batch_id"])
+    seen, want, refused = set(), {}, 0
+    for recs in rb.records:
+        if recs is None:
+            continue
+        for item in recs:
+            if item is None:
+                continue
+            rid, c1, c2 = item["record_id"], item["col1"], item["col2"]
+            if c2 is None or len(c2) > 64:
+                refused += 1
+                continue
+            if rid is not None and rid in seen:
+                refused += 1
+                continue
+            if rid is not None:
+                seen.add(rid)
+            want.setdefault(rid, []).append((c1, c2))
+    got = load_jobs.vectorize_record_batches(spark, tables_dir).collect()
+    assert len(got) == sum(len(v) for v in want.values())
+    for r in got:
+        if r.record_id is None:
+            continue
+        (c1, c2), = want[r.record_id]
+        assert (r.col1, r.col2) == (c1, c2)
+        if c2 not in ("", "None"):
+            assert np.array_equal(np.asarray(r.col2_embedding_vector, dtype=np.float32), enc([c2 or " "])[0])
+
+
+def test_database_isolation_batch_size_two(spark, tables_dir):
+    want = sorted(map(tuple, load_jobs.isolate_bad_rows(spark, tables_dir).collect()), key=repr)
+    got = sorted(map(tuple, database_jobs.isolate_bad_rows_database(spark, tables_dir, batch_size=2).collect()), key=repr)
+    assert got == want

@@ -175,3 +175,38 @@ def test_latest_versions_and_late_changes(spark):
     assert late == {3: 2, 5: 2}
     first = {r.change_id: (r.arrived_at, r.deliveries) for r in W.first_deliveries(df).collect()}
     assert first[3] == (D(2024, 1, 9), 2)
+
+
+def test_top_k_block_plan_equals_broadcast_plan(spark):
+    from vecforge.operators import similarity as SIM
+
+    rng = np.random.default_rng(3)
+    base = rng.standard_normal((6, 16))
+    rows = [(i, (base[i % 6] + 0.3 * rng.standard_normal(16)).astype(np.float32).tolist()) for i in range(120)]
+    # Two exact copies make ties, which must go to the lower id.
+    rows.append((500, rows[0][1]))
+    rows.append((501, rows[0][1]))
+    df = spark.createDataFrame(rows, "id long, vector array<float>")
+    q = df.filter(F.col("id") < 30)
+
+    def ranked(pairs):
+        return sorted((r.left_id, r.rank, r.right_id, round(r.cosine, 9)) for r in pairs.collect())
+
+    for left, excl in ((df, True), (q, False)):
+        small = ranked(SIM.top_k_similar(left, df, 5, exclude_self=excl))
+        blocks = ranked(SIM.top_k_similar(left, df, 5, exclude_self=excl, broadcast_limit_bytes=0, block_rows=17))
+        assert small == blocks
+        approx = ranked(
+            SIM.top_k_similar(left, df, 5, exclude_self=excl, broadcast_limit_bytes=0, block_rows=17,
+                              approx_dims=8, candidates=60)
+        )
+        assert approx == small
+
+
+def test_deep_page_plan_equals_top_k(spark):
+    rows = [(i // 3, i % 3, f"v{i}") for i in range(1000)]
+    df = spark.createDataFrame(rows, "a long, b long, v string").repartition(5)
+    for page, size in ((0, 7), (13, 50), (19, 50), (20, 50), (99, 13)):
+        shallow = [tuple(r) for r in S.page_slice(df, ["a", "b"], page, size).collect()]
+        deep = sorted(tuple(r) for r in S.page_slice(df, ["a", "b"], page, size, top_k_limit=0).collect())
+        assert sorted(shallow) == deep, (page, size)

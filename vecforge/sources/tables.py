@@ -100,16 +100,53 @@ def partitioned_scan(
     return out
 
 
-def page_slice(df: DataFrame, order_by: Sequence[str], page: int, size: int) -> DataFrame:
+# Up to this many rows (offset + page size), a page is read as a bounded
+# top-k; deeper pages use the numbered range-sorted plan.
+TOP_K_PAGE_LIMIT = 1_000_000
+
+
+def page_slice(
+    df: DataFrame,
+    order_by: Sequence[str],
+    page: int,
+    size: int,
+    top_k_limit: int = TOP_K_PAGE_LIMIT,
+) -> DataFrame:
     """Rows ``page*size`` to ``page*size+size-1`` in ``order_by`` order.
 
     Pages start at zero; a page past the end is empty. The ordering columns
     must make the order stable (rows equal on them must be exact copies).
-    This plans as a bounded top-k (``TakeOrderedAndProject``) holding
-    ``offset + size`` rows, meant for reading one page; use
-    ``partitioned_scan`` to read a whole table.
+
+    A shallow page plans as a bounded top-k (``TakeOrderedAndProject``)
+    holding ``offset + size`` rows per task. A deep page instead
+    range-partitions and sorts the table, counts the rows of each range
+    partition (one number per partition reaches the driver), and keeps the
+    rows whose global position falls in the page - no task holds more than
+    its own partition.
     """
     if page < 0 or size < 0:
         raise ValueError("page and size must be non-negative")
-    ordered = df.orderBy(*[F.col(f"`{c}`").asc_nulls_first() for c in order_by])
-    return ordered.offset(page * size).limit(size)
+    keys = [F.col(f"`{c}`").asc_nulls_first() for c in order_by]
+    start = page * size
+    if start + size <= top_k_limit:
+        return df.orderBy(*keys).offset(start).limit(size)
+    n = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    parts = max(n, df.rdd.getNumPartitions())
+    ranged = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    numbered = ranged.withColumn("__part", F.spark_partition_id()).withColumn(
+        "__pos_in_part", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    )
+    counts = dict(numbered.groupBy("__part").count().collect())
+    offsets, total = {}, 0
+    for p in range(parts):
+        offsets[p] = total
+        total += counts.get(p, 0)
+    base = F.lit(0).cast("bigint")
+    for p, o in offsets.items():
+        base = F.when(F.col("__part") == F.lit(p), F.lit(o)).otherwise(base)
+    pos = base + F.col("__pos_in_part")
+    return (
+        numbered.withColumn("__pos", pos)
+        .filter((F.col("__pos") >= F.lit(start)) & (F.col("__pos") < F.lit(start + size)))
+        .drop("__part", "__pos_in_part", "__pos")
+    )
