@@ -19,7 +19,6 @@ the whole pipeline can run and be tested without a network or a model.
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -27,8 +26,12 @@ import numpy as np
 
 EncodeFn = Callable[[Sequence[str]], np.ndarray]
 
-# Runs of space, tab, CR and LF separate tokens.
-_SPLIT = re.compile(r"[ \t\r\n]+")
+def split_tokens(text: str) -> list[str]:
+    """Pieces between single space, tab, CR or LF characters (nothing else
+    separates: a no-break space is part of a token). Runs of separators give
+    empty pieces, which the caller drops; this is much faster than a
+    regular-expression split."""
+    return text.replace("\t", " ").replace("\r", " ").replace("\n", " ").split(" ")
 
 
 @dataclass(frozen=True)
@@ -49,35 +52,26 @@ class HashingEncoder:
 
     def load(self) -> EncodeFn:
         dim = self.dim
-        cache: dict[str, int] = {}
+        cache = _TokenCodes(dim)
         cache_size = self.cache_size
-        half = 1 << 31
-
-        def code(token: str) -> int:
-            # Signed position code: +(pos + 1) or -(pos + 1).
-            h = int.from_bytes(hashlib.md5(token.encode("utf-8")).digest()[:4], "big")
-            pos = h % dim + 1
-            return pos if h < half else -pos
+        split = split_tokens
 
         def encode(texts: Sequence[str]) -> np.ndarray:
             n = len(texts)
-            rows: list[int] = []
+            ends: list[int] = []
             codes: list[int] = []
-            for i, text in enumerate(texts):
-                for tok in _SPLIT.split(text.lower()):
-                    if not tok:
-                        continue
-                    c = cache.get(tok)
-                    if c is None:
-                        if len(cache) >= cache_size:
-                            cache.clear()
-                        c = cache[tok] = code(tok)
-                    codes.append(c)
-                rows.append(len(codes))
+            lookup = cache.__getitem__
+            for text in texts:
+                if len(cache) > cache_size:
+                    cache.reset()
+                codes.extend(map(lookup, split(text.lower())))
+                ends.append(len(codes))
             out = np.zeros((n, dim), dtype=np.float64)
             if codes:
                 arr = np.asarray(codes, dtype=np.int64)
-                row_of = np.repeat(np.arange(n, dtype=np.int64), np.diff(np.asarray([0] + rows)))
+                row_of = np.repeat(np.arange(n, dtype=np.int64), np.diff(np.asarray([0] + ends)))
+                keep = arr != 0
+                arr, row_of = arr[keep], row_of[keep]
                 flat = row_of * dim + (np.abs(arr) - 1)
                 out = np.bincount(flat, weights=np.sign(arr).astype(np.float64), minlength=n * dim)
                 out = out.reshape(n, dim)
@@ -89,6 +83,28 @@ class HashingEncoder:
         return encode
 
 
+class _TokenCodes(dict):
+    """Token -> signed position code (+(pos + 1) or -(pos + 1)), filled on
+    first use; the empty string (from leading or trailing white space) maps
+    to 0 and is dropped."""
+
+    def __init__(self, dim: int):
+        super().__init__()
+        self.dim = dim
+        self[""] = 0
+
+    def reset(self) -> None:
+        self.clear()
+        self[""] = 0
+
+    def __missing__(self, token: str) -> int:
+        h = int.from_bytes(hashlib.md5(token.encode("utf-8")).digest()[:4], "big")
+        pos = h % self.dim + 1
+        code = pos if h < (1 << 31) else -pos
+        self[token] = code
+        return code
+
+
 @dataclass(frozen=True)
 class FailingEncoder:
     """Wraps another encoder and raises for texts containing ``marker``.
