@@ -158,3 +158,9 @@ def test_normalize_json(spark):
 def test_token_count(spark, text, expected):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(X.token_count("t")).first()[0] == expected
+
+
+def test_encoder_blank_only_batches():
+    enc = HashingEncoder().load()
+    out = enc([" ", "\t\r\n", "  "])
+    assert out.shape == (3, 768) and not out.any()

@@ -74,7 +74,7 @@ class HashingEncoder:
                 arr, row_of = arr[keep], row_of[keep]
                 flat = row_of * dim + (np.abs(arr) - 1)
                 out = np.bincount(flat, weights=np.sign(arr).astype(np.float64), minlength=n * dim)
-                out = out.reshape(n, dim)
+                out = out.astype(np.float64, copy=False).reshape(n, dim)
                 norms = np.sqrt(np.einsum("ij,ij->i", out, out))
                 nz = norms > 0
                 out[nz] /= norms[nz, None]

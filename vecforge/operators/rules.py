@@ -193,38 +193,56 @@ def with_row_uid(df: DataFrame) -> DataFrame:
     return df.withColumn(ROW_UID, F.monotonically_increasing_id())
 
 
+# Keys with more than one competing row are broadcast to every task when at
+# most this many exist (a few tens of bytes each); beyond it they are
+# joined with a shuffle.
+BROADCAST_KEY_LIMIT = 1_000_000
+
+
 def duplicate_flags(
     df: DataFrame,
     key: str,
     order_by: Sequence[str],
     eligible: Column,
     flag: str = "__duplicate",
+    broadcast_key_limit: int = BROADCAST_KEY_LIMIT,
 ) -> DataFrame:
     """Add ``flag``: true for eligible rows whose key an earlier eligible row
     took, by ``order_by`` then the row uid. NULL keys never duplicate.
 
-    The first row per key comes from a partial (map-side) aggregation that
-    is joined back on the key, so a hot key does not pull all of its rows
-    into one sorting task: the aggregate sends one row per key and task,
-    and adaptive skew-join handling splits a hot key's side of the join.
+    The first row per key comes from a partial (map-side) aggregation over
+    the key and ordering columns only, so a hot key costs one partial row
+    per task. Only keys with two or more eligible rows can have duplicates;
+    those few are counted and, under ``broadcast_key_limit``, broadcast to
+    the scan, so the full rows are never shuffled. Otherwise they are joined
+    back with a shuffle, where adaptive skew handling splits a hot key.
     Expects ``with_row_uid`` to have been applied.
     """
     elig = "__eligible"
     tagged = df.withColumn(elig, F.coalesce(eligible, F.lit(False)))
-    firsts = (
+    contested = (
         tagged.filter(F.col(elig) & _c(key).isNotNull())
         .groupBy(_c(key).alias("__first_key"))
-        .agg(F.min(_rank_struct(order_by, ROW_UID)).alias("__first"))
+        .agg(F.min(_rank_struct(order_by, ROW_UID)).alias("__first"), F.count(F.lit(1)).alias("__n"))
+        .filter(F.col("__n") > 1)
+        .drop("__n")
     )
-    joined = tagged.join(firsts, _c(key) == F.col("__first_key"), "left")
+    contested = contested.checkpoint(eager=True) if _has_checkpoint_dir(df) else contested
+    if contested.count() <= broadcast_key_limit:
+        contested = F.broadcast(contested)
+    joined = tagged.join(contested, _c(key) == F.col("__first_key"), "left")
     dup = (
         F.col(elig)
-        & _c(key).isNotNull()
+        & F.col("__first_key").isNotNull()
         & (F.col("__first.__uid") != _c(ROW_UID))
     )
     return joined.withColumn(flag, F.coalesce(dup, F.lit(False))).drop("__first_key", "__first", elig)
 
 
+def _has_checkpoint_dir(df: DataFrame) -> bool:
+    return df.sparkSession.sparkContext.getCheckpointDir() is not None
+
+
 def apply_rules(
     df: DataFrame,
     spec: TableSpec,

@@ -16,18 +16,50 @@ def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def latest_versions(df: DataFrame, key: str = "record_id", version: str = "updated_at") -> DataFrame:
+# Keys with several versions are broadcast when at most this many exist.
+BROADCAST_KEY_LIMIT = 1_000_000
+
+
+def latest_versions(
+    df: DataFrame,
+    key: str = "record_id",
+    version: str = "updated_at",
+    broadcast_key_limit: int = BROADCAST_KEY_LIMIT,
+) -> DataFrame:
     """One row per key: the row with the greatest ``version``.
 
     Rows tied on (key, version) must be exact copies, so any of them may be
     returned. Rows with a NULL key form one group of their own.
+
+    Most keys have a single row. A narrow aggregate over (key, version)
+    finds the keys with several rows and their latest version; when there
+    are few enough they are broadcast, rows of single-row keys pass through
+    without any shuffle, and only the latest rows of contested keys are
+    de-duplicated (a small shuffle). Beyond the bound the whole table is
+    reduced with a map-side-combined ``max_by``.
     """
+    cols = df.columns
+    contested = (
+        df.groupBy(_c(key).alias("__ck"))
+        .agg(F.count(F.lit(1)).alias("__n"), F.max(_c(version)).alias("__vmax"))
+        .filter(F.col("__n") > 1)
+        .select("__ck", "__vmax", F.lit(True).alias("__hit"))
+    )
+    if df.sparkSession.sparkContext.getCheckpointDir() is not None:
+        contested = contested.checkpoint(eager=True)
+    if contested.count() > broadcast_key_limit:
+        return _reduce_latest(df, key, version)
+    j = df.join(F.broadcast(contested), _c(key).eqNullSafe(F.col("__ck")), "left")
+    single = j.filter(F.col("__hit").isNull())
+    latest = j.filter(F.col("__hit") & _c(version).eqNullSafe(F.col("__vmax")))
+    one_each = _reduce_latest(latest.select(*[_c(c) for c in cols]), key, version)
+    return single.select(*[_c(c) for c in cols]).unionByName(one_each)
+
+
+def _reduce_latest(df: DataFrame, key: str, version: str) -> DataFrame:
     cols = df.columns
     rest = [c for c in cols if c != key]
     row = F.struct(*[_c(c) for c in rest])
-    # The key column is the grouping column itself, so the output stays
-    # hash-partitioned by it and a following join on the key needs no new
-    # shuffle of this side.
     return (
         df.groupBy(_c(key))
         .agg(F.max_by(row, _c(version)).alias("__row"))

@@ -39,7 +39,6 @@ from vecforge.sinks.tables import (
     add_vector_columns,
     batched_write,
     create_table,
-    quote,
     read_back,
     swap_in,
 )
@@ -73,9 +72,9 @@ class LoadResult:
     rejected_rows: int
 
 
-def _target_schema(source: T.StructType, vectors: Sequence[str], dim: int) -> T.StructType:
-    fields = [T.StructField(f.name, f.dataType, True, f.metadata) for f in source.fields]
-    return T.StructType(fields)
+def _nullable(source: T.StructType) -> T.StructType:
+    """The source's columns, all nullable, as a fresh destination takes them."""
+    return T.StructType([T.StructField(f.name, f.dataType, True, f.metadata) for f in source.fields])
 
 
 def stage_load(
@@ -111,7 +110,7 @@ def stage_load(
     stored_schema = T.StructType([source.schema[c] for c in source_cols])
 
     staging = f"{destination}__staging_{uuid.uuid4().hex[:12]}"
-    create_table(spark, staging, _target_schema(stored_schema, columns, dim), location_root)
+    create_table(spark, staging, _nullable(stored_schema), location_root)
     vector_cols = add_vector_columns(spark, staging, columns, dim)
 
     outcomes = apply_rules(source, spec, order_by, status=STATUS, reason=REASON)
@@ -287,7 +286,6 @@ __all__ = [
     "dead_letter_frame",
     "destination_frame",
     "publish_load",
-    "quote",
     "stage_load",
     "vectorize_frame",
     "vectorize_table",
