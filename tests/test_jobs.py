@@ -420,3 +420,37 @@ def test_database_isolation_batch_size_two(spark, tables_dir):
     want = sorted(map(tuple, load_jobs.isolate_bad_rows(spark, tables_dir).collect()), key=repr)
     got = sorted(map(tuple, database_jobs.isolate_bad_rows_database(spark, tables_dir, batch_size=2).collect()), key=repr)
     assert got == want
+
+
+def test_vector_norm_profile(spark, tables_dir):
+    sv = pdf(spark, tables_dir, "stored_vectors")
+    got = {r.column_name: r for r in report_jobs.vector_norm_profile(spark, tables_dir).collect()}
+    for c in ("col1", "col2"):
+        vecs = [np.asarray(v, dtype=np.float64) for v in sv[f"{c}_embedding_vector"] if v is not None]
+        fin = [v for v in vecs if np.all(np.isfinite(v))]
+        norms = np.array([np.linalg.norm(v) for v in fin])
+        r = got[c]
+        assert r.vectors == len(vecs) and r.non_finite == len(vecs) - len(fin)
+        assert np.isclose(r.min_norm, norms.min()) and np.isclose(r.max_norm, norms.max())
+        assert np.isclose(r.mean_norm, norms.mean())
+        assert r.not_unit == int(np.sum(np.abs(norms - 1) > 1e-3))
+        assert np.isclose(r.mean_nonzero, np.mean([np.count_nonzero(v) for v in fin]))
+
+
+def test_dead_letter_trend(spark, tables_dir):
+    files = pdf(spark, tables_dir, "error_files")
+    want = {}
+    for path, job, written, body in zip(files.path, files.job_name, files.written_at, files.body):
+        try:
+            doc = strict_json(body)
+        except ValueError:
+            continue
+        if not isinstance(doc, dict) or not isinstance(doc.get("records"), list) or not doc["records"]:
+            continue
+        k = (job, doc.get("error_message"), written.date())
+        w = want.setdefault(k, [0, set()])
+        w[0] += len(doc["records"])
+        w[1].add(path)
+    got = {(r.job_name, r.error_message, r.day): (r.records, r.files)
+           for r in dead_letter_jobs.dead_letter_trend(spark, tables_dir).collect()}
+    assert got == {k: (a, len(b)) for k, (a, b) in want.items()}

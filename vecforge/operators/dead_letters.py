@@ -94,3 +94,14 @@ def latest_refused_records(records: DataFrame) -> DataFrame:
     order = F.struct(F.col("written_at"), F.col("path"), (-F.col("item_index")).alias("pos"))
     row = F.struct(*[F.col(c) for c in cand.columns])
     return cand.groupBy(F.col("record_id").alias("__k")).agg(F.max_by(row, order).alias("__r")).select("__r.*")
+
+
+def reject_trend(readable: DataFrame) -> DataFrame:
+    """Refused records per job, error message and day the file was written,
+    to see whether a source's rejects grow from run to run."""
+    return (
+        error_records(readable)
+        .withColumn("day", F.to_date("written_at"))
+        .groupBy("job_name", "error_message", "day")
+        .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("path").alias("files"))
+    )

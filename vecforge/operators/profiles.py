@@ -160,3 +160,32 @@ def vector_coverage(
         F.count_if(valid).alias("valid_vectors"),
         F.count_if(F.col("v").isNotNull() & ~valid).alias("invalid_vectors"),
     )
+
+
+def vector_norm_profile(
+    df: DataFrame, columns: Sequence[str], suffix: str = "_embedding_vector", tolerance: float = 1e-3
+) -> DataFrame:
+    """Per vector column: how many non-NULL vectors, their L2 norms (least,
+    mean, greatest), how many are not unit length within ``tolerance``, and
+    the mean count of non-zero elements - a check that an encoder still
+    normalises and still fills its vectors. Vectors with a NaN, infinite or
+    NULL element are counted apart and left out of the norm figures."""
+    p = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}{suffix}`").alias("v")) for c in columns])
+        ).alias("__p")
+    ).select("__p.column_name", F.col("__p.v").alias("v"))
+    p = p.filter(F.col("v").isNotNull())
+    finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
+    norm = F.sqrt(F.aggregate("v", F.lit(0.0).cast("double"), lambda a, x: a + x.cast("double") * x.cast("double")))
+    p = p.withColumn("__finite", finite).withColumn("__norm", F.when(F.col("__finite"), norm))
+    p = p.withColumn("__nz", F.when(F.col("__finite"), F.size(F.filter("v", lambda x: x != F.lit(0.0)))))
+    return p.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("vectors"),
+        F.count_if(~F.col("__finite")).alias("non_finite"),
+        F.min("__norm").alias("min_norm"),
+        F.avg("__norm").alias("mean_norm"),
+        F.max("__norm").alias("max_norm"),
+        F.count_if(F.abs(F.col("__norm") - F.lit(1.0)) > F.lit(tolerance)).alias("not_unit"),
+        F.avg("__nz").alias("mean_nonzero"),
+    )

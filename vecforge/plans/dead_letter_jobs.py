@@ -53,3 +53,9 @@ def replay_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     cols = ["record_id", "col1", "col2", "status", "reason", "col1_embedding_vector", "col2_embedding_vector"]
     return loadable.select(*cols).unionByName(refused.select(*cols))
+
+
+def dead_letter_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refused records per job, message and day over readable error files."""
+    readable, _ = D.split_error_files(read_table(spark, tables_dir, "error_files"))
+    return D.reject_trend(readable)

@@ -46,3 +46,8 @@ def validate_stored_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vector_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.vector_coverage(read_table(spark, tables_dir, "stored_vectors"), EMBEDDED)
+
+
+def vector_norm_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Norm and fill statistics of the stored vectors per column."""
+    return P.vector_norm_profile(read_table(spark, tables_dir, "stored_vectors"), EMBEDDED)
