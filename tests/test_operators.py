@@ -210,3 +210,28 @@ def test_deep_page_plan_equals_top_k(spark):
         shallow = [tuple(r) for r in S.page_slice(df, ["a", "b"], page, size).collect()]
         deep = sorted(tuple(r) for r in S.page_slice(df, ["a", "b"], page, size, top_k_limit=0).collect())
         assert sorted(shallow) == deep, (page, size)
+
+
+def test_full_refresh_sends_encoder_failures_to_dead_letters(spark):
+    from vecforge.plans import vectorize as VZ
+    from vecforge.session import new_work_dir
+
+    # The NUL character in row 3 is made up to make the test encoder fail.
+    rows = [(1, "alpha", "a"), (2, "beta", "b"), (3, "bad\x00text", "c"), (4, "gamma", None), (1, "alpha again", "a")]
+    df = spark.createDataFrame(rows, "id long, col1 string, col2 string").withColumn("seq", F.monotonically_increasing_id())
+    spec = RU.TableSpec(
+        "t",
+        (RU.ColumnRule("id", 1, "bigint", is_unique=True), RU.ColumnRule("col2", 2, "text", nullable=False)),
+    )
+    errors = new_work_dir(spark, "errors")
+    result = VZ.vectorize_frame(
+        spark, df, "tolerant_vectors", errors, "job-tolerant", rules=spec,
+        location_root=new_work_dir(spark, "tables"), columns=["col1"], order_by=["seq"],
+        encoder=FailingEncoder(), encoder_failures="dead_letter",
+    )
+    loaded = sorted(r.id for r in VZ.destination_frame(spark, result).collect())
+    assert loaded == [1, 2]
+    letters = VZ.dead_letter_frame(spark, result.error_folder).collect()
+    messages = sorted(r.error_message.split(":")[0] for r in letters)
+    assert messages == ["duplicate_key", "encoder_error", "not_null"]
+    assert result.loaded_rows == 2 and result.rejected_rows == 3 and result.source_rows == 5

@@ -202,19 +202,24 @@ def embed_text_columns(
     suffix: str = "_embedding_vector",
     tokens: Sequence[str] = ABSENT_TOKENS,
     error_column: str | None = None,
+    skip_rows: Column | None = None,
 ) -> DataFrame:
     """Clean, embed and gate in one step: add ``{c}{suffix}`` per column.
 
     Each vector is E(model input) where the model input is the value with
     NULL and ``''`` made one space, or NULL when the original value is
     absent (NULL or one of ``tokens``). Absent values are skipped before the
-    encoder, which gives the same result as embedding then gating.
+    encoder, which gives the same result as embedding then gating. Rows
+    where ``skip_rows`` is true (for instance rows a load refuses) get NULL
+    vectors without an encoder call.
     """
     _missing(df, columns)
     names = [f"{c}{suffix}" for c in columns]
     _refuse_existing(df, names)
     inputs = {n: fill_blank_text(F.col(f"`{c}`")) for n, c in zip(names, columns)}
     skip = {n: is_absent(F.col(f"`{c}`"), tokens) for n, c in zip(names, columns)}
+    if skip_rows is not None:
+        skip = {n: cond | F.coalesce(skip_rows, F.lit(False)) for n, cond in skip.items()}
     return encode_columns(df, inputs, encoder, skip=skip, error_column=error_column)
 
 

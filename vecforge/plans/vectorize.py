@@ -37,8 +37,10 @@ from vecforge.sinks.dead_letters import (
 from vecforge.sinks.tables import (
     SameTableError,
     add_vector_columns,
-    batched_write,
-    create_table,
+    make_dirs,
+    new_location,
+    path_exists,
+    quote,
     read_back,
     swap_in,
 )
@@ -47,6 +49,7 @@ from vecforge.sources.tables import open_source, same_table
 STATUS = "__load_status"
 REASON = "__load_reason"
 ENCODER_ERROR = "__encoder_error"
+ENCODER_FAILED = "encoder_failed"
 
 
 @dataclass(frozen=True)
@@ -97,7 +100,14 @@ def stage_load(
     store_columns: Sequence[str] | None = None,
 ) -> StagedLoad:
     """Write the loaded rows to a staging table and the refused rows to a
-    staging dead-letter folder. Nothing visible changes until publish."""
+    staging dead-letter folder. Nothing visible changes until publish.
+
+    The source is read once: every row, with its outcome, is written in one
+    pass into a staging folder partitioned by outcome. The staging table
+    points at the ``loaded`` part; the refused parts (rule refusals, and
+    encoder failures when they are tolerated) are small and become the
+    dead letters. Refused rows never reach the encoder.
+    """
     if read_batch_size < 1 or write_batch_size < 1:
         raise ValueError("batch sizes must be at least 1")
     if encoder_failures not in ("fail", "dead_letter"):
@@ -110,8 +120,12 @@ def stage_load(
     stored_schema = T.StructType([source.schema[c] for c in source_cols])
 
     staging = f"{destination}__staging_{uuid.uuid4().hex[:12]}"
-    create_table(spark, staging, _nullable(stored_schema), location_root)
-    vector_cols = add_vector_columns(spark, staging, columns, dim)
+    stage_root = new_location(location_root, staging)
+    spark.catalog.createTable(
+        staging, path=f"{stage_root}/{STATUS}={LOADED}", source="parquet", schema=_nullable(stored_schema)
+    )
+    add_vector_columns(spark, staging, columns, dim)
+    target_cols = spark.table(staging).columns
 
     outcomes = apply_rules(source, spec, order_by, status=STATUS, reason=REASON)
     counts = Observation(f"load-{uuid.uuid4().hex[:8]}")
@@ -120,41 +134,67 @@ def stage_load(
         F.count(F.lit(1)).alias("source_rows"),
         F.count_if(F.col(STATUS) == F.lit(REJECTED)).alias("rule_rejects"),
     )
-    accepted = observed.filter(F.col(STATUS) == F.lit(LOADED)).select(*[F.col(f"`{c}`") for c in source_cols])
-
-    previous_batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(read_batch_size))
-    encoder_rejects = 0
-    dl_stage = staging_folder(error_path, job_name)
+    rows = spread(observed.select(*[F.col(f"`{c}`") for c in source_cols], STATUS, REASON))
+    tolerant = encoder_failures == "dead_letter"
+    embedded = embed_text_columns(
+        rows,
+        columns,
+        encoder,
+        tokens=absent_tokens,
+        error_column=ENCODER_ERROR if tolerant else None,
+        skip_rows=F.col(STATUS) != F.lit(LOADED),
+    )
+    if tolerant:
+        failed = F.col(ENCODER_ERROR).isNotNull()
+        embedded = embedded.withColumns(
+            {
+                STATUS: F.when(failed, F.lit(ENCODER_FAILED)).otherwise(F.col(STATUS)),
+                REASON: F.when(failed, F.concat(F.lit("encoder_error: "), F.col(ENCODER_ERROR))).otherwise(
+                    F.col(REASON)
+                ),
+            }
+        )
+
+    # Arrow batches of read_batch_size rows; one open writer per outcome
+    # (at most three) instead of sorting each task's wide rows by outcome.
+    settings = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str(read_batch_size),
+        "spark.sql.maxConcurrentOutputFileWriters": "4",
+    }
+    previous = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
-        if encoder_failures == "fail":
-            embedded = embed_text_columns(spread(accepted), columns, encoder, tokens=absent_tokens)
-            batched_write(embedded, staging, write_batch_size)
-        else:
-            # The encoder may refuse single rows: embed once, keep the result
-            # in the shared checkpoint folder, then split it two ways.
-            embedded = embed_text_columns(
-                spread(accepted), columns, encoder, tokens=absent_tokens, error_column=ENCODER_ERROR
-            ).checkpoint(eager=True)
-            good = embedded.filter(F.col(ENCODER_ERROR).isNull()).drop(ENCODER_ERROR)
-            batched_write(good, staging, write_batch_size)
-            bad = embedded.filter(F.col(ENCODER_ERROR).isNotNull())
-            letters = dead_letter_records(
-                bad.withColumn("__message", F.concat(F.lit("encoder_error: "), F.col(ENCODER_ERROR))),
-                "__message",
-                source_cols + vector_cols,
-            )
-            write_dead_letters(letters, f"{dl_stage}/encoder")
-            encoder_rejects = embedded.filter(F.col(ENCODER_ERROR).isNotNull()).count()
+        (
+            embedded.select(*[F.col(f"`{c}`") for c in target_cols], STATUS, REASON)
+            .write.partitionBy(STATUS)
+            .option("maxRecordsPerFile", write_batch_size)
+            .mode("append")
+            .parquet(stage_root)
+        )
     finally:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous_batch)
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    spark.sql(f"REFRESH TABLE {quote(staging)}")
 
     metrics = counts.get
-    rejects = outcomes.filter(F.col(STATUS) == F.lit(REJECTED))
-    write_dead_letters(dead_letter_records(rejects, REASON, source_cols), f"{dl_stage}/rules")
+    dl_stage = staging_folder(error_path, job_name)
+    refused_parts = [
+        (f"{stage_root}/{STATUS}={REJECTED}", "rules", source_cols),
+        (f"{stage_root}/{STATUS}={ENCODER_FAILED}", "encoder", source_cols),
+    ]
+    encoder_rejects = 0
+    for folder, name, cols in refused_parts:
+        if not path_exists(spark, folder):
+            continue
+        refused = spark.read.parquet(folder)
+        write_dead_letters(dead_letter_records(refused, REASON, cols), f"{dl_stage}/{name}")
+        if name == "encoder":
+            encoder_rejects = refused.count()
+    if not path_exists(spark, dl_stage):
+        make_dirs(spark, dl_stage)
     source_rows = int(metrics.get("source_rows", 0))
-    rule_rejects = int(metrics.get("rule_rejects", 0))
-    rejected = rule_rejects + int(encoder_rejects)
+    rejected = int(metrics.get("rule_rejects", 0)) + int(encoder_rejects)
     return StagedLoad(
         destination=destination,
         staging_table=staging,
