@@ -235,3 +235,34 @@ def test_full_refresh_sends_encoder_failures_to_dead_letters(spark):
     messages = sorted(r.error_message.split(":")[0] for r in letters)
     assert messages == ["duplicate_key", "encoder_error", "not_null"]
     assert result.loaded_rows == 2 and result.rejected_rows == 3 and result.source_rows == 5
+
+
+def test_first_wins_rounds_match_declared_rules(spark):
+    from vecforge.plans import database_jobs as DB
+    from vecforge.sinks import dbapi
+
+    spec = RU.TableSpec(
+        "t",
+        (
+            RU.ColumnRule("id", 1, "bigint", nullable=True, is_unique=True),
+            RU.ColumnRule("col2", 2, "varchar(4)", nullable=False, max_chars=4),
+        ),
+    )
+    rows = []
+    seq = 0
+    # Key 1: many rows, the first five refused by checks, then a winner.
+    for v in [None, "toolong", None, "waytoolong", None, "ok", "ok2", None, "x"] + ["dup"] * 40:
+        rows.append((seq, 1, v)); seq += 1
+    # Key 2: first row loads; key 3: every row refused; NULL keys never clash.
+    for k, v in [(2, "a"), (2, "b"), (3, None), (3, "longer"), (None, "n1"), (None, "n2"), (None, None)]:
+        rows.append((seq, k, v)); seq += 1
+    for k in range(10, 60):
+        rows.append((seq, k, "z")); seq += 1
+    df = spark.createDataFrame(rows, "seq long, id long, col2 string").repartition(4)
+    want = sorted((r.seq, r.status, r.reason) for r in RU.apply_rules(df, spec, ["seq"]).collect())
+    for batch in (1, 3, 100):
+        connect = DB.sqlite_connector(spark, "first-wins-test")
+        dbapi.create_sqlite_table(connect, "t", spec, extra=[RU.ROW_UID])
+        out = DB.insert_first_wins(RU.with_row_uid(df), connect, "t", ["id", "col2"], "id", ["seq"], batch, rounds=2)
+        got = sorted((r.seq, r.status, r.reason) for r in out.collect())
+        assert got == want, batch

@@ -54,24 +54,30 @@ def _contest(rows: DataFrame, key: str, order_by: Sequence[str], unique_reason:
     order_cols = [f"__o{i}" for i in range(len(order_by))]
 
     def decide(key_tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        # Only the batch's first row by order can beat the stored winner;
+        # every other row of the batch is refused, whatever the batch size.
         pdf = pd.concat(list(frames), ignore_index=True).sort_values(order_cols, kind="stable")
         k = key_tuple[0]
-        best = None
+        first = pdf.iloc[0]
+        o = tuple(int(first[c]) for c in order_cols)
+        prev = None
         if state.exists:
             s = state.get
-            best = (tuple(int(x) for x in s[: len(order_by)]), s[len(order_by)])
-        events = []
-        for _, r in pdf.iterrows():
-            o = tuple(int(r[c]) for c in order_cols)
-            if best is None or o < best[0]:
-                if best is not None:
-                    events.append((k, "evict", unique_reason, best[1]))
-                best = (o, r[ROW])
-                events.append((k, "load", None, r[ROW]))
-            else:
-                events.append((k, "refuse", unique_reason, r[ROW]))
-        state.update((*best[0], best[1]))
-        yield pd.DataFrame(events, columns=[key, EVENT, REASON, ROW])
+            prev = (tuple(int(x) for x in s[: len(order_by)]), s[len(order_by)])
+        wins = prev is None or o < prev[0]
+        events = pd.DataFrame(
+            {key: k, EVENT: "refuse", REASON: unique_reason, ROW: pdf[ROW].to_numpy()}
+        )
+        if wins:
+            events.loc[0, EVENT] = "load"
+            events.loc[0, REASON] = None
+            if prev is not None:
+                events = pd.concat(
+                    [events, pd.DataFrame({key: [k], EVENT: ["evict"], REASON: [unique_reason], ROW: [prev[1]]})],
+                    ignore_index=True,
+                )
+            state.update((*o, first[ROW]))
+        yield events
 
     return rows.groupBy(key).applyInPandasWithState(
         decide, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
