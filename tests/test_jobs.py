@@ -454,3 +454,75 @@ def test_dead_letter_trend(spark, tables_dir):
     got = {(r.job_name, r.error_message, r.day): (r.records, r.files)
            for r in dead_letter_jobs.dead_letter_trend(spark, tables_dir).collect()}
     assert got == {k: (a, len(b)) for k, (a, b) in want.items()}
+
+
+def test_normalize_json_against_python(spark, tables_dir):
+    src = pdf(spark, tables_dir, "source_records")
+    # No shuffle: rows come back in file order, like the pandas read.
+    got = text_jobs.normalize_json(spark, tables_dir).collect()
+    assert len(got) == len(src)
+    strings = re.compile(r'"(?:[^"\\]|\\.)*"')
+
+    def sorted_keys(pairs):
+        keys = [k for k, _ in pairs]
+        assert keys == sorted(keys)
+        return dict(pairs)
+
+    for p, r in zip(src.payload, got):
+        if p is None:
+            assert (r.payload_json, r.payload_valid) == (None, None)
+            continue
+        try:
+            obj = strict_json(p)
+        except ValueError:
+            assert (r.payload_json, r.payload_valid) == (None, False), p[:60]
+            continue
+        assert r.payload_valid is True
+        assert json.loads(r.payload_json, object_pairs_hook=sorted_keys) == obj
+        assert not re.search(r"\s", strings.sub("", r.payload_json))
+
+
+def test_vector_literals_round_trip_on_stored_vectors(spark, tables_dir):
+    texts = {r.record_id: r for r in text_jobs.vectors_to_text(spark, tables_dir).collect()}
+    sv = pdf(spark, tables_dir, "stored_vectors")
+    for rid, v in zip(sv.record_id, sv.col1_embedding_vector):
+        t = texts[rid].col1_vector_text
+        if v is None:
+            assert t is None
+            continue
+        parts = t[1:-1].split(", ")
+        assert len(parts) == len(v)
+        back = np.asarray([float(x) for x in parts], dtype=np.float64).astype(np.float32)
+        a = np.asarray(v, dtype=np.float32)
+        assert np.array_equal(np.isnan(back), np.isnan(a))
+        assert np.array_equal(back[~np.isnan(a)], a[~np.isnan(a)])
+
+
+def test_import_and_export_vectors(spark, tables_dir):
+    ex = pdf(spark, tables_dir, "vector_exports")
+    got = {r.export_id: r for r in load_jobs.import_vector_exports(spark, tables_dir).collect()}
+    assert set(got) == set(ex.export_id)
+    for eid, t in zip(ex.export_id, ex.vector_text):
+        vec, ok = parse_literal(t)
+        r = got[eid]
+        assert r.status == ("null" if t is None else ("loaded" if ok else "rejected"))
+        if r.status == "loaded":
+            assert np.array_equal(np.asarray(r.vector, dtype=np.float32), vec)
+        else:
+            assert r.vector is None
+    sv = pdf(spark, tables_dir, "stored_vectors").set_index("record_id")
+
+    def ok(v):
+        return v is None or (len(v) == 768 and np.all(np.isfinite(np.asarray(v, dtype=np.float64))))
+
+    want = {rid for rid, r in sv.iterrows() if ok(r.col1_embedding_vector) and ok(r.col2_embedding_vector)}
+    out = {r.record_id: r for r in load_jobs.export_destination_text(spark, tables_dir).collect()}
+    assert set(out) == want
+    for rid in want:
+        t = out[rid].col1_vector_text
+        v = sv.loc[rid].col1_embedding_vector
+        if v is None:
+            assert t is None
+        else:
+            back = np.asarray([float(x) for x in t[1:-1].split(", ")], dtype=np.float64).astype(np.float32)
+            assert np.array_equal(back, np.asarray(v, dtype=np.float32))
