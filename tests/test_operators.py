@@ -266,3 +266,51 @@ def test_first_wins_rounds_match_declared_rules(spark):
         out = DB.insert_first_wins(RU.with_row_uid(df), connect, "t", ["id", "col2"], "id", ["seq"], batch, rounds=2)
         got = sorted((r.seq, r.status, r.reason) for r in out.collect())
         assert got == want, batch
+
+
+class CountingEncoder:
+    """The default encoder, counting its inputs in a Spark accumulator and
+    refusing any text the gate should have kept from it."""
+
+    def __init__(self, calls, dim=768):
+        self.calls = calls
+        self.dim = dim
+        self.batch_size = 7
+        self.name = "counting"
+
+    def load(self):
+        fn = HashingEncoder(dim=self.dim).load()
+        calls = self.calls
+
+        def encode(texts):
+            for t in texts:
+                if t in ("", "None"):
+                    raise AssertionError(f"gated text reached the encoder: {t!r}")
+            calls.add(len(texts))
+            return fn(texts)
+
+        return encode
+
+
+def test_encoder_sees_each_loaded_value_once(spark):
+    from vecforge.plans import vectorize as VZ
+    from vecforge.session import new_work_dir
+
+    rows = [(i, None if i % 5 == 0 else ("None" if i % 5 == 1 else ("" if i % 5 == 2 else f"text {i}")),
+             "ok" if i % 7 else None) for i in range(200)]
+    rows += rows[:10]  # exact copies of ten rows
+    df = spark.createDataFrame(rows, "id long, col1 string, col2 string").withColumn("seq", F.lit(0))
+    spec = RU.TableSpec(
+        "t", (RU.ColumnRule("id", 1, "bigint", is_unique=True), RU.ColumnRule("col2", 2, "text", nullable=False))
+    )
+    calls = spark.sparkContext.accumulator(0)
+    result = VZ.vectorize_frame(
+        spark, df.repartition(5), "counted_vectors", new_work_dir(spark, "errors"), "job-counted", rules=spec,
+        location_root=new_work_dir(spark, "tables"), columns=["col1", "col2"], order_by=["seq"],
+        encoder=CountingEncoder(calls), read_batch_size=13, write_batch_size=17,
+    )
+    dest = VZ.destination_frame(spark, result).collect()
+    expected = sum((r.col1 not in (None, "", "None")) + (r.col2 not in (None, "", "None")) for r in dest)
+    assert calls.value == expected
+    assert result.loaded_rows == len(dest) == len({r.id for r in dest})
+    assert result.loaded_rows + result.rejected_rows == len(rows)
