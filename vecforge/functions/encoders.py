@@ -139,7 +139,3 @@ class FailingEncoder:
             return fn(texts)
 
         return encode
-
-
-def default_encoder(dim: int = 768) -> HashingEncoder:
-    return HashingEncoder(dim=dim)

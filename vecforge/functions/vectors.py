@@ -27,15 +27,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def vector_field(name: str, dim: int = DEFAULT_DIM, nullable: bool = True) -> T.StructField:
-    """A struct field for a vector column, marked with its length."""
-    return T.StructField(name, VECTOR_TYPE, nullable, metadata={"vector_dim": dim})
-
-
-def with_vector_metadata(c: str | Column, dim: int = DEFAULT_DIM) -> Column:
-    return _col(c).alias(c if isinstance(c, str) else "vector", metadata={"vector_dim": dim})
-
-
 def vector_to_text(c: str | Column) -> Column:
     """``[a, b, ...]`` with every element in order; NULL stays NULL.
 
@@ -109,21 +100,3 @@ def parse_vector_literal(c: str | Column, dim: int = DEFAULT_DIM) -> Column:
     vector = F.when(t.isNotNull() & ok, floats).otherwise(F.lit(None).cast(VECTOR_TYPE))
     valid = F.when(t.isNull(), F.lit(True)).otherwise(ok)
     return F.struct(vector.alias("vector"), valid.alias("valid"))
-
-
-def cosine(a: str | Column, b: str | Column) -> Column:
-    """Cosine of two equal-length vectors, in double precision."""
-    x, y = _col(a), _col(b)
-    dot = F.aggregate(
-        F.arrays_zip(x.alias("x"), y.alias("y")),
-        F.lit(0.0).cast("double"),
-        lambda acc, p: acc + p["x"].cast("double") * p["y"].cast("double"),
-    )
-    return dot / (l2_norm(x) * l2_norm(y))
-
-
-def l2_norm(c: str | Column) -> Column:
-    v = _col(c)
-    return F.sqrt(
-        F.aggregate(v, F.lit(0.0).cast("double"), lambda acc, e: acc + e.cast("double") * e.cast("double"))
-    )

@@ -27,18 +27,6 @@ def quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
-
-
-def table_location(spark: SparkSession, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").collect()
-    for r in rows:
-        if r["col_name"] == "Location":
-            return r["data_type"]
-    raise ValueError(f"table {name} has no location")
-
-
 def new_location(location_root: str, name: str) -> str:
     return f"{location_root.rstrip('/')}/{name.replace('.', '__')}/v-{uuid.uuid4().hex[:12]}"
 
