@@ -155,10 +155,12 @@ def stage_load(
             }
         )
 
-    # Arrow batches of read_batch_size rows; one open writer per outcome
-    # (at most three) instead of sorting each task's wide rows by outcome.
+    # Arrow batches of read_batch_size rows and at most 64 MB (long texts);
+    # one open writer per outcome (at most three) instead of sorting each
+    # task's wide rows by outcome.
     settings = {
         "spark.sql.execution.arrow.maxRecordsPerBatch": str(read_batch_size),
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
         "spark.sql.maxConcurrentOutputFileWriters": "4",
     }
     previous = {k: spark.conf.get(k) for k in settings}

@@ -26,6 +26,9 @@ RECOMMENDED_CONF = {
     # Rows with two 768-float vectors are about 6 KB wide; 1024-row reader
     # batches keep each task's column buffers near 6 MB.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Texts can be very long; cap each Arrow batch sent to the encoder at
+    # 64 MB as well as by row count.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
 }
 
 
