@@ -201,7 +201,7 @@ def test_stream_source_equals_batch(spark, tables_dir):
     a = sorted(map(tuple, streamed.select(*cols).collect()))
     b = sorted(map(tuple, batch.select(*cols).collect()))
     assert a == b
-    assert spark.read.json(f"{dead}/*").count() == src.count() - len(a)
+    assert spark.read.json(f"{dead}/*/*").count() == src.count() - len(a)
 
 
 def test_database_isolation_matches_declared_rules(spark, tables_dir):

@@ -314,3 +314,16 @@ def test_encoder_sees_each_loaded_value_once(spark):
     assert calls.value == expected
     assert result.loaded_rows == len(dest) == len({r.id for r in dest})
     assert result.loaded_rows + result.rejected_rows == len(rows)
+
+
+def test_dead_letters_keep_microseconds(spark):
+    from datetime import datetime as D
+
+    from vecforge.session import new_work_dir
+    from vecforge.sinks.dead_letters import dead_letter_records, write_dead_letters
+
+    df = spark.createDataFrame([(1, D(2024, 5, 6, 7, 8, 9, 123456), "r")], "id long, ts timestamp_ntz, why string")
+    folder = new_work_dir(spark, "letters")
+    write_dead_letters(dead_letter_records(df, "why", ["id", "ts"]), folder)
+    line = spark.read.text(folder).first()[0]
+    assert '"error_message":"r"' in line and "2024-05-06T07:08:09.123456" in line

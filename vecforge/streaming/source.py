@@ -15,6 +15,7 @@ rows, so a restart from the checkpoint gives the same result.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -25,7 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vecforge.operators.embed import embed_text_columns
 from vecforge.operators.rules import TableSpec, first_failed_rule, row_checks
-from vecforge.sinks.dead_letters import dead_letter_records
+from vecforge.sinks.dead_letters import dead_letter_records, write_dead_letters
 
 EVENT = "__event"
 REASON = "__reason"
@@ -124,9 +125,19 @@ def start_source_stream(
         embedded = embed_text_columns(loads, list(columns), encoder)
         embedded.write.mode("append").parquet(log_folder)
         letters = rows.filter(F.col(EVENT) != "load").select(REASON, "__r.*")
-        dead_letter_records(letters, REASON, schema.fieldNames()).write.mode("append").option(
-            "ignoreNullFields", "false"
-        ).json(f"{dead_letter_folder}/batch={batch_id}")
+        # A micro-batch replayed after a restart holds the same rows; its
+        # dead letters are written once, by the first attempt that finished.
+        done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{dead_letter_folder}/batch={batch_id}")
+        fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        finished = fs.exists(done) and any(
+            fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+            for st in fs.listStatus(done)
+        )
+        if not finished:
+            write_dead_letters(
+                dead_letter_records(letters, REASON, schema.fieldNames()),
+                f"{dead_letter_folder}/batch={batch_id}/attempt-{uuid.uuid4().hex[:12]}",
+            )
         batch.unpersist()
 
     q = (
