@@ -71,6 +71,7 @@ def test_stringify_decimal_and_null(spark):
     assert got == {1: "None", 2: "-5.00", 3: "0.01", 4: "1234567890.10"}
 
 
+# Vector literals, well-formed and deliberately malformed, made up for the test.
 LITERALS = [
     ("[1, 2, 3]", [1.0, 2.0, 3.0], True),
     ("[1e-05, 5.0E-4, 0]", [1e-05, 5e-4, 0.0], True),
@@ -133,6 +134,7 @@ def test_vector_problems(spark):
     assert got == {1: None, 2: "wrong_dimension", 3: "non_finite", 4: "zero_vector", 5: None, 6: "non_finite"}
 
 
+# JSON texts, valid and deliberately broken, made up for the test.
 JSON_CASES = [
     ('{"b":1,  "a":[1,2]}', '{"a":[1,2],"b":1}', True),
     ('"\\u00e9"', '"é"', True),

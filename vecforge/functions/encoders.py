@@ -8,7 +8,7 @@ float32 array. The embedding operator owns batching, NULL handling and the
 shape check, so an encoder only has to turn texts into numbers.
 
 Any real model - a local ONNX or sentence-piece model, or a client for a
-hosted embedding service - plugs in through this contract.
+hosted embedding service - plugs in through this interface.
 
 ``HashingEncoder`` is the offline default: signed feature hashing
 (Weinberger et al., "Feature Hashing for Large Scale Multitask Learning",

@@ -77,14 +77,12 @@ class TableSpec:
 
 def load_table_spec(rules: DataFrame, table_name: str) -> TableSpec:
     """Collect the rules of ``table_name`` (ordered by ordinal)."""
-    rows = (
-        rules.filter(F.col("table_name") == table_name)
-        .select("column_name", "ordinal", "data_type", "nullable", "max_chars", "is_unique", "vector_dim")
-        .limit(MAX_RULE_ROWS + 1)
-        .collect()
+    selected = rules.filter(F.col("table_name") == table_name).select(
+        "column_name", "ordinal", "data_type", "nullable", "max_chars", "is_unique", "vector_dim"
     )
-    if len(rows) > MAX_RULE_ROWS:
+    if selected.count() > MAX_RULE_ROWS:
         raise ValueError(f"more than {MAX_RULE_ROWS} column rules for {table_name}")
+    rows = selected.collect()
     if not rows:
         raise ValueError(f"no column rules for table {table_name!r}")
     cols = sorted(
