@@ -70,6 +70,7 @@ def start_change_stream(
     columns: Sequence[str] = ("col1", "col2"),
     encoder=None,
     max_files_per_trigger: int = 1,
+    state_partitions: int | None = None,
 ):
     """Process every file now in ``changes_folder`` and stop (an
     available-now trigger); returns the finished streaming query."""
@@ -96,14 +97,15 @@ def start_change_stream(
         rows = embedded.unionByName(deletes.withColumns(none))
         rows.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(log_folder)
 
-    q = (
-        winners.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(load)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    # The state is split into state_partitions parts, fixed in the
+    # checkpoint when the query first starts (default: twice the cores).
+    parts = state_partitions or 2 * spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        q = _run(winners, checkpoint, load)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     return q
 
 
@@ -134,3 +136,15 @@ def current_state(
     row = F.struct(*[F.col(c) for c in [*keep, "last_change_id", "op"]])
     w = b.groupBy(F.col(key).alias("__k")).agg(F.max_by(row, order).alias("__r")).select("__r.*")
     return w.filter(F.col("op").isNull() | (F.col("op") != "delete")).select(*keep, "last_change_id")
+
+
+def _run(stream, checkpoint: str, load):
+    q = (
+        stream.writeStream.outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(load)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    return q

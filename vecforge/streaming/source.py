@@ -99,6 +99,7 @@ def start_source_stream(
     columns: Sequence[str] = ("col1", "col2"),
     encoder=None,
     max_files_per_trigger: int = 1,
+    state_partitions: int | None = None,
 ):
     """Process every file now in ``source_folder`` and stop."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_folder)
@@ -140,14 +141,15 @@ def start_source_stream(
             )
         batch.unpersist()
 
-    q = (
-        events.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(load)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    # The state is split into state_partitions parts, fixed in the
+    # checkpoint when the query first starts (default: twice the cores).
+    parts = state_partitions or 2 * spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        q = _run(events, checkpoint, load)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     return q
 
 
@@ -162,3 +164,15 @@ def destination(spark: SparkSession, log_folder: str, key: str = "record_id", or
         .select("__r.*")
     )
 
+
+
+def _run(stream, checkpoint: str, load):
+    q = (
+        stream.writeStream.outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(load)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    return q
