@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import json
 import re
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import vecforge.plans as plans_package
 from vecforge.functions.encoders import HashingEncoder
 from vecforge.plans import database_jobs, dead_letter_jobs, load_jobs, report_jobs, similarity_jobs, text_jobs
 from vecforge.plans import vectorize as VZ
@@ -17,6 +19,8 @@ from vecforge.session import new_work_dir
 from vecforge.sinks.tables import SameTableError
 from vecforge.sources.tables import read_table
 
+SQL_DIR = Path(plans_package.__file__).parent / "sql"
+
 
 def pdf(spark, tables_dir, name):
     return read_table(spark, tables_dir, name).toPandas()
@@ -526,3 +530,23 @@ def test_import_and_export_vectors(spark, tables_dir):
         else:
             back = np.asarray([float(x) for x in t[1:-1].split(", ")], dtype=np.float64).astype(np.float32)
             assert np.array_equal(back, np.asarray(v, dtype=np.float32))
+
+
+@pytest.mark.parametrize("bucket_seconds", [86_400, 3_600, 600])
+def test_late_changes_do_not_depend_on_bucket_width(spark, bucket_seconds):
+    import os
+
+    import duckdb
+
+    from tests.compare import assert_same, duck_rows, spark_rows
+    from vecforge.operators.versions import late_changes
+
+    # sf0.1 is the smallest scale whose feed has changes overtaken by newer ones.
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    path = os.path.join(folder, "source_changes.parquet")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW source_changes AS SELECT * FROM read_parquet('{path}')")
+    sql = (SQL_DIR / "late_changes.sql").read_text()
+    got = spark_rows(late_changes(spark.read.parquet(path), bucket_seconds=bucket_seconds))
+    assert sum(got.values()) > 0
+    assert_same(got, duck_rows(con, sql))
