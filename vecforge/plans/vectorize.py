@@ -1,8 +1,10 @@
 """Full refresh: rebuild a destination with embedded text columns.
 
-One DataFrame plan reads the source, checks the destination's rules,
-embeds the accepted rows and appends them to a staging table; refused
-rows go to a staging dead-letter folder. Only when both are written is
+One DataFrame plan reads the source once, checks the destination's rules,
+embeds the accepted rows and writes every row with its outcome into a
+staging folder partitioned by outcome: the accepted part backs a staging
+table, the refused part becomes staged dead letters. Only when both are
+written is
 the staging table swapped in as the destination and the dead-letter
 folder renamed into place, so a stopped or failed run leaves the previous
 destination readable and no partial dead letters in the job's folder. A
