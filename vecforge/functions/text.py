@@ -68,6 +68,7 @@ def tokens(c: str | Column, lower: bool = True) -> Column:
 
 
 def token_count(c: str | Column) -> Column:
+    """Number of white-space tokens (runs of space, tab, CR, LF) in the value."""
     return F.size(tokens(c, lower=False))
 
 

@@ -36,6 +36,7 @@ MAX_RULE_ROWS = 10_000
 
 @dataclass(frozen=True)
 class ColumnRule:
+    """One destination column: its type and the rules a value must meet."""
     name: str
     ordinal: int
     data_type: str
@@ -168,6 +169,7 @@ def row_checks(spec: TableSpec, columns: Sequence[str]) -> list[tuple[str, Colum
 
 
 def first_failed_rule(checks: Sequence[tuple[str, Column]]) -> Column:
+    """The reason of the first check that fails, NULL when all pass."""
     expr = None
     for reason, fails in checks:
         expr = F.when(fails, F.lit(reason)) if expr is None else expr.when(fails, F.lit(reason))

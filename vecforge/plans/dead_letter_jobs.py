@@ -25,6 +25,7 @@ def read_error_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files, records, distinct keys and time range per job and message."""
     files = read_table(spark, tables_dir, "error_files")
     readable, _ = D.split_error_files(files)
     return D.reject_summary(readable)

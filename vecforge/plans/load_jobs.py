@@ -30,6 +30,7 @@ DOCUMENTS = "document_vectors"
 
 
 def profile_rules(spark: SparkSession, tables_dir: str) -> RU.TableSpec:
+    """The profile_vectors destination rules from the column_rules table."""
     return RU.load_table_spec(S.read_table(spark, tables_dir, "column_rules"), PROFILE)
 
 
@@ -41,6 +42,7 @@ def isolate_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def destination_rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every profile_vectors rule each source row breaks, one row each."""
     src = S.read_table(spark, tables_dir, "source_records")
     out = RU.rule_violations(src, profile_rules(spark, tables_dir), ORDER)
     return out.select("record_id", "ingested_at", "updated_at", "rule")
@@ -75,15 +77,18 @@ def validate_source_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of stored source rows, copies and NULL-valued rows included."""
     return S.row_count(S.read_table(spark, tables_dir, "source_records"))
 
 
 def page_slice(spark: SparkSession, tables_dir: str, page: int = 3, size: int = 100) -> DataFrame:
+    """One page of the source in (record_id, ingested_at, updated_at) order."""
     src = S.read_table(spark, tables_dir, "source_records")
     return S.page_slice(src, ("record_id", "ingested_at", "updated_at"), page, size)
 
 
 def partitioned_scan(spark: SparkSession, tables_dir: str, num_ranges: int = 16) -> DataFrame:
+    """The whole source read as key ranges of record_id, each row once."""
     src = S.read_table(spark, tables_dir, "source_records")
     return S.partitioned_scan(src, "record_id", num_ranges)
 

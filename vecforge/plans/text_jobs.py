@@ -37,6 +37,7 @@ def embedding_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fill_blank_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model inputs of col1 and col2: NULL and '' made one space."""
     src = read_table(spark, tables_dir, "source_records")
     return src.select(
         "record_id",
@@ -47,6 +48,7 @@ def fill_blank_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stringify_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """col1 and amount as text, NULL written as 'None'."""
     src = read_table(spark, tables_dir, "source_records")
     return src.select(
         "record_id",
@@ -65,6 +67,7 @@ def embed_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vector_null_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored vectors with NULL where the text is absent."""
     stored = read_table(spark, tables_dir, "stored_vectors")
     gated = E.vector_null_gate(stored, {f"{c}_embedding_vector": c for c in EMBEDDED})
     return gated.select("record_id", "col1_embedding_vector", "col2_embedding_vector")
@@ -77,10 +80,12 @@ def output_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flatten_record_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per non-NULL record of each batch, with its list position."""
     return R.flatten_record_batches(read_table(spark, tables_dir, "record_batches"))
 
 
 def vectors_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored vectors as [a, b, ...] literals; NULL stays NULL."""
     stored = read_table(spark, tables_dir, "stored_vectors")
     return stored.select(
         "record_id",
@@ -90,12 +95,14 @@ def vectors_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def text_to_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported literals parsed at dimension 768, with a validity flag."""
     ex = read_table(spark, tables_dir, "vector_exports")
     p = V.parse_vector_literal("vector_text", V.DEFAULT_DIM)
     return ex.select("export_id", p.alias("__p")).select("export_id", "__p.vector", "__p.valid")
 
 
 def normalize_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payloads in canonical JSON form, with a validity flag."""
     src = read_table(spark, tables_dir, "source_records")
     n = J.normalize_json("payload")
     return src.select("record_id", "updated_at", n.alias("__n")).select(

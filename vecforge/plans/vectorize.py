@@ -70,6 +70,7 @@ class StagedLoad:
 
 @dataclass(frozen=True)
 class LoadResult:
+    """A published load: destination, dead-letter folder and row counts."""
     destination: str
     error_folder: str
     source_rows: int
@@ -316,11 +317,13 @@ def vectorize_frame(
 
 
 def destination_frame(spark: SparkSession, result: LoadResult | str) -> DataFrame:
+    """The published destination read back."""
     name = result.destination if isinstance(result, LoadResult) else result
     return read_back(spark, name)
 
 
 def dead_letter_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """The dead letters of a published load."""
     return spark.read.json(f"{folder}/*")
 
 

@@ -24,10 +24,12 @@ class SameTableError(ValueError):
 
 
 def quote(name: str) -> str:
+    """A table name quoted part by part for SQL."""
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
 def new_location(location_root: str, name: str) -> str:
+    """A fresh folder for one version of a table."""
     return f"{location_root.rstrip('/')}/{name.replace('.', '__')}/v-{uuid.uuid4().hex[:12]}"
 
 
@@ -136,6 +138,7 @@ def hadoop_rename(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the path's file system."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)

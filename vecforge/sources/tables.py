@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """The Parquet path of a table stored in a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -24,6 +25,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def is_path(ref: str) -> bool:
+    """Whether a source reference is a path rather than a table name."""
     return "/" in ref or ref.endswith(".parquet") or ":" in ref
 
 
