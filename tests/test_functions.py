@@ -166,3 +166,14 @@ def test_encoder_blank_only_batches():
     enc = HashingEncoder().load()
     out = enc([" ", "\t\r\n", "  "])
     assert out.shape == (3, 768) and not out.any()
+
+
+def test_json_is_one_value_with_one_exact_text():
+    same = [("100", "1e2"), ("100", "100.0"), ("0", "-0.0"), ("0.5", "5e-1"), ('{"a": 1, "b": [ ]}', '{"b":[],"a":1.0}')]
+    for a, b in same:
+        assert J.canonical_text(a) == J.canonical_text(b) is not None
+    assert J.canonical_text('{"\\ud83d\\ude00":2,"\\uffee":1}') == '{"\uffee":1,"\U0001f600":2}'
+    for number in ("123456789012345678901234567890123456789012", "1e400", "-0.25"):
+        assert J.canonical_text(number) == number
+    for text in ("", '{"a":1} xyz', "1 2", "{'a':1}", '{"a":1,"a":2}', "[1", "NaN"):
+        assert J.canonical_text(text) is None

@@ -203,13 +203,39 @@ def test_top_k_block_plan_equals_broadcast_plan(spark):
         assert approx == small
 
 
-def test_deep_page_plan_equals_top_k(spark):
-    rows = [(i // 3, i % 3, f"v{i}") for i in range(1000)]
-    df = spark.createDataFrame(rows, "a long, b long, v string").repartition(5)
-    for page, size in ((0, 7), (13, 50), (19, 50), (20, 50), (99, 13)):
-        shallow = [tuple(r) for r in S.page_slice(df, ["a", "b"], page, size).collect()]
-        deep = sorted(tuple(r) for r in S.page_slice(df, ["a", "b"], page, size, top_k_limit=0).collect())
-        assert sorted(shallow) == deep, (page, size)
+def test_pages_of_a_shuffled_table_match_a_full_sort(spark):
+    df = spark.range(400_000).selectExpr("id div 3 as a", "id % 3 as b").repartition(13, "b", "a")
+    for page, size in ((0, 7), (13, 10_000), (39, 10_000), (40, 10_000), (3999, 100)):
+        got = [r.a * 3 + r.b for r in S.page_slice(df, ["a", "b"], page, size).collect()]
+        assert got == list(range(page * size, min(400_000, (page + 1) * size))), (page, size)
+
+
+def test_duplicates_keep_one_row_per_key_when_row_order_changes(spark):
+    # A random order differs between reads, as that of a shuffled or JDBC source may.
+    df = spark.range(2000).selectExpr("id % 1000 as k", "1 as seq").orderBy(F.rand())
+    spec = RU.TableSpec("t", (RU.ColumnRule("k", 1, "bigint", is_unique=True),))
+    loaded = RU.apply_rules(df, spec, ["seq"]).where("status = 'loaded'")
+    assert sorted(r.k for r in loaded.collect()) == list(range(1000))
+
+
+def test_full_short_and_quoted_names_are_the_same_table(spark, tmp_path):
+    spark.range(3).write.mode("overwrite").option("path", str(tmp_path / "named")).saveAsTable("named_source")
+    for name in ("default.named_source", "spark_catalog.default.named_source", "`named_source`", "NAMED_SOURCE", str(tmp_path / "named")):
+        assert S.same_table(spark, "named_source", name), name
+    assert not S.same_table(spark, "named_source", "named_destination")
+    spark.sql("DROP TABLE named_source")
+
+
+def test_copies_do_not_hide_approximate_neighbours(spark):
+    from vecforge.operators import similarity as SIM
+
+    base = np.random.default_rng(5).standard_normal((4, 16))
+    df = spark.createDataFrame([(i, base[i % 4].astype(np.float32).tolist()) for i in range(800)], "id long, vector array<float>")
+
+    def first_rows(pairs):
+        return sorted((r.left_id, r["rank"], r.right_id) for r in pairs.where("left_id < 40").collect())
+
+    assert first_rows(SIM.approx_top_k(df, 5, dims=8)) == first_rows(SIM.top_k_similar(df, df, 5, exclude_self=True))
 
 
 def test_full_refresh_sends_encoder_failures_to_dead_letters(spark):

@@ -79,6 +79,6 @@ def text_kind(c: str | Column) -> Column:
         F.when(col.isNull(), F.lit("null"))
         .when(col == F.lit(""), F.lit("empty"))
         .when(col == F.lit("None"), F.lit("none_token"))
-        .when(col.rlike("^[ \t\r\n]+$"), F.lit("blank"))
+        .when(col.rlike(r"\A[ \t\r\n]+\z"), F.lit("blank"))
         .otherwise(F.lit("text"))
     )

@@ -1,6 +1,6 @@
 """Reading dead letters back: parse, quarantine, summarise, replay.
 
-Bodies are parsed into Variants with ``try_parse_json``; a body is
+Bodies are parsed into Variants; a body is
 readable when it is a JSON object whose ``records`` value is a list.
 Unreadable bodies are not dropped silently: they are returned (and can be
 written) as a quarantine with their path.
@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vecforge.functions.json import parse_json_text
+
 RECORD_FIELDS = ("org_key", "col1", "col2", "amount", "updated_at")
 
 
 def _parsed(files: DataFrame, body: str = "body") -> DataFrame:
-    v = F.try_parse_json(F.col(body))
+    v = parse_json_text(body)
     recs = F.try_variant_get(v, "$.records", "array<variant>")
     readable = F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & recs.isNotNull(), F.lit(False))
     return files.withColumn("__v", v).withColumn("__recs", recs).withColumn("__readable", readable)

@@ -8,6 +8,7 @@ never reach the encoder, so absent text costs no inference.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from typing import Tuple
 
@@ -230,10 +231,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A source stored as one large row group gives one input task, and
     adaptive execution may merge small shuffle partitions, so the encoder
     could run on a few cores. An explicit partition count is kept as it is
-    by adaptive execution. Inputs that already have enough partitions are
-    left alone (no shuffle).
+    by adaptive execution. Plain scans that already have enough partitions are
+    left alone. The partitions of anything that shuffles are not counted,
+    since counting them runs the shuffles.
     """
     target = min_partitions or 2 * df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    shuffles = re.search(r"\b(Join|Aggregate|Sort|Window|Repartition\w*|Distinct|\w*Limit)\b", plan)
+    if not shuffles and df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)

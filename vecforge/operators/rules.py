@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from vecforge.functions.text import char_count
 from vecforge.functions.vectors import VECTOR_TYPE, vector_is_valid
+from vecforge.session import checkpoint_root, new_work_dir
 
 LOADED = "loaded"
 REJECTED = "rejected"
@@ -193,10 +194,10 @@ def with_row_uid(df: DataFrame) -> DataFrame:
     return df.withColumn(ROW_UID, F.monotonically_increasing_id())
 
 
-# Keys with more than one competing row are broadcast to every task when at
-# most this many exist (a few tens of bytes each); beyond it they are
-# joined with a shuffle.
-BROADCAST_KEY_LIMIT = 1_000_000
+# Keys with more than one competing row are broadcast to every task when
+# their text takes at most this many bytes; beyond it they are joined with a
+# shuffle.
+BROADCAST_KEY_BYTES = 64 << 20
 
 
 def duplicate_flags(
@@ -205,42 +206,36 @@ def duplicate_flags(
     order_by: Sequence[str],
     eligible: Column,
     flag: str = "__duplicate",
-    broadcast_key_limit: int = BROADCAST_KEY_LIMIT,
+    broadcast_key_bytes: int = BROADCAST_KEY_BYTES,
 ) -> DataFrame:
     """Add ``flag``: true for eligible rows whose key an earlier eligible row
     took, by ``order_by`` then the row uid. NULL keys never duplicate.
 
-    The first row per key comes from a partial (map-side) aggregation over
-    the key and ordering columns only, so a hot key costs one partial row
-    per task. Only keys with two or more eligible rows can have duplicates;
-    those few are counted and, under ``broadcast_key_limit``, broadcast to
-    the scan, so the full rows are never shuffled. Otherwise they are joined
-    back with a shuffle, where adaptive skew handling splits a hot key.
+    Only keys with two or more eligible rows can have duplicates. Their rows
+    are written once, with their uids, and ranked in that copy; all other
+    rows pass straight through. Only keys are carried from one read of the
+    input to the next, so a source that returns its rows in another order
+    each time loses nothing. A hot key costs one partial row per task.
     Expects ``with_row_uid`` to have been applied.
     """
-    elig = "__eligible"
+    elig, contested = "__eligible", "__contested_key"
+    spark = df.sparkSession
     tagged = df.withColumn(elig, F.coalesce(eligible, F.lit(False)))
-    contested = (
-        tagged.filter(F.col(elig) & _c(key).isNotNull())
-        .groupBy(_c(key).alias("__first_key"))
-        .agg(F.min(_rank_struct(order_by, ROW_UID)).alias("__first"), F.count(F.lit(1)).alias("__n"))
-        .filter(F.col("__n") > 1)
-        .drop("__n")
-    )
-    contested = contested.checkpoint(eager=True) if _has_checkpoint_dir(df) else contested
-    if contested.count() <= broadcast_key_limit:
-        contested = F.broadcast(contested)
-    joined = tagged.join(contested, _c(key) == F.col("__first_key"), "left")
-    dup = (
-        F.col(elig)
-        & F.col("__first_key").isNotNull()
-        & (F.col("__first.__uid") != _c(ROW_UID))
-    )
-    return joined.withColumn(flag, F.coalesce(dup, F.lit(False))).drop("__first_key", "__first", elig)
-
-
-def _has_checkpoint_dir(df: DataFrame) -> bool:
-    return df.sparkSession.sparkContext.getCheckpointDir() is not None
+    keys = tagged.filter(F.col(elig) & _c(key).isNotNull()).groupBy(_c(key).alias(contested)).count()
+    checkpoint_root(spark)
+    keys = keys.filter("count > 1").select(contested).checkpoint(eager=True)
+    size = keys.agg(F.sum(F.octet_length(F.col(contested).cast("string")))).first()[0] or 0
+    if size <= broadcast_key_bytes:
+        keys = F.broadcast(keys)
+    same = _c(key) == F.col(contested)
+    path = new_work_dir(spark, "contested-rows")
+    tagged.join(keys, same).drop(contested).write.parquet(path)
+    rows = spark.read.schema(tagged.schema).parquet(path)
+    first = rows.filter(elig).groupBy(_c(key).alias(contested)).agg(F.min(_rank_struct(order_by, ROW_UID)).alias("__first"))
+    ranked = rows.join(first, same)
+    ranked = ranked.withColumn(flag, F.col(elig) & (F.col("__first.__uid") != _c(ROW_UID))).select(*map(_c, tagged.columns), flag)
+    settled = tagged.join(keys, same, "left_anti").withColumn(flag, F.lit(False))
+    return settled.unionByName(ranked).drop(elig)
 
 
 def apply_rules(

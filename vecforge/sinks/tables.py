@@ -116,22 +116,37 @@ def batched_write(df: DataFrame, table: str, batch_size: int) -> None:
 def swap_in(spark: SparkSession, staging: str, destination: str) -> None:
     """Make the staged table the destination.
 
-    The old destination's catalog entry is dropped (its files stay where
-    they are) and the staging entry is renamed in its place.
+    The old destination keeps its data under another name until the staging
+    entry has taken its place; then its catalog entry is dropped (its files
+    stay where they are). If the staging entry can't be renamed, the old
+    destination gets its name back.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {quote(destination)}")
-    spark.sql(f"ALTER TABLE {quote(staging)} RENAME TO {quote(destination)}")
+    old = f"{destination}_replaced_{uuid.uuid4().hex[:8]}"
+    had_one = spark.catalog.tableExists(destination)
+    if had_one:
+        spark.sql(f"ALTER TABLE {quote(destination)} RENAME TO {quote(old)}")
+    try:
+        spark.sql(f"ALTER TABLE {quote(staging)} RENAME TO {quote(destination)}")
+    except Exception:
+        if had_one:
+            spark.sql(f"ALTER TABLE {quote(old)} RENAME TO {quote(destination)}")
+        raise
+    if had_one:
+        spark.sql(f"DROP TABLE {quote(old)}")
 
 
 def hadoop_rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Rename a folder; refuses to replace an existing one."""
+    """Rename a folder. One that has the name already is moved aside, so that
+    a job that was stopped after this step can be run again."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     s = jvm.org.apache.hadoop.fs.Path(src)
     d = jvm.org.apache.hadoop.fs.Path(dst)
     fs = s.getFileSystem(conf)
     if fs.exists(d):
-        raise FileExistsError(f"{dst} already exists; job names must be unique per completed run")
+        aside = jvm.org.apache.hadoop.fs.Path(f"{dst.rstrip('/')}.replaced-{uuid.uuid4().hex[:8]}")
+        if not fs.rename(d, aside):
+            raise OSError(f"could not move {dst} aside")
     fs.mkdirs(d.getParent())
     if not fs.rename(s, d):
         raise OSError(f"could not rename {src} to {dst}")

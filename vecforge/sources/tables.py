@@ -8,11 +8,14 @@ scan (``PushedFilters`` / ``ReadSchema`` in the plan).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vecforge.session import new_work_dir
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """The Parquet path of a table stored in a folder of tables."""
@@ -38,13 +41,33 @@ def _norm_path(p: str) -> str:
     return p.rstrip("/").removeprefix("file:")
 
 
+def _full_name(spark: SparkSession, table: str) -> tuple[str, ...]:
+    """A table name as (catalog, database, table), in lower case."""
+    parts = [(quoted or plain).replace("``", "`").lower() for quoted, plain in re.findall(r"`((?:[^`]|``)+)`|([^.`]+)", table)]
+    default = [spark.catalog.currentCatalog(), spark.catalog.currentDatabase()]
+    return tuple(x.lower() for x in default[: max(0, 3 - len(parts))]) + tuple(parts)
+
+
+def _location(spark: SparkSession, ref: str) -> str | None:
+    """The folder of a path or an existing table, NULL for views and unknown names."""
+    if is_path(ref):
+        return _norm_path(ref)
+    if not spark.catalog.tableExists(ref):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {ref}").where("col_name = 'Location'").collect()
+    return _norm_path(rows[0]["data_type"]) if rows else None
+
+
 def same_table(spark: SparkSession, a: str, b: str) -> bool:
-    """Whether two references name the same table or folder."""
-    if is_path(a) or is_path(b):
-        return _norm_path(a) == _norm_path(b)
-    qa = a if "." in a else f"{spark.catalog.currentDatabase()}.{a}"
-    qb = b if "." in b else f"{spark.catalog.currentDatabase()}.{b}"
-    return qa.lower() == qb.lower()
+    """Whether two references name the same table or folder.
+
+    Names are compared with their catalog and database filled in, and tables
+    by their folder as well, so a table's path counts as the table.
+    """
+    if not is_path(a) and not is_path(b) and _full_name(spark, a) == _full_name(spark, b):
+        return True
+    places = _location(spark, a), _location(spark, b)
+    return places[0] is not None and places[0] == places[1]
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -102,53 +125,31 @@ def partitioned_scan(
     return out
 
 
-# Up to this many rows (offset + page size), a page is read as a bounded
-# top-k; deeper pages use the numbered range-sorted plan.
-TOP_K_PAGE_LIMIT = 1_000_000
-
-
-def page_slice(
-    df: DataFrame,
-    order_by: Sequence[str],
-    page: int,
-    size: int,
-    top_k_limit: int = TOP_K_PAGE_LIMIT,
-) -> DataFrame:
+def page_slice(df: DataFrame, order_by: Sequence[str], page: int, size: int) -> DataFrame:
     """Rows ``page*size`` to ``page*size+size-1`` in ``order_by`` order.
 
     Pages start at zero; a page past the end is empty. The ordering columns
     must make the order stable (rows equal on them must be exact copies).
 
-    A shallow page plans as a bounded top-k (``TakeOrderedAndProject``)
-    holding ``offset + size`` rows per task. A deep page instead
-    range-partitions and sorts the table, counts the rows of each range
-    partition (one number per partition reaches the driver), and keeps the
-    rows whose global position falls in the page - no task holds more than
-    its own partition.
+    The table is sorted once into the shared checkpoint folder, each row with
+    its partition and its place in it. The partitions' row counts and the page
+    then come from that same copy, and only partitions that hold rows of the
+    page are read, so no task holds more than its own partition.
     """
     if page < 0 or size < 0:
         raise ValueError("page and size must be non-negative")
+    spark = df.sparkSession
+    part, place = "__part", "__place"
+    row = F.monotonically_increasing_id()
+    path = new_work_dir(spark, "sorted-rows")
     keys = [F.col(f"`{c}`").asc_nulls_first() for c in order_by]
-    start = page * size
-    if start + size <= top_k_limit:
-        return df.orderBy(*keys).offset(start).limit(size)
-    n = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    parts = max(n, df.rdd.getNumPartitions())
-    ranged = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
-    numbered = ranged.withColumn("__part", F.spark_partition_id()).withColumn(
-        "__pos_in_part", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    )
-    counts = dict(numbered.groupBy("__part").count().collect())
-    offsets, total = {}, 0
-    for p in range(parts):
-        offsets[p] = total
-        total += counts.get(p, 0)
-    base = F.lit(0).cast("bigint")
-    for p, o in offsets.items():
-        base = F.when(F.col("__part") == F.lit(p), F.lit(o)).otherwise(base)
-    pos = base + F.col("__pos_in_part")
-    return (
-        numbered.withColumn("__pos", pos)
-        .filter((F.col("__pos") >= F.lit(start)) & (F.col("__pos") < F.lit(start + size)))
-        .drop("__part", "__pos_in_part", "__pos")
-    )
+    # The id holds the partition in its upper bits and the row's place in the lower 33.
+    df.orderBy(*keys).withColumn(part, F.shiftright(row, 33)).withColumn(place, row.bitwiseAND((1 << 33) - 1)).write.parquet(path)
+    rows = spark.read.parquet(path)
+    start, inside = page * size, F.lit(False)
+    for r in rows.groupBy(part).count().orderBy(part).collect():
+        low, high = max(start, 0), min(start + size, r["count"])
+        if start + size > 0 and low < high:
+            inside |= (F.col(part) == r[part]) & (F.col(place) >= low) & (F.col(place) < high)
+        start -= r["count"]
+    return rows.filter(inside).orderBy(part, place).drop(part, place)
