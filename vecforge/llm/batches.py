@@ -8,6 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructField, StructType
 
+#: Rows given to the function at once, so that large results don't pile up in a task.
+ROWS_AT_ONCE = 2000
+
 
 def annotate(
     df: DataFrame, text: str, output: str, result: DataType, make: Callable[[], Callable[[pa.Array], pa.Array]]
@@ -25,6 +28,8 @@ def annotate(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = make()
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, apply(batch.column(at))], names=[*names, output])
+            for first in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(first, ROWS_AT_ONCE)
+                yield pa.RecordBatch.from_arrays([*part.columns, apply(part.column(at))], names=[*names, output])
 
     return df.mapInArrow(run, StructType([*df.schema.fields, StructField(output, result)]))
