@@ -31,7 +31,7 @@ BLANK = "▁"
 LATIN_END = "\u0250"
 PART = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 #: Encoded parts and tested pairs that a task remembers before it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 450_000
 
 
 class PrefixEncoder:
