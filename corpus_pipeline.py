@@ -15,7 +15,7 @@ from vecforge.llm.decontamination import mark_overlaps
 from vecforge.llm.jobs import is_contaminated, piece_model
 from vecforge.llm.language import UNDETERMINED, fit_language, identify_language
 from vecforge.llm.near_duplicates import near_duplicate_groups
-from vecforge.llm.pieces import decode_pieces, encode_pieces
+from vecforge.llm.pieces import round_trip
 from vecforge.llm.secret_scan import find_secrets, redact_secrets
 from vecforge.session import new_work_dir
 from vecforge.sources.tables import read_table
@@ -48,9 +48,10 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text again."""
-    encoded = decode_pieces(encode_pieces(docs, piece_model()), piece_model())
-    lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "lang", "source", "pieces", F.size("pieces").alias("n_tokens"), lossless.alias("lossless"))
+    encoded = round_trip(docs, piece_model())
+    ids, decoded = F.col("round_trip")["pieces"], F.col("round_trip")["decoded"]
+    lossless = decoded == F.coalesce("text", F.lit(""))
+    return encoded.select("doc_id", "lang", "source", ids.alias("pieces"), F.size(ids).alias("n_tokens"), lossless.alias("lossless"))
 
 
 STAGES = [

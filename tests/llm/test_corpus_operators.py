@@ -78,6 +78,19 @@ def test_pieces_equal_the_library(spark):
     assert pieces.decoder(proto)(ids).to_pylist() == [model.decode(i) for i in ids.to_pylist()]
     out = pieces.decode_pieces(pieces.encode_pieces(odd_documents(spark), jobs.piece_model()), jobs.piece_model())
     assert out.where("decoded != coalesce(text, '')").count() == 0
+    both = pieces.round_trip(odd_documents(spark), jobs.piece_model()).select("doc_id", "round_trip.*")
+    assert sorted(both.collect()) == sorted(out.select("doc_id", "pieces", "decoded").collect())
+
+
+def test_pieces_are_the_same_when_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED", 3)
+    with open(jobs.piece_model(), "rb") as f:
+        proto = f.read()
+    encoder, model = pieces.PrefixEncoder(proto), sentencepiece.SentencePieceProcessor(model_proto=proto)
+    text = "one two three one four five one six two seven one"
+    for _ in range(3):
+        assert np.frombuffer(encoder.encode(text), dtype=np.int32).tolist() == model.encode(text)
+        assert len(encoder.words) <= 3 and len(encoder.words.older) <= 3
 
 
 def test_url_rules_and_reputation(spark):

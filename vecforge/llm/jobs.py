@@ -17,7 +17,7 @@ from vecforge.llm.html_text import extract_main_text
 from vecforge.llm.language import fit_language, identify_language
 from vecforge.llm.near_duplicates import near_duplicate_groups
 from vecforge.llm.ngram_scores import fit_ngrams, score_texts
-from vecforge.llm.pieces import decode_pieces, encode_pieces
+from vecforge.llm.pieces import round_trip
 from vecforge.llm.sampling import fold
 from vecforge.llm.secret_scan import PATTERNS, find_secrets, spans_text
 from vecforge.llm.toxicity import fit_toxicity, score_toxicity
@@ -56,9 +56,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text they decode to."""
-    encoded = encode_pieces(_texts(spark, tables_dir), piece_model()).drop("text")
-    decoded = decode_pieces(encoded, piece_model())
-    return decoded.select(
+    encoded = round_trip(_texts(spark, tables_dir), piece_model()).select("doc_id", "round_trip.*")
+    return encoded.select(
         "doc_id", F.size("pieces").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("pieces").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

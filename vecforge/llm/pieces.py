@@ -14,24 +14,29 @@ NULL and empty texts encode to the end id alone and decode to the empty text.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from vecforge.llm.batches import annotate
 
 BLANK = "▁"
 LATIN_END = "\u0250"
 PART = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
-#: Encoded parts and tested pairs that a task remembers before it starts anew.
-REMEMBERED = 450_000
+#: Tested pairs of pieces that a task remembers before it starts anew.
+PAIRS = 450_000
+#: Encoded parts that a task remembers, besides as many older ones.
+REMEMBERED = 150_000
+
+ROUND_TRIP = StructType([StructField("pieces", ArrayType(IntegerType())), StructField("decoded", StringType())])
 
 
 class PrefixEncoder:
@@ -73,13 +78,13 @@ class PrefixEncoder:
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether two pieces (or -1 and the first piece) stay as they are side by side."""
         pair = [self.pieces[i] for i in (left, right) if i >= 0]
-        if len(self.apart) >= REMEMBERED:
+        if len(self.apart) >= PAIRS:
             self.apart.clear()
         known = self.apart[left << 20 | right] = self.merge("".join(pair)) == pair
         return known
 
-    def encode_part(self, part: str) -> list[int]:
-        """The ids of a part, from its table of last pieces."""
+    def encode_part(self, part: str) -> bytes:
+        """The ids of a part as packed 32-bit numbers, from its table of last pieces."""
         # Where no longer piece fits, a character stands alone: as its piece or, having none (-1), as its bytes.
         last, length = [-1, *map(self.characters.get, part, repeat(-1))], [1] * (len(part) + 1)
         done, apart = -1, self.apart.get
@@ -90,7 +95,7 @@ class PrefixEncoder:
                 fits = apart(left << 20 | piece)
                 if self.stay_apart(left, piece) if fits is None else fits:
                     last[end + 1], length[end + 1], done = piece, size, end
-        out: list[int] = []
+        out = array("i")
         end = len(part)
         while end:
             if last[end] >= 0:
@@ -99,27 +104,30 @@ class PrefixEncoder:
                 out.extend(self.bytes[b] for b in reversed(part[end - 1].encode()))
             end -= length[end]
         out.reverse()
-        return out
+        return out.tobytes()
 
-    def encode(self, text: str) -> Iterable[int]:
-        """The ids of a whole text, without an end id."""
+    def encode(self, text: str) -> bytes:
+        """The packed ids of a whole text, without an end id."""
         if not text:
-            return ()
+            return b""
         if self.lines_apart and text[0] != " " and "  " not in text and BLANK not in text:
-            return chain.from_iterable(map(self.words.__getitem__, text.replace("\n", " \n").split(" ")))
-        return chain.from_iterable(map(self.parts.__getitem__, PART.findall(BLANK + text.replace(" ", BLANK))))
+            return b"".join(map(self.words.__getitem__, text.replace("\n", " \n").split(" ")))
+        return b"".join(map(self.parts.__getitem__, PART.findall(BLANK + text.replace(" ", BLANK))))
 
 
 class _Remembered(dict):
-    """Results of a function by argument, forgotten when there are too many."""
+    """Results of a function by argument. When it is full they become the older ones, of which only those asked for again stay."""
 
-    def __init__(self, function: Callable):
+    def __init__(self, function: Callable[[str], bytes]):
         self.function = function
+        self.older: dict[str, bytes] = {}
 
-    def __missing__(self, key):
+    def __missing__(self, key: str) -> bytes:
+        value = self.older.pop(key, None)
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.function(key)
+        value = self[key] = self.function(key) if value is None else value
         return value
 
 
@@ -132,19 +140,20 @@ def _encoder(model_proto: bytes) -> PrefixEncoder:
 def encoder(model_proto: bytes) -> Callable[[pa.Array], pa.Array]:
     """A function from a batch of texts to their ids, each list ended by the end id."""
     shared = _encoder(model_proto)
-    encode, end = shared.encode, shared.model.eos_id()
+    encode, end = shared.encode, array("i", [shared.model.eos_id()]).tobytes()
 
     def apply(texts: pa.Array) -> pa.Array:
-        lists = [np.fromiter(chain(encode(t.as_py() or ""), (end,)), dtype=np.int32) for t in texts]
-        offsets = np.cumsum([0, *map(len, lists)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(lists) if lists else [], pa.int32()))
+        lists = [encode(t.as_py() or "") + end for t in texts]
+        offsets = np.cumsum([0, *map(len, lists)]) // len(end)
+        ids = np.frombuffer(b"".join(lists), dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
 
     return apply
 
 
 def decoder(model_proto: bytes) -> Callable[[pa.Array], pa.Array]:
     """A function from a batch of id lists to texts; NULL decodes to the empty text."""
-    model = sentencepiece.SentencePieceProcessor(model_proto=model_proto)
+    model = _encoder(model_proto).model
 
     def apply(lists: pa.Array) -> pa.Array:
         ids, size = lists.flatten().to_numpy(), lists.value_lengths().fill_null(0).to_numpy()
@@ -171,3 +180,18 @@ def encode_pieces(df: DataFrame, model_file: str, text: str = "text", output: st
 def decode_pieces(df: DataFrame, model_file: str, pieces: str = "pieces", output: str = "decoded") -> DataFrame:
     """Add the text that each list of ids stands for."""
     return annotate(df, pieces, output, StringType(), _with_model(df, model_file, decoder))
+
+
+def round_trip(df: DataFrame, model_file: str, text: str = "text", output: str = "round_trip") -> DataFrame:
+    """Add a struct of each text's ids and the text that these stand for, in one pass over the table."""
+
+    def both(model_proto: bytes) -> Callable[[pa.Array], pa.Array]:
+        encode, decode = encoder(model_proto), decoder(model_proto)
+
+        def apply(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            return pa.StructArray.from_arrays([ids, decode(ids)], ROUND_TRIP.names)
+
+        return apply
+
+    return annotate(df, text, output, ROUND_TRIP, _with_model(df, model_file, both))
