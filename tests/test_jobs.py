@@ -16,6 +16,7 @@ from vecforge.functions.encoders import HashingEncoder
 from vecforge.plans import database_jobs, dead_letter_jobs, load_jobs, report_jobs, similarity_jobs, text_jobs
 from vecforge.plans import vectorize as VZ
 from vecforge.session import new_work_dir
+from vecforge.sinks.dead_letters import read_dead_letters
 from vecforge.sinks.tables import SameTableError
 from vecforge.sources.tables import read_table
 
@@ -178,6 +179,24 @@ def test_vectorize_table_accounts_for_every_row(spark, tables_dir):
     assert runs[0] == runs[1]
 
 
+def test_own_dead_letters_are_replayed_whole(spark, tables_dir):
+    result = load_jobs._run_profile_load(spark, tables_dir, job_name="replayed")
+    files = read_dead_letters(spark, result.error_folder.rsplit("/", 1)[0], "replayed")
+    assert files.count() == result.rejected_rows > 0
+    refused = VZ.dead_letter_frame(spark, result.error_folder).select(F.explode("records.record_id").alias("id"))
+    got = dead_letter_jobs.replay(files)
+    assert sorted(r.record_id for r in got.collect()) == sorted(r.id for r in refused.distinct().collect())
+
+
+def test_texts_too_long_for_the_encoder_become_dead_letters(spark, tables_dir):
+    source = pdf(spark, tables_dir, "source_records")
+    ok = source[source.col2.notna() & (source.col2.str.len() <= 64)]
+    fits = ok.col1.isna() | (ok.col1.fillna("").str.split(r"[ \t\r\n]+", regex=True).map(lambda w: sum(map(bool, w))) <= 512)
+    assert not fits.all()
+    got = load_jobs.encoder_failure_dead_letters(spark, tables_dir).select("record_id").collect()
+    assert sorted(r.record_id for r in got) == sorted(set(ok[fits].record_id))
+
+
 def test_vectorize_refuses_source_as_destination(spark, tables_dir):
     with pytest.raises(SameTableError):
         VZ.vectorize_table(

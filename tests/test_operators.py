@@ -263,6 +263,28 @@ def test_full_refresh_sends_encoder_failures_to_dead_letters(spark):
     assert result.loaded_rows == 2 and result.rejected_rows == 3 and result.source_rows == 5
 
 
+def test_a_failed_row_leaves_its_key_to_the_next_good_one(spark):
+    from vecforge.functions.encoders import LengthLimitedEncoder
+    from vecforge.plans import vectorize as VZ
+    from vecforge.session import new_work_dir
+
+    rows = [(1, "one two three four", 0), (1, "one  two ", 1), (1, "later", 2), (2, "a b c d", 0), (3, None, 0)]
+    df = spark.createDataFrame(rows, "id long, col1 string, seq long")
+    spec = RU.TableSpec("t", (RU.ColumnRule("id", 1, "bigint", is_unique=True),))
+    result = VZ.vectorize_frame(
+        spark, df, "limited_vectors", new_work_dir(spark, "errors"), "job-limited", rules=spec,
+        location_root=new_work_dir(spark, "tables"), columns=["col1"], order_by=["seq"],
+        encoder=LengthLimitedEncoder(max_tokens=3), encoder_failures="dead_letter",
+    )
+    loaded = {r.id: r for r in VZ.destination_frame(spark, result).collect()}
+    assert {k: r.col1 for k, r in loaded.items()} == {1: "one  two ", 3: None}
+    assert len(loaded[1].col1_embedding_vector) == 768 and loaded[3].col1_embedding_vector is None
+    letters = VZ.dead_letter_frame(spark, result.error_folder).collect()
+    assert sorted((r.records[0].id, r.error_message.split(":")[0]) for r in letters) == [
+        (1, "duplicate_key"), (1, "encoder_error"), (2, "encoder_error"),
+    ]
+
+
 def test_first_wins_rounds_match_declared_rules(spark):
     from vecforge.plans import database_jobs as DB
     from vecforge.sinks import dbapi

@@ -105,6 +105,40 @@ class _TokenCodes(dict):
         return code
 
 
+@dataclass(frozen=True)
+class LengthLimitedEncoder:
+    """Wraps another encoder and raises for texts of more than ``max_tokens``
+    white-space tokens, as models with a fixed input length do."""
+
+    inner: HashingEncoder = HashingEncoder()
+    max_tokens: int = 512
+
+    @property
+    def dim(self) -> int:
+        return self.inner.dim
+
+    @property
+    def batch_size(self) -> int:
+        return self.inner.batch_size
+
+    @property
+    def name(self) -> str:
+        return f"{self.inner.name}-{self.max_tokens}"
+
+    def load(self) -> EncodeFn:
+        fn = self.inner.load()
+        limit = self.max_tokens
+
+        def encode(texts: Sequence[str]) -> np.ndarray:
+            for t in texts:
+                n = sum(map(bool, split_tokens(t)))
+                if n > limit:
+                    raise ValueError(f"text has {n} tokens, the encoder takes {limit}")
+            return fn(texts)
+
+        return encode
+
+
 @dataclass(frozen=True)
 class FailingEncoder:
     """Wraps another encoder and raises for texts containing ``marker``.

@@ -91,10 +91,10 @@ def reject_summary(readable: DataFrame) -> DataFrame:
 
 def latest_refused_records(records: DataFrame) -> DataFrame:
     """Per record_id, the copy from the latest file (ties: greater path,
-    then earlier list position)."""
+    then earlier list position, then the greater text of the record)."""
     cand = records.filter(F.col("record_id").isNotNull())
-    order = F.struct(F.col("written_at"), F.col("path"), (-F.col("item_index")).alias("pos"))
     row = F.struct(*[F.col(c) for c in cand.columns])
+    order = F.struct(F.col("written_at"), F.col("path"), (-F.col("item_index")).alias("pos"), F.to_json(row).alias("text"))
     return cand.groupBy(F.col("record_id").alias("__k")).agg(F.max_by(row, order).alias("__r")).select("__r.*")
 
 

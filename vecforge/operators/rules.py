@@ -245,6 +245,7 @@ def apply_rules(
     *,
     status: str = "status",
     reason: str = "reason",
+    refused_before: Column | None = None,
 ) -> DataFrame:
     """Add ``status`` ('loaded' or 'rejected') and ``reason`` (the first
     failed rule, NULL for loaded rows) to every row.
@@ -252,10 +253,15 @@ def apply_rules(
     Per-row rules come first, in column order; a unique column's
     ``duplicate_key:{column}`` applies only among rows passing them, and the
     first row per key by ``order_by`` (exact copies: one of them) loads.
+    ``refused_before`` gives the reason of rows that an earlier step refused
+    (NULL for others); such rows don't take their key.
     """
     checks = row_checks(spec, df.columns)
     pre = "__pre_reason"
-    out = with_row_uid(df).withColumn(pre, first_failed_rule(checks))
+    failed = first_failed_rule(checks)
+    if refused_before is not None:
+        failed = F.coalesce(failed, refused_before)
+    out = with_row_uid(df).withColumn(pre, failed)
     reason_expr = F.col(pre)
     flags = []
     for u in spec.unique_columns:

@@ -34,9 +34,16 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest copy of each refused record, re-checked and embedded if now
     loadable."""
-    files = read_table(spark, tables_dir, "error_files")
+    return replay(read_table(spark, tables_dir, "error_files"))
+
+
+def replay(files: DataFrame) -> DataFrame:
+    """Latest copy of each record refused in ``files`` (path, job_name,
+    written_at, body), such as ``read_dead_letters`` gives, re-checked and
+    embedded if now loadable. Records without a record_id can't be told apart
+    and are left out; unreadable bodies go to a quarantine."""
     readable, quarantine = D.split_error_files(files)
-    write_quarantine(quarantine, new_work_dir(spark, "quarantine"))
+    write_quarantine(quarantine, new_work_dir(files.sparkSession, "quarantine"))
     latest = D.latest_refused_records(D.error_records(readable)).select("record_id", "col1", "col2")
     reason = (
         F.when(F.col("col2").isNull(), F.lit("not_null:col2"))

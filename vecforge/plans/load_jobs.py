@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vecforge.functions.encoders import LengthLimitedEncoder
 from vecforge.functions.text import is_absent
 from vecforge.functions.vectors import DEFAULT_DIM, parse_vector_literal, vector_is_valid, vector_to_text
 from vecforge.operators import embed as E
@@ -127,9 +128,15 @@ def vectorize_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encoder_failure_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full refresh in which rows whose embedding call fails become dead
-    letters instead of failing the job."""
-    result = _run_profile_load(spark, tables_dir, encoder_failures="dead_letter", job_name="vectorize-profile-tolerant")
+    """Full refresh with an encoder that takes at most 512 tokens: longer
+    texts become dead letters instead of failing the job."""
+    result = _run_profile_load(
+        spark,
+        tables_dir,
+        encoder=LengthLimitedEncoder(),
+        encoder_failures="dead_letter",
+        job_name="vectorize-profile-tolerant",
+    )
     return VZ.destination_frame(spark, result)
 
 

@@ -11,15 +11,19 @@ destination readable and no partial dead letters in the job's folder. A
 run started again with the same arguments gives the same result as one
 uninterrupted run.
 
-The encoder sees each loaded row exactly once and never sees refused rows
-or gated (absent) text. Row counts come from observed metrics of the load
-itself, not from extra passes.
+The encoder never sees rows that break a rule of their own, nor gated
+(absent) text. Of rows that share a unique key it sees only the one that
+loads, unless encoder failures are tolerated: then rows are encoded first, so
+that a failed row leaves its key to the next good one. The source count is
+observed while loading; loaded and refused rows are counted in what was
+written, and a load that does not add up is not published.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,7 +33,15 @@ from pyspark.sql import types as T
 from vecforge.functions.text import ABSENT_TOKENS
 from vecforge.functions.vectors import DEFAULT_DIM
 from vecforge.operators.embed import embed_text_columns, spread
-from vecforge.operators.rules import LOADED, REJECTED, TableSpec, apply_rules, schema_report
+from vecforge.operators.rules import (
+    LOADED,
+    REJECTED,
+    TableSpec,
+    apply_rules,
+    first_failed_rule,
+    row_checks,
+    schema_report,
+)
 from vecforge.sinks.dead_letters import (
     dead_letter_records,
     publish_dead_letters,
@@ -51,7 +63,6 @@ from vecforge.sources.tables import open_source, same_table
 STATUS = "__load_status"
 REASON = "__load_reason"
 ENCODER_ERROR = "__encoder_error"
-ENCODER_FAILED = "encoder_failed"
 
 
 @dataclass(frozen=True)
@@ -83,6 +94,25 @@ def _nullable(source: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True, f.metadata) for f in source.fields])
 
 
+@contextmanager
+def _arrow_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Arrow batches of ``rows`` rows and at most 64 MB (long texts), and one
+    open writer per outcome instead of sorting each task's wide rows by it."""
+    settings = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str(rows),
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
+        "spark.sql.maxConcurrentOutputFileWriters": "4",
+    }
+    previous = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+
+
 def stage_load(
     spark: SparkSession,
     source: DataFrame,
@@ -107,9 +137,9 @@ def stage_load(
 
     The source is read once: every row, with its outcome, is written in one
     pass into a staging folder partitioned by outcome. The staging table
-    points at the ``loaded`` part; the refused parts (rule refusals, and
-    encoder failures when they are tolerated) are small and become the
-    dead letters. Refused rows never reach the encoder.
+    points at the ``loaded`` part; the refused part is small and becomes the
+    dead letters. With ``encoder_failures="dead_letter"`` the rows are encoded
+    and written once before their keys are ranked.
     """
     if read_batch_size < 1 or write_batch_size < 1:
         raise ValueError("batch sizes must be at least 1")
@@ -130,46 +160,31 @@ def stage_load(
     add_vector_columns(spark, staging, columns, dim)
     target_cols = spark.table(staging).columns
 
-    outcomes = apply_rules(source, spec, order_by, status=STATUS, reason=REASON)
-    counts = Observation(f"load-{uuid.uuid4().hex[:8]}")
-    observed = outcomes.observe(
-        counts,
-        F.count(F.lit(1)).alias("source_rows"),
-        F.count_if(F.col(STATUS) == F.lit(REJECTED)).alias("rule_rejects"),
-    )
-    rows = spread(observed.select(*[F.col(f"`{c}`") for c in source_cols], STATUS, REASON))
     tolerant = encoder_failures == "dead_letter"
-    embedded = embed_text_columns(
-        rows,
-        columns,
-        encoder,
-        tokens=absent_tokens,
-        error_column=ENCODER_ERROR if tolerant else None,
-        skip_rows=F.col(STATUS) != F.lit(LOADED),
-    )
+    own_rules = TableSpec(spec.name, tuple(c for c in spec.columns if c.name in source.columns))
+    failure = None
+    if tolerant:
+        breaks_rule = first_failed_rule(row_checks(own_rules, source.columns)).isNotNull()
+        encoded = embed_text_columns(
+            spread(source), columns, encoder, tokens=absent_tokens, error_column=ENCODER_ERROR, skip_rows=breaks_rule
+        )
+        encoded_path = new_location(location_root, f"{destination}__encoded")
+        with _arrow_batches(spark, read_batch_size):
+            encoded.write.parquet(encoded_path)
+        source = spark.read.schema(encoded.schema).parquet(encoded_path)
+        failure = F.concat(F.lit("encoder_error: "), F.col(ENCODER_ERROR))
+    outcomes = apply_rules(source, own_rules, order_by, status=STATUS, reason=REASON, refused_before=failure)
+    counts = Observation(f"load-{uuid.uuid4().hex[:8]}")
+    observed = outcomes.observe(counts, F.count(F.lit(1)).alias("source_rows"))
     if tolerant:
-        failed = F.col(ENCODER_ERROR).isNotNull()
-        embedded = embedded.withColumns(
-            {
-                STATUS: F.when(failed, F.lit(ENCODER_FAILED)).otherwise(F.col(STATUS)),
-                REASON: F.when(failed, F.concat(F.lit("encoder_error: "), F.col(ENCODER_ERROR))).otherwise(
-                    F.col(REASON)
-                ),
-            }
+        embedded = observed
+    else:
+        rows = spread(observed.select(*[F.col(f"`{c}`") for c in source_cols], STATUS, REASON))
+        embedded = embed_text_columns(
+            rows, columns, encoder, tokens=absent_tokens, skip_rows=F.col(STATUS) != F.lit(LOADED)
         )
 
-    # Arrow batches of read_batch_size rows and at most 64 MB (long texts);
-    # one open writer per outcome (at most three) instead of sorting each
-    # task's wide rows by outcome.
-    settings = {
-        "spark.sql.execution.arrow.maxRecordsPerBatch": str(read_batch_size),
-        "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
-        "spark.sql.maxConcurrentOutputFileWriters": "4",
-    }
-    previous = {k: spark.conf.get(k) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    try:
+    with _arrow_batches(spark, read_batch_size):
         (
             embedded.select(*[F.col(f"`{c}`") for c in target_cols], STATUS, REASON)
             .write.partitionBy(STATUS)
@@ -177,29 +192,20 @@ def stage_load(
             .mode("append")
             .parquet(stage_root)
         )
-    finally:
-        for k, v in previous.items():
-            spark.conf.set(k, v)
     spark.sql(f"REFRESH TABLE {quote(staging)}")
 
-    metrics = counts.get
+    source_rows = int(counts.get.get("source_rows", 0))
     dl_stage = staging_folder(error_path, job_name)
-    refused_parts = [
-        (f"{stage_root}/{STATUS}={REJECTED}", "rules", source_cols),
-        (f"{stage_root}/{STATUS}={ENCODER_FAILED}", "encoder", source_cols),
-    ]
-    encoder_rejects = 0
-    for folder, name, cols in refused_parts:
-        if not path_exists(spark, folder):
-            continue
-        refused = spark.read.parquet(folder)
-        write_dead_letters(dead_letter_records(refused, REASON, cols), f"{dl_stage}/{name}")
-        if name == "encoder":
-            encoder_rejects = refused.count()
-    if not path_exists(spark, dl_stage):
+    rejected = 0
+    if path_exists(spark, f"{stage_root}/{STATUS}={REJECTED}"):
+        refused = spark.read.parquet(f"{stage_root}/{STATUS}={REJECTED}")
+        write_dead_letters(dead_letter_records(refused, REASON, source_cols), f"{dl_stage}/rules")
+        rejected = refused.count()
+    else:
         make_dirs(spark, dl_stage)
-    source_rows = int(metrics.get("source_rows", 0))
-    rejected = int(metrics.get("rule_rejects", 0)) + int(encoder_rejects)
+    loaded = spark.table(staging).count() if path_exists(spark, f"{stage_root}/{STATUS}={LOADED}") else 0
+    if loaded + rejected != source_rows:
+        raise RuntimeError(f"{source_rows} rows read, but {loaded} loaded and {rejected} refused")
     return StagedLoad(
         destination=destination,
         staging_table=staging,
@@ -207,7 +213,7 @@ def stage_load(
         error_path=error_path,
         job_name=job_name,
         source_rows=source_rows,
-        loaded_rows=source_rows - rejected,
+        loaded_rows=loaded,
         rejected_rows=rejected,
     )
 

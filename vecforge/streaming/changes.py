@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vecforge.operators.embed import embed_text_columns
+from vecforge.sinks.tables import path_exists
 
 OPS = ("insert", "update", "delete")
 
@@ -44,8 +45,9 @@ def _winners(events: DataFrame, key: str) -> DataFrame:
     state_schema = T.StructType([T.StructField("changed_us", T.LongType()), T.StructField("change_id", T.LongType())])
 
     def better(key_tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(frames), ignore_index=True)
-        best = pdf.sort_values(["changed_us", "change_id"]).iloc[-1]
+        # A busy record's changes come in many frames; only the best row stays.
+        tops = (f.sort_values(["changed_us", "change_id"]).iloc[-1] for f in frames if len(f))
+        best = max(tops, key=lambda r: (int(r["changed_us"]), int(r["change_id"])))
         order = (int(best["changed_us"]), int(best["change_id"]))
         if state.exists:
             prev = tuple(int(x) for x in state.get)
@@ -69,7 +71,7 @@ def start_change_stream(
     key: str = "record_id",
     columns: Sequence[str] = ("col1", "col2"),
     encoder=None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
     state_partitions: int | None = None,
 ):
     """Process every file now in ``changes_folder`` and stop (an
@@ -90,11 +92,7 @@ def start_change_stream(
     winners = _winners(events, key)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        upserts = batch.filter(F.col("op") != "delete")
-        deletes = batch.filter(F.col("op") == "delete")
-        embedded = embed_text_columns(upserts, list(columns), encoder)
-        none = {f"{c}_embedding_vector": F.lit(None).cast("array<float>") for c in columns}
-        rows = embedded.unionByName(deletes.withColumns(none))
+        rows = embed_text_columns(batch, list(columns), encoder, skip_rows=F.col("op") == "delete")
         rows.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(log_folder)
 
     # The state is split into state_partitions parts, fixed in the
@@ -117,18 +115,18 @@ def current_state(
     key: str = "record_id",
     columns: Sequence[str] = ("col1", "col2"),
 ) -> DataFrame:
-    """Base rows merged with the change log; deleted records removed."""
+    """Base rows merged with the change log; deleted records removed.
+
+    A log folder that does not exist yet holds no changes; one that can't be
+    read fails the job.
+    """
     vecs = [f"{c}_embedding_vector" for c in columns]
     keep = [key, *columns, *vecs]
     b = base.select(*keep, F.lit(None).cast("bigint").alias("last_change_id"), F.lit(None).cast("string").alias("op"),
                     F.lit(None).cast("bigint").alias("changed_us"))
-    try:
-        log = spark.read.parquet(log_folder)
-    except Exception:
-        log = None
-    if log is not None:
+    if path_exists(spark, log_folder):
         b = b.unionByName(
-            log.select(*keep, F.col("change_id").alias("last_change_id"), "op", "changed_us")
+            spark.read.parquet(log_folder).select(*keep, F.col("change_id").alias("last_change_id"), "op", "changed_us")
         )
     order = F.struct(
         F.col("changed_us").isNotNull().alias("changed"), F.col("changed_us"), F.col("last_change_id")

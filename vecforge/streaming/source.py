@@ -55,30 +55,38 @@ def _contest(rows: DataFrame, key: str, order_by: Sequence[str], unique_reason:
     order_cols = [f"__o{i}" for i in range(len(order_by))]
 
     def decide(key_tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Only the batch's first row by order can beat the stored winner;
-        # every other row of the batch is refused, whatever the batch size.
-        pdf = pd.concat(list(frames), ignore_index=True).sort_values(order_cols, kind="stable")
+        # Frame by frame: only the batch's first row by order can beat the
+        # stored winner. It is held back until the end, every other row is
+        # refused as it comes, so a busy key's rows are never held together.
         k = key_tuple[0]
-        first = pdf.iloc[0]
-        o = tuple(int(first[c]) for c in order_cols)
+
+        def event(kind: str, reason: str | None, rows) -> pd.DataFrame:
+            return pd.DataFrame({key: k, EVENT: kind, REASON: reason, ROW: rows})
+
+        best = None
+        for pdf in frames:
+            if pdf.empty:
+                continue
+            pdf = pdf.sort_values(order_cols, kind="stable")
+            first = (tuple(int(pdf[c].iloc[0]) for c in order_cols), pdf[ROW].iloc[0])
+            refused = pdf[ROW].tolist()[1:]
+            if best is None or first[0] < best[0]:
+                best, first = first, best
+            if first is not None:
+                refused.append(first[1])
+            if refused:
+                yield event("refuse", unique_reason, refused)
         prev = None
         if state.exists:
             s = state.get
             prev = (tuple(int(x) for x in s[: len(order_by)]), s[len(order_by)])
-        wins = prev is None or o < prev[0]
-        events = pd.DataFrame(
-            {key: k, EVENT: "refuse", REASON: unique_reason, ROW: pdf[ROW].to_numpy()}
-        )
-        if wins:
-            events.loc[0, EVENT] = "load"
-            events.loc[0, REASON] = None
-            if prev is not None:
-                events = pd.concat(
-                    [events, pd.DataFrame({key: [k], EVENT: ["evict"], REASON: [unique_reason], ROW: [prev[1]]})],
-                    ignore_index=True,
-                )
-            state.update((*o, first[ROW]))
-        yield events
+        if prev is not None and best[0] >= prev[0]:
+            yield event("refuse", unique_reason, [best[1]])
+            return
+        if prev is not None:
+            yield event("evict", unique_reason, [prev[1]])
+        state.update((*best[0], best[1]))
+        yield event("load", None, [best[1]])
 
     return rows.groupBy(key).applyInPandasWithState(
         decide, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
@@ -98,7 +106,7 @@ def start_source_stream(
     order_by: Sequence[str] = ("ingested_at", "updated_at"),
     columns: Sequence[str] = ("col1", "col2"),
     encoder=None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
     state_partitions: int | None = None,
 ):
     """Process every file now in ``source_folder`` and stop."""
