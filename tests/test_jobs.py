@@ -372,6 +372,23 @@ def test_incremental_vectorize(spark, tables_dir):
                 assert np.array_equal(np.asarray(r.col1_embedding_vector, dtype=np.float32), want1)
 
 
+def test_a_second_merge_updates_the_same_table(spark, tables_dir):
+    root, name = new_work_dir(spark, "tables"), "merged_vectors"
+    source = read_table(spark, tables_dir, "source_records").where("length(col2) <= 64")
+    ids = [r.record_id for r in source.select("record_id").distinct().orderBy("record_id").limit(2).collect()]
+
+    def merge(rows, stored):
+        load_jobs.merge_source(spark, rows, stored, name, root, new_work_dir(spark, "errors"))
+        return {r.record_id: r for r in spark.table(name).collect()}
+
+    before = merge(source, read_table(spark, tables_dir, "stored_vectors"))
+    edited = F.when(F.col("record_id") == ids[0], F.lit("a new text")).otherwise(F.col("col1"))
+    after = merge(source.where(F.col("record_id") != ids[1]).withColumn("col1", edited), spark.table(name))
+    assert set(before) - set(after) == {ids[1]} and set(after) <= set(before)
+    assert [k for k, r in after.items() if r.reembedded] == [ids[0]]
+    assert all(after[k].col1_embedding_vector == before[k].col1_embedding_vector for k in after if k != ids[0])
+
+
 def test_replay_dead_letters(spark, tables_dir):
     enc = HashingEncoder().load()
     files = pdf(spark, tables_dir, "error_files")

@@ -7,6 +7,8 @@ return what they read back from the written destination.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -265,22 +267,36 @@ def export_destination_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_vectorize(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bring the stored destination up to date with the current source.
+    """Bring stored_vectors up to date with the current source_records, in a
+    destination table of its own, and read that back."""
+    root = new_work_dir(spark, "tables")
+    name = f"profile_vectors_incremental_{root.rsplit('-', 1)[-1]}"
+    stored = S.read_table(spark, tables_dir, "stored_vectors")
+    source = S.read_table(spark, tables_dir, "source_records")
+    merge_source(spark, source, stored, name, root, f"{new_work_dir(spark, 'errors')}/incremental-vectorize")
+    return TB.read_back(spark, name)
+
 
-    Only records whose text changed, or whose stored vectors do not match
-    the gate (NULL exactly when the text is absent, else 768 finite
-    elements), reach the encoder. New records are added and records missing
-    from the source are removed. The result is written as a new version of
-    the destination table and read back.
+def merge_source(
+    spark: SparkSession, source: DataFrame, stored: DataFrame, destination: str, location_root: str, error_folder: str
+) -> None:
+    """Insert, update and delete records so that ``destination`` follows ``source``.
+
+    ``stored`` is the destination as it stands: ``spark.table(destination)``,
+    or on the first run whatever holds the vectors so far. Only records whose
+    text changed, or whose stored vectors do not match the gate (NULL exactly
+    when the text is absent, else 768 finite elements), reach the encoder; the
+    column ``reembedded`` marks them. The merged rows are written as a new
+    version, which takes the destination's name once it is complete.
     """
-    src = S.read_table(spark, tables_dir, "source_records").select("record_id", "updated_at", "col1", "col2")
+    src = source.select("record_id", "updated_at", "col1", "col2")
     current = latest_versions(src).drop("updated_at")
     refused_reason = (
         F.when(F.col("col2").isNull(), F.lit("not_null:col2"))
         .when(F.char_length("col2") > F.lit(64), F.lit("too_long:col2"))
     )
     current = current.withColumn("__reason", refused_reason)
-    stored = S.read_table(spark, tables_dir, "stored_vectors").select(
+    stored = stored.select(
         F.col("record_id").alias("__sid"),
         F.col("col1").alias("__s1"),
         F.col("col2").alias("__s2"),
@@ -313,8 +329,7 @@ def incremental_vectorize(spark: SparkSession, tables_dir: str) -> DataFrame:
     fresh = fresh.withColumn("reembedded", F.lit(True))
     merged = kept.unionByName(fresh)
 
-    root = new_work_dir(spark, "tables")
-    name = f"profile_vectors_incremental_{root.rsplit('-', 1)[-1]}"
+    staging = f"{destination}__staging_{uuid.uuid4().hex[:12]}"
     schema = T.StructType(
         [
             T.StructField("record_id", T.LongType()),
@@ -322,14 +337,13 @@ def incremental_vectorize(spark: SparkSession, tables_dir: str) -> DataFrame:
             T.StructField("col2", T.StringType()),
         ]
     )
-    TB.create_table(spark, name, schema, root)
-    TB.add_vector_columns(spark, name, EMBEDDED, DEFAULT_DIM)
-    spark.sql(f"ALTER TABLE {TB.quote(name)} ADD COLUMNS (`reembedded` BOOLEAN)")
-    TB.batched_write(merged, name, 10_000)
+    TB.create_table(spark, staging, schema, location_root)
+    TB.add_vector_columns(spark, staging, EMBEDDED, DEFAULT_DIM)
+    spark.sql(f"ALTER TABLE {TB.quote(staging)} ADD COLUMNS (`reembedded` BOOLEAN)")
+    TB.batched_write(merged, staging, 10_000)
     refused = current.filter(F.col("__reason").isNotNull())
     DL.write_dead_letters(
-        DL.dead_letter_records(refused, "__reason", ["record_id", "col1", "col2"]),
-        f"{new_work_dir(spark, 'errors')}/incremental-vectorize",
+        DL.dead_letter_records(refused, "__reason", ["record_id", "col1", "col2"]), error_folder
     )
-    return TB.read_back(spark, name)
+    TB.swap_in(spark, staging, destination)
 
