@@ -220,3 +220,24 @@ def test_word_scores_are_exact_and_pairs_help(spark, monkeypatch, kept):
     if kept > 8:
         held_out = [i for i in rows if i % 10 == 0 and i >= len(ODD)]
         assert sum(rows[i].score for i in held_out) > sum(rows[i].base_score for i in held_out)
+
+
+@pytest.mark.parametrize("words_kept, pairs_kept", [(1 << 19, 1 << 21), (1 << 19, 0), (8, 0), (8, 8)])
+def test_every_trained_pair_counts_whatever_is_broadcast(spark, monkeypatch, words_kept, pairs_kept):
+    monkeypatch.setattr(ngram_scores, "WORDS_KEPT", words_kept)
+    monkeypatch.setattr(ngram_scores, "PAIRS_KEPT", pairs_kept)
+    rng = random.Random(9)
+    texts = [" ".join(f"w{int(rng.expovariate(0.05))}" for _ in range(40)) for _ in range(60)]
+    docs = odd_documents(spark, texts)
+    model = ngram_scores.fit_ngrams(docs.where("doc_id % 10 != 0"))
+    rows = {r.doc_id: r.lm for r in ngram_scores.score_texts(docs, model).collect()}
+    lines = {i: [None, *(t or "").lower().split(), None] for i, t in enumerate([*ODD, *texts])}
+    count = Counter(w for i, line in lines.items() if i % 10 for w in line[1:])
+    pairs = Counter(p for i, line in lines.items() if i % 10 for p in zip(line, line[1:]))
+    mass = sum(count.values()) + 0.1 * (len(count) + 1)
+    assert model.n_pairs == len(pairs)
+    for i, line in lines.items():
+        score = sum(math.log10(0.5 * pairs[a, b] / max(count[a], 1) + 0.5 * (count[b] + 0.1) / mass) for a, b in zip(line, line[1:]))
+        # Counts from the filter are up to half as large again; all others are exact.
+        near = {"rel": 1e-6} if pairs_kept == 0 else {"abs": 0.18 * len(line)}
+        assert rows[i].score == pytest.approx(score, **near)

@@ -1,12 +1,13 @@
 """Language-model scores from n-gram counts in a log-frequency Bloom filter.
 
-Training counts words and word pairs over the whole corpus. The filter stores
-the logarithm of each count: an n-gram with level q is inserted as (n-gram, 1)
-to (n-gram, q), and reading a count means probing levels until one is absent.
-It has a fixed number of bits and holds the most frequent n-grams, as many as
-keep its error rate low, so it can be broadcast whatever the corpus' size. A
-text's score interpolates the probability of each word after the one before
-with its add-0.1 probability alone.
+Training counts all words and word pairs of the corpus into two tables. The
+filter stores the logarithm of a pair's count: a pair with level q is inserted
+as (pair, 1) to (pair, q), and reading a count means probing levels until one is
+absent. It holds the most frequent pairs, as many as can be broadcast; all other
+pairs are looked up in their table by a join. So the model grows with the
+corpus, and what each machine holds does not. A text's score interpolates the
+probability of each word after the one before with its add-0.1 probability
+alone.
 
 Exact word statistics come beside it: frequent words from a broadcast table of
 bounded size, all others by a join. NULL and empty texts consist of the end
@@ -20,9 +21,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, LongType, StructField, StructType
 
 from vecforge.llm.batches import annotate
 from vecforge.llm.words import combine, split_words, sum_by_text, text_slices
@@ -30,31 +32,41 @@ from vecforge.session import new_work_dir
 
 #: Most words and pairs that the driver gathers and executors get.
 WORDS_KEPT, PAIRS_KEPT = 1 << 19, 1 << 21
-#: Pairs are counted where both words are among this many most frequent ones.
-PAIR_WORDS = 1 << 13
-FILTER_BITS = 1 << 27
 PROBES = 2
+#: The filter has at least this many bits for each one set, so a probe hits by chance once in a hundred.
+BITS_PER_PROBE = 10
 SMOOTHING = 0.1
 #: Weight of the pair probability against that of the word alone.
 PAIR_WEIGHT = 0.5
 END = np.uint64(0x27D4EB2F165667C5)
 
 COUNT = StructType([StructField("gram", LongType()), StructField("n", LongType())])
+#: A pair to look up, and what its count is multiplied by; words without a known count are looked up too.
+PAIR = StructType([StructField("gram", LongType()), StructField("scale", FloatType())])
+RARE_PAIR = StructType([*PAIR.fields, StructField("before", LongType()), StructField("word", LongType())])
 PARTIAL = StructType([
     StructField("n_tokens", LongType()), StructField("n_known", LongType()),
-    StructField("base", DoubleType()), StructField("model", DoubleType()), StructField("rare", ArrayType(LongType())),
+    StructField("base", DoubleType()), StructField("gain", DoubleType()), StructField("rare", ArrayType(LongType())),
+    StructField("pairs", ArrayType(PAIR)), StructField("rare_pairs", ArrayType(RARE_PAIR)),
 ])
 
 
 class Model(NamedTuple):
     counts: DataFrame
     """Exact count of every training word: gram, n."""
+    pairs: DataFrame
+    """Exact count of every training pair: gram, n."""
     tokens: int
     vocabulary: int
+    n_pairs: int
     grams: np.ndarray
     """Hashes of the kept words in ascending order, with their counts."""
     ns: np.ndarray
     bits: np.ndarray
+    kept_pairs: int
+    """Number of pairs in the filter."""
+    least_level: int
+    """Least level of a pair in the filter; lower readings are chance hits."""
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,17 +83,23 @@ def previous(line: np.ndarray) -> np.ndarray:
     return np.concatenate([[END], line[:-1]]).astype(np.uint64)
 
 
-def _counts(df: DataFrame, text: str, grams: Callable[[], Callable[[np.ndarray], np.ndarray]]) -> DataFrame:
-    """Count the n-grams that ``grams`` makes of token lines; summed per batch before the shuffle."""
+def token_pairs(line: np.ndarray) -> np.ndarray:
+    """Hash of each token with the one before."""
+    return combine([previous(line), line])
+
+
+def _counts(df: DataFrame, text: str, grams: Callable[[np.ndarray], np.ndarray], name: str) -> DataFrame:
+    """A written table of the n-grams that ``grams`` makes of token lines; summed per batch before the shuffle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        make = grams()
         for batch in batches:
-            found = [make(tokens(data, offsets)[0]) for _, data, offsets in text_slices(batch.column(0))]
+            found = [grams(tokens(data, offsets)[0]) for _, data, offsets in text_slices(batch.column(0))]
             gram, n = np.unique(np.concatenate(found) if found else np.zeros(0, np.uint64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n)], names=["gram", "n"])
 
-    return df.select(text).mapInArrow(run, COUNT).groupBy("gram").agg(F.sum("n").alias("n"))
+    path = new_work_dir(df.sparkSession, name)
+    df.select(text).mapInArrow(run, COUNT).groupBy("gram").agg(F.sum("n").alias("n")).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,57 +120,50 @@ def most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]
     return gram[order], n[order]
 
 
-def probes(gram: np.ndarray, level: np.ndarray | int) -> Iterator[np.ndarray]:
+def probes(gram: np.ndarray, level: int, n_bits: int) -> Iterator[np.ndarray]:
     """Bit positions of (n-gram, level)."""
     for i in range(PROBES):
-        yield combine([gram, np.full(len(gram), i, np.uint64) + np.uint64(16) * np.asarray(level, np.uint64)]) % np.uint64(FILTER_BITS)
+        yield combine([gram, np.full(len(gram), i + 16 * level, np.uint64)]) % np.uint64(n_bits)
+
+
+def levels(n: np.ndarray) -> np.ndarray:
+    """1 for a count of 1, 2 for 2 and 3, 3 for 4 to 7 and so on."""
+    return np.frexp(n)[1]
 
 
 def build_filter(gram: np.ndarray, n: np.ndarray) -> np.ndarray:
-    bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
-    level = np.floor(np.log2(n)).astype(np.int64) + 1 if len(n) else n
+    level = levels(n)
+    n_bits = 1 << max(10, int(level.sum() * PROBES * BITS_PER_PROBE).bit_length())
+    bits = np.zeros(n_bits // 8, dtype=np.uint8)
     for q in range(1, int(level.max(initial=0)) + 1):
-        for at in probes(gram[level >= q], q):
+        for at in probes(gram[level >= q], q, n_bits):
             np.bitwise_or.at(bits, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
     return bits
 
 
-def read_counts(bits: np.ndarray, gram: np.ndarray) -> np.ndarray:
-    """Estimated counts: the middle of the highest level present, 0 if none is."""
+def read_counts(bits: np.ndarray, gram: np.ndarray, least_level: int = 1) -> np.ndarray:
+    """Estimated counts: the middle of the highest level present, 0 if that is under the least one."""
     level, left = np.zeros(len(gram)), np.arange(len(gram))
     q = 0
     while len(left):
         q += 1
         present = np.ones(len(left), dtype=bool)
-        for at in probes(gram[left], q):
+        for at in probes(gram[left], q, 8 * len(bits)):
             present &= (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
         left = left[present]
         level[left] = q
-    return np.where(level == 1, 1, np.where(level > 0, 0.75 * 2**level, 0))
+    return np.where(level < least_level, 0, np.where(level == 1, 1, 0.75 * 2**level))
 
 
 def fit_ngrams(train: DataFrame, text: str = "text") -> Model:
-    """Count the training texts' words and pairs; the word counts are kept as a table."""
-    spark = train.sparkSession
-    path = new_work_dir(spark, "word-counts")
-    _counts(train, text, lambda: lambda line: line).write.parquet(path)
-    counts = spark.read.parquet(path)
+    """Count the training texts' words and pairs; both counts are kept as tables."""
+    counts = _counts(train, text, lambda line: line, "word-counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     gram, n = most_frequent(counts, WORDS_KEPT)
-    common = spark.sparkContext.broadcast(np.sort(gram[np.argsort(-n, kind="stable")[:PAIR_WORDS]]))
-
-    def pairs() -> Callable[[np.ndarray], np.ndarray]:
-        known = common.value
-
-        def make(line: np.ndarray) -> np.ndarray:
-            inside = _at(known, line) >= 0
-            both = inside & np.concatenate([[True], inside[:-1]])
-            return combine([previous(line)[both], line[both]])
-
-        return make
-
-    pair, pair_n = most_frequent(_counts(train, text, pairs), PAIRS_KEPT)
-    return Model(counts, total[0], total[1], gram, n, build_filter(np.concatenate([gram, pair]), np.concatenate([n, pair_n])))
+    pairs = _counts(train, text, token_pairs, "pair-counts")
+    pair, pair_n = most_frequent(pairs, PAIRS_KEPT)
+    least_level = int(levels(pair_n).min(initial=64))
+    return Model(counts, pairs, total[0], total[1], pairs.count(), gram, n, build_filter(pair, pair_n), len(pair), least_level)
 
 
 def _at(known: np.ndarray, gram: np.ndarray) -> np.ndarray:
@@ -163,31 +174,52 @@ def _at(known: np.ndarray, gram: np.ndarray) -> np.ndarray:
     return np.where(known[at] == gram, at, -1)
 
 
-def scorer(known: np.ndarray, ns: np.ndarray, bits: np.ndarray, total: int, vocabulary: int) -> Callable[[pa.Array], pa.Array]:
-    """A function from a batch of texts to their partial sums and their words outside ``known``."""
-    mass = total + SMOOTHING * (vocabulary + 1)
-    logs = np.log10(ns + SMOOTHING)
+def scorer(model: Model) -> Callable[[pa.Array], pa.Array]:
+    """A function from a batch of texts to their partial sums and to the words and pairs that are left to look up.
+
+    A word's probability alone is a factor of the interpolated one. The other
+    factor's logarithm is the pair's gain, 0 for a pair that was never seen.
+    """
+    known, ns = model.grams, model.ns
+    mass = model.tokens + SMOOTHING * (model.vocabulary + 1)
+    all_words, all_pairs = len(known) == model.vocabulary, model.kept_pairs == model.n_pairs
+    # The last entry stands for words without a known count.
+    logs = np.append(np.log10(ns + SMOOTHING), 0.0)
+    as_before = np.append(1 / ns, 1.0)
+    as_word = np.append(mass / (ns + SMOOTHING), 1.0) * PAIR_WEIGHT / (1 - PAIR_WEIGHT)
+
+    def lists(where: np.ndarray, bounds: np.ndarray, values: pa.Array) -> pa.Array:
+        ends = np.concatenate([[0], np.cumsum(where)])[bounds]
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)
+
+    def structs(kind: StructType, *columns: np.ndarray) -> pa.Array:
+        return pa.StructArray.from_arrays([pa.array(c) for c in columns], [f.name for f in kind])
 
     def score(texts: pa.Array) -> pa.Array:
         parts = []
         for _, data, offsets in text_slices(texts):
             line, bounds = tokens(data, offsets)
             word, back = np.unique(line, return_inverse=True)
-            at = _at(known, word)
-            base = np.where(at >= 0, logs[at] if len(logs) else 0.0, 0.0)[back]
-            count = read_counts(bits, word)
-            before = np.concatenate([_at(word, np.array([END])), back[:-1]])
-            follows = np.where(count[before] > 0, read_counts(bits, combine([previous(line), line])) / np.maximum(count[before], 1), 0)
-            alone = (count[back] + SMOOTHING) / mass
-            chance = np.where(follows > 0, PAIR_WEIGHT * np.minimum(follows, 1), 0) + (1 - PAIR_WEIGHT) * alone
-            rare = at[back] < 0
-            ends = np.concatenate([[0], np.cumsum(rare)])[bounds]
+            at = _at(known, word)[back]
+            before = np.concatenate([_at(known, np.array([END])), at[:-1]])
+            rare, pair = at < 0, token_pairs(line)
+            rare_pair = rare | (before < 0)
+            scale = as_before[before] * as_word[at]
+            n = np.where(rare_pair, 0, read_counts(model.bits, pair, model.least_level))
+            gain = np.log10(1 + np.minimum(n * as_before[before], 1) * as_word[at])
+            # Where the broadcast part is all there is, what it lacks was never seen.
+            pair_left = ~rare_pair & (n == 0) & (not all_pairs)
+            rare_pair &= not all_words
+            pair, scale, words = pair.view(np.int64), scale.astype(np.float32), line.view(np.int64)
+            # Known words get the pair's own hash, which no word has, so that they don't meet in one task.
+            left = np.where(before < 0, previous(line).view(np.int64), pair)[rare_pair], np.where(rare, words, pair)[rare_pair]
             parts.append(pa.StructArray.from_arrays([
-                pa.array(np.diff(bounds)), pa.array(sum_by_text(~rare, bounds)), pa.array(sum_by_text(base, bounds)),
-                pa.array(sum_by_text(np.log10(np.minimum(chance, 1)), bounds)),
-                pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(line[rare].view(np.int64))),
+                pa.array(np.diff(bounds)), pa.array(sum_by_text(~rare, bounds)), pa.array(sum_by_text(logs[at], bounds)),
+                pa.array(sum_by_text(gain, bounds)), lists(rare, bounds, pa.array(words[rare])),
+                lists(pair_left, bounds, structs(PAIR, pair[pair_left], scale[pair_left])),
+                lists(rare_pair, bounds, structs(RARE_PAIR, pair[rare_pair], scale[rare_pair], *left)),
             ], [f.name for f in PARTIAL]))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([(f.name, t) for f, t in zip(PARTIAL, (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())))]))
+        return pa.concat_arrays(parts) if parts else pa.array([], to_arrow_type(PARTIAL))
 
     return score
 
@@ -195,22 +227,35 @@ def scorer(known: np.ndarray, ns: np.ndarray, bits: np.ndarray, total: int, voca
 def score_texts(docs: DataFrame, model: Model, text: str = "text", output: str = "lm") -> DataFrame:
     """Replace the text column by a struct: n_tokens, n_known, base_score (exact words alone) and score (the model)."""
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((model.grams, model.ns, model.bits, model.tokens, model.vocabulary))
+    shared = spark.sparkContext.broadcast(model._replace(counts=None, pairs=None))
     path = new_work_dir(spark, "scored-texts")
-    found = annotate(docs, text, output, PARTIAL, lambda: scorer(*shared.value)).drop(text)
-    # Written once: row numbers must not change between the two reads below.
+    found = annotate(docs, text, output, PARTIAL, lambda: scorer(shared.value)).drop(text)
+    # Written once: row numbers must not change between the reads below.
     row = f"{output}_row"
     found.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
     found = spark.read.parquet(path)
-    rare = found.select(F.col(row), F.explode(f"{output}.rare").alias("gram")).join(model.counts, "gram", "left")
-    n = F.coalesce("n", F.lit(0))
-    rare = rare.groupBy(row).agg(F.sum(F.log10(n + SMOOTHING)).alias("rare_sum"), F.sum((n > 0).cast("long")).alias("rare_known"))
     mass = model.tokens + SMOOTHING * (model.vocabulary + 1)
+
+    def looked_up(base: Column, known: Column, gain: Column) -> list[Column]:
+        return [F.col(row), base.alias("base_left"), known.cast("long").alias("known_left"), gain.alias("gain_left")]
+
+    n, none = F.coalesce("n", F.lit(0)), F.lit(0.0)
+    rare = found.select(row, F.explode(f"{output}.rare").alias("gram")).join(model.counts, "gram", "left")
+    left = rare.select(looked_up(F.log10(n + SMOOTHING), n > 0, none))
+    if model.kept_pairs < model.n_pairs:
+        pairs = found.select(row, F.inline(f"{output}.pairs")).join(model.pairs, "gram")
+        left = left.union(pairs.select(looked_up(none, F.lit(0), F.log10(1 + F.col("n") * F.col("scale")))))
+    if len(model.grams) < model.vocabulary:
+        pairs = found.select(row, F.inline(f"{output}.rare_pairs")).join(model.pairs, "gram")
+        for name in ("before", "word"):
+            pairs = pairs.join(model.counts.select(F.col("gram").alias(name), F.col("n").alias(f"{name}_n")), name, "left")
+        scale = F.col("scale") / F.coalesce("before_n", F.lit(1)) * F.coalesce(mass / (F.col("word_n") + SMOOTHING), F.lit(1.0))
+        left = left.union(pairs.select(looked_up(none, F.lit(0), F.log10(1 + F.col("n") * scale))))
+    left = left.groupBy(row).agg(*(F.sum(c).alias(c) for c in ("base_left", "known_left", "gain_left")))
     part = F.col(output)
+    base = part["base"] + F.coalesce("base_left", none) - part["n_tokens"] * float(np.log10(mass))
     done = F.struct(
-        part["n_tokens"].alias("n_tokens"),
-        (part["n_known"] + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        (part["base"] + F.coalesce("rare_sum", F.lit(0.0)) - part["n_tokens"] * float(np.log10(mass))).alias("base_score"),
-        part["model"].alias("score"),
+        part["n_tokens"].alias("n_tokens"), (part["n_known"] + F.coalesce("known_left", F.lit(0))).alias("n_known"), base.alias("base_score"),
+        (base + part["n_tokens"] * float(np.log10(1 - PAIR_WEIGHT)) + part["gain"] + F.coalesce("gain_left", none)).alias("score"),
     )
-    return found.join(rare, row, "left").withColumn(output, done).drop(row, "rare_sum", "rare_known")
+    return found.join(left, row, "left").withColumn(output, done).drop(row, "base_left", "known_left", "gain_left")
