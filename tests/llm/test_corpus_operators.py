@@ -66,6 +66,16 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert got == {1: "A & B\nFirst bold line\nsecond\nShort.", 2: "", 3: "", 4: "", 5: got[5]}
 
 
+def test_unclosed_elements_keep_the_text_after_them():
+    text = "one two three four five six seven eight nine ten " * 4
+    body = f"<article><p>{text}</p><p>{text}</p></article>"
+    starts = ["<head><title>x</title><body>", "<head><title>x</title>", "<HEAD><script>'<body>'</script></HEAD><body>"]
+    starts += [f"<{t}>" for t in "button select svg object canvas".split()] + ["<button><button>a</button>", "<svg>a</svg><svg>"]
+    hidden = [f"<{t}>" for t in "script style textarea title".split()]
+    got = html_text.extractor()(pa.array([s + body for s in starts + hidden])).to_pylist()
+    assert got == [f"{text.strip()}\n{text.strip()}"] * len(starts) + [""] * len(hidden)
+
+
 def test_pieces_equal_the_library(spark):
     with open(jobs.piece_model(), "rb") as f:
         proto = f.read()

@@ -7,7 +7,8 @@ are part of the article.
 
 Inside a block, white space becomes one space; kept blocks are joined by line
 breaks. NULL and empty pages, and pages without an article, give an empty text.
-Unclosed and unmatched tags are tolerated.
+Unclosed and unmatched tags are tolerated; only an unclosed script, style sheet,
+text area or title takes the rest of the page with it, as in browsers.
 """
 
 from __future__ import annotations
@@ -24,8 +25,12 @@ from pyspark.sql.types import StringType
 
 from vecforge.llm.batches import annotate
 
-#: Elements whose content is no text of the page.
-SILENT = "script style noscript template svg math iframe object canvas textarea select button title head"
+#: Elements whose content is no text of the page. A head has no text but that of such elements.
+SILENT = "script style noscript template svg math iframe object canvas textarea select button title"
+#: Silent elements that run to the page's end if they are not closed.
+RAW = frozenset("script style textarea title".split())
+#: Silent elements that hold none of their own kind: a second start tag shows that the first is unclosed.
+SINGLE = frozenset("select button".split())
 #: Elements inside a line of text; all other tags end a block.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -37,8 +42,9 @@ ASIDE_NAMES = re.compile(
 ARTICLE_NAMES = re.compile(r"(?:^|[\s_-])(?:article|body-?text|content|entry|main|post|story)(?:$|[\s_-])", re.I)
 
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|$)|<(?P<silent>{'|'.join(SILENT.split())})\b[^>]*>.*?(?:</(?P=silent)\s*>|$)|<[!?][^>]*(?:>|$)"
+    rf"<!--.*?(?:-->|$)|<(?P<silent>{'|'.join(SILENT.split())})\b[^>]*>|<[!?][^>]*(?:>|$)"
     r"""|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*)(?:>|$)""", re.S | re.I)
+SILENT_ENDS = {t: re.compile(rf"</{t}\s*>" + (rf"|(?=<{t}\b)" if t in SINGLE else ""), re.I) for t in SILENT.split()}
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Labelled blocks: words, link density, words before, link density before, words after, link density
@@ -81,10 +87,20 @@ def text_blocks(page: str) -> list[Block]:
         pieces.clear()
 
     at = 0
-    for m in TOKEN.finditer(page):
+    unclosed: set[str] = set()
+    while m := TOKEN.search(page, at):
         if m.start() > at:
             pieces.append((page[at : m.start()], links > 0))
         at = m.end()
+        if m["silent"] and (silent := m["silent"].lower()) not in unclosed:
+            end = SILENT_ENDS[silent].search(page, at)
+            if end:
+                # An empty match is the next start tag, and the text up to there is the page's.
+                at = end.end() if end[0] else at
+            elif silent in RAW:
+                at = len(page)
+            else:
+                unclosed.add(silent)
         if m["tag"] is None:
             continue
         tag = m["tag"].lower()
@@ -101,7 +117,7 @@ def text_blocks(page: str) -> list[Block]:
                     if open_parts[k][0] == tag:
                         del open_parts[k:]
                         break
-            elif tag not in ("p", "li", "html", "body"):
+            elif tag not in ("p", "li", "html", "head", "body"):
                 names = " ".join("".join(n) for n in NAMES.findall(m["rest"]))
                 if tag in ASIDE_TAGS or ASIDE_NAMES.search(names):
                     open_parts.append((tag, -1))
