@@ -182,6 +182,22 @@ def test_secrets_match_plain_patterns_and_random_strings(spark):
     assert clean[0] is None and clean[len(ODD) + 3] == "see [REDACTED] there" and clean[len(ODD) - 1] == ODD[-1]
 
 
+def test_random_keys_are_found_in_every_alphabet(spark):
+    # All keys here are made up for the test.
+    rng, rows = random.Random(12), []
+    kinds = [("0123456789ABCDEF", n) for n in (32, 40, 64, 128)] + [(secret_scan.BASE64, 40)]
+    for k, (letters, n) in enumerate(kinds):
+        rows += [(k, n, f"see {''.join(rng.choices(letters, k=n))} there") for _ in range(50)]
+    found = secret_scan.find_secrets(spark.createDataFrame(rows, "kind int, n int, text string"))
+    whole = F.col("spans") == F.concat(F.lit("random:4:"), F.col("n") + 4)
+    shares = found.withColumn("spans", secret_scan.spans_text(F.col("secrets"))).groupBy("kind").agg(F.avg(whole.cast("int")).alias("share"))
+    shares = {r.kind: r.share for r in shares.collect()}
+    assert min(shares.values()) >= 0.8, shares
+    words = [("1234567890123456789012E5",), ("2024010112000000000000A",), ("an-ordinary-but-rather-long-name-2024",), ("version1234567890numbers",)]
+    plain = secret_scan.find_secrets(spark.createDataFrame(words, "text string"))
+    assert plain.where(F.size("secrets") > 0).count() == 0
+
+
 def test_near_duplicate_groups_match_all_pairs(spark):
     rng, texts = random.Random(6), []
     for _ in range(6):

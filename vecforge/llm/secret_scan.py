@@ -4,8 +4,9 @@ Three patterns find assigned secrets, access keys and long hex strings. Other
 long strings are tested for randomness against the alphabet they are written
 in: a chi-squared test for even use of its characters, a runs test on its upper
 and lower half, and the serial correlation of neighbours. A string that passes
-all three could still be a word, so its character repeats are compared with
-those of prose. Short strings give weak evidence and so high p-values; the
+all three could still be a word or number, so each alphabet has its own measure
+of how rarely those look like it: a word seldom has letters up to f alone, and a
+string in a larger alphabet repeats characters less often than prose. Short strings give weak evidence and so high p-values; the
 Benjamini-Hochberg rule over a text's strings keeps the share of false finds
 under ``FALSE_SHARE``.
 
@@ -27,9 +28,10 @@ PATTERNS = [
 KINDS = [*(p[0] for p in PATTERNS), "random"]
 #: Strings that are tested for randomness.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,200}(?![A-Za-z0-9+/_-])"
+#: Pattern, characters in order, and the chance that a letter of prose and a digit of a number are among them.
 ALPHABETS = [
-    (r"^[0-9a-f]+$|^[0-9A-F]+$", "0123456789abcdef"),
-    (r"^[A-Z2-7]+$|^[a-z2-7]+$", "abcdefghijklmnopqrstuvwxyz234567"),
+    (r"^[0-9a-f]+$|^[0-9A-F]+$", "0123456789abcdef", 0.32, 1.0),
+    (r"^[A-Z2-7]+$|^[a-z2-7]+$", "abcdefghijklmnopqrstuvwxyz234567", 1.0, 0.6),
 ]
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 #: Chance that two characters of a prose word are equal.
@@ -60,18 +62,22 @@ def _matches(text: Column, pattern: str, kind: int, group: int, least: int) -> C
 
 
 def p_value(value: Column) -> Column:
-    """Chance that a prose word looks as random as this string; 1 if it fails a randomness test."""
+    """Chance that a word or number looks as random as this string; 1 if it fails a randomness test."""
     plain = F.translate(value, "-_", "+/")
     folded, size = plain, F.lit(64.0)
     alphabet = F.lit(BASE64)
-    for pattern, letters in reversed(ALPHABETS):
+    inside = F.lit(1.0)
+    digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
+    for pattern, letters, letter_inside, digit_inside in reversed(ALPHABETS):
         fits = value.rlike(pattern)
+        chance = F.pow(F.lit(letter_inside), F.length(value) - digits) * F.pow(F.lit(digit_inside), digits)
+        inside = F.when(fits, chance).otherwise(inside)
         folded = F.when(fits, F.lower(plain)).otherwise(folded)
         alphabet = F.when(fits, F.lit(letters)).otherwise(alphabet)
         size = F.when(fits, F.lit(float(len(letters)))).otherwise(size)
     n = F.length(value).cast("double")
     codes = F.transform(F.filter(F.split(folded, ""), lambda c: c != ""), lambda c: F.instr(alphabet, c) - 1.0)
-    packed = F.array(F.struct(codes.alias("codes"), n.alias("n"), size.alias("k")))
+    packed = F.array(F.struct(codes.alias("codes"), n.alias("n"), size.alias("k"), inside.alias("inside")))
 
     def test(s: Column) -> Column:
         codes, n, k = s["codes"], s["n"], s["k"]
@@ -92,7 +98,8 @@ def p_value(value: Column) -> Column:
         repeats, prose = (squares - n) / 2, n * (n - 1) / 2 * PROSE_REPEATS
         z = (prose - repeats) / F.sqrt(prose * 1.5)
         tail = F.exp(-z * z / 2) / (F.greatest(z, F.lit(1.0)) * 2.5066)
-        return F.when(passes & (z > 1), tail).otherwise(1.0)
+        # Both have to happen by chance: few repeats, and no character outside the alphabet.
+        return F.when(passes, F.when(z > 1, tail).otherwise(1.0) * s["inside"]).otherwise(1.0)
 
     return F.transform(packed, test)[0]
 
