@@ -182,10 +182,10 @@ def test_secrets_match_plain_patterns_and_random_strings(spark):
     assert clean[0] is None and clean[len(ODD) + 3] == "see [REDACTED] there" and clean[len(ODD) - 1] == ODD[-1]
 
 
-def test_random_keys_are_found_in_every_alphabet(spark):
+def test_random_keys_are_found_in_every_alphabet_and_length(spark):
     # All keys here are made up for the test.
     rng, rows = random.Random(12), []
-    kinds = [("0123456789ABCDEF", n) for n in (32, 40, 64, 128)] + [(secret_scan.BASE64, 40)]
+    kinds = [("0123456789ABCDEF", n) for n in (32, 40, 64, 128)] + [(secret_scan.BASE64, n) for n in (40, 342, 1600)]
     for k, (letters, n) in enumerate(kinds):
         rows += [(k, n, f"see {''.join(rng.choices(letters, k=n))} there") for _ in range(50)]
     found = secret_scan.find_secrets(spark.createDataFrame(rows, "kind int, n int, text string"))

@@ -27,7 +27,7 @@ PATTERNS = [
 ]
 KINDS = [*(p[0] for p in PATTERNS), "random"]
 #: Strings that are tested for randomness.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,200}(?![A-Za-z0-9+/_-])"
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}(?![A-Za-z0-9+/_-])"
 #: Pattern, characters in order, and the chance that a letter of prose and a digit of a number are among them.
 ALPHABETS = [
     (r"^[0-9a-f]+$|^[0-9A-F]+$", "0123456789abcdef", 0.32, 1.0),
