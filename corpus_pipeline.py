@@ -28,8 +28,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group, and one row of each id; NULL ids stay."""
-    groups = near_duplicate_groups(docs)
+    """Keep the document with the smallest id of each group, and one row of each id; NULL ids stay.
+
+    Texts are near duplicates if they share four fifths of their runs of five words.
+    """
+    groups = near_duplicate_groups(docs, width=5, percent=80)
     kept = docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti")
     return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null")).select(docs.columns)
 

@@ -14,6 +14,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vecforge.llm import (
     components, decontamination, forest_search, html_text, jobs, language, near_duplicates, ngram_scores, pieces,
     sampling, secret_scan, toxicity, url_reputation, words,
@@ -222,6 +223,20 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     assert all(r.n_shingles == len(sets[i]) and r.kept == (group[i] == i) for i, r in rows.items())
 
 
+def test_corpus_drops_copies_that_share_four_fifths_of_five_word_runs(spark):
+    line = lambda name, n: [f"{name}{i}" for i in range(n)]
+    edited = line("b", 1000)
+    for i in range(20, 1000, 40):
+        edited[i] = f"new{i}"
+    texts = [line("a", 100), line("a", 100) + line("more", 20), line("b", 1000), edited]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
+    for threshold in (0.5, 0.8, 0.85, 0.95):
+        width = near_duplicates.band_width(threshold)
+        assert (1 - threshold**width) ** (near_duplicates.REGISTERS // width) < 1e-6
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (5, 5)], "a long, b long")
     got = {r.node: r.component for r in components.connected_components(links, "a", "b").collect()}

@@ -32,8 +32,9 @@ from vecforge.llm.components import connected_components
 from vecforge.llm.words import combine, mix, split_words, text_slices
 from vecforge.session import new_work_dir
 
-BANDS, BAND_REGISTERS = 48, 8
-REGISTERS = BANDS * BAND_REGISTERS
+REGISTERS = 384
+#: Greatest chance that a pair exactly at the similarity bound shares no band.
+MISSED = 1e-6
 MANTISSA_BITS = 10
 #: Estimates come within this distance of the true similarity (about five standard errors).
 ESTIMATE_ERROR = 0.1
@@ -109,17 +110,27 @@ def _describe(width: int, least_size: int):
     return apply
 
 
-def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        registers = _registers(batch["sketch"]).reshape(-1, BANDS, BAND_REGISTERS).astype(np.uint64)
-        band = combine([np.tile(np.arange(BANDS, dtype=np.uint64), len(registers)), *(registers[:, :, k].ravel() for k in range(BAND_REGISTERS))])
-        node = np.repeat(batch["node"].to_numpy(), BANDS)
-        yield pa.RecordBatch.from_arrays([pa.array(band.view(np.int64)), pa.array(node)], names=["band", "node"])
+def band_width(threshold: float) -> int:
+    """Most registers a band can have so that similar pairs are still found."""
+    return max((r for r in range(1, 33) if (1 - threshold**r) ** (REGISTERS // r) < MISSED), default=1)
+
+
+def _bands(width: int):
+    n = REGISTERS // width
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            registers = _registers(batch["sketch"])[:, : n * width].reshape(-1, n, width).astype(np.uint64)
+            band = combine([np.tile(np.arange(n, dtype=np.uint64), len(registers)), *(registers[:, :, k].ravel() for k in range(width))])
+            node = np.repeat(batch["node"].to_numpy(), n)
+            yield pa.RecordBatch.from_arrays([pa.array(band.view(np.int64)), pa.array(node)], names=["band", "node"])
+
+    return run
 
 
 def candidate_links(classes: DataFrame, threshold: float) -> DataFrame:
     """(node, pivot) for classes that share a band with a smaller one."""
-    bands = classes.select("node", "sketch").mapInArrow(_bands, "band long, node long")
+    bands = classes.select("node", "sketch").mapInArrow(_bands(band_width(threshold)), "band long, node long")
     shared = bands.groupBy("band").agg(F.min("node").alias("pivot"), F.count("node").alias("n")).where("n > 1")
     links = bands.join(shared, "band").where("node != pivot").groupBy("node", "pivot").agg(F.max("n").alias("n"))
     links = links.join(classes.select("node", "sketch"), "node")
