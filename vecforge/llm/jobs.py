@@ -12,16 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecforge.llm.decontamination import mark_overlaps
+from vecforge.llm.fill_middle import fill_in_middle, restore_text
 from vecforge.llm.forest_search import nearest_neighbors
 from vecforge.llm.html_text import extract_main_text
 from vecforge.llm.language import fit_language, identify_language
 from vecforge.llm.near_duplicates import near_duplicate_groups
 from vecforge.llm.ngram_scores import fit_ngrams, score_texts
+from vecforge.llm.packing import pack_documents
 from vecforge.llm.pieces import round_trip
 from vecforge.llm.sampling import fold
 from vecforge.llm.secret_scan import PATTERNS, find_secrets, spans_text
 from vecforge.llm.toxicity import fit_toxicity, score_toxicity
 from vecforge.llm.url_reputation import judge_urls
+from vecforge.llm.whitening import fit_whitening, whiten
 from vecforge.sources.tables import read_table
 
 
@@ -120,3 +123,36 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), part["n_tokens"].alias("n_tokens"), part["n_known"].alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"), part["base_score"].alias("base_score"), part["score"].alias("score"),
     )
+
+
+def middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fill-in-the-middle example: cuts, form and digests of the example and the text restored from it."""
+    made = fill_in_middle(_texts(spark, tables_dir))
+    part = F.col("example")
+    return made.select(
+        "doc_id", part["units"].alias("n"), part["form"].alias("form"), part["prefix_chars"].alias("prefix_chars"),
+        part["middle_chars"].alias("middle_chars"), F.sha2(part["text"], 256).alias("output_sha256"),
+        F.sha2(restore_text(part["text"], part["form"]), 256).alias("restored_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every piece of a document in a training sequence of at most 4,096 ids, each document ended by id 2."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = pack_documents(_texts(spark, tables_dir), tokenizer, end=2)
+    length = F.octet_length("ids").cast("long") / 4
+    return packed.select(
+        "doc_id", "start", length.cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
+    )
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's coordinates on the 16 main directions, one row each, with figures on the fit."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(vectors)
+    explained = F.array(*(F.lit(float(e)) for e in (model.explained if model else [0.0])))
+    rows = whiten(vectors, model).select("vec_id", "whitened.deviation", F.posexplode("whitened.components").alias("place", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.vectors if model else 0).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, "place").alias("explained"), F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )
