@@ -113,26 +113,45 @@ def batched_write(df: DataFrame, table: str, batch_size: int) -> None:
     )
 
 
+def table_details(spark: SparkSession, table: str) -> dict[str, str]:
+    """What the catalog says about a table: Type, Provider, Location and the like."""
+    return {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {quote(table)}").collect()}
+
+
 def swap_in(spark: SparkSession, staging: str, destination: str) -> None:
-    """Make the staged table the destination.
+    """Make the staged table's data the destination.
 
-    The old destination keeps its data under another name until the staging
-    entry has taken its place; then its catalog entry is dropped (its files
-    stay where they are). If the staging entry can't be renamed, the old
-    destination gets its name back.
+    A destination with the same columns, or only the first of them, is pointed
+    at the staged folder in one catalog change, so there is no moment without a
+    readable destination. One of another shape is renamed, replaced by the
+    staging table and then dropped; if the staging table can't be renamed, it
+    gets its name back. Old data files stay where they are.
     """
-    old = f"{destination}_replaced_{uuid.uuid4().hex[:8]}"
-    had_one = spark.catalog.tableExists(destination)
-    if had_one:
-        spark.sql(f"ALTER TABLE {quote(destination)} RENAME TO {quote(old)}")
+    if not spark.catalog.tableExists(destination):
+        spark.sql(f"ALTER TABLE {quote(staging)} RENAME TO {quote(destination)}")
+        return
+    columns = lambda t: [(f.name, f.dataType, f.metadata.get("comment")) for f in spark.table(t).schema.fields]
+    new, old, details = columns(staging), columns(destination), table_details(spark, destination)
+    alike = details.get("Provider") == "parquet" and "# Partition Information" not in details and details.get("Type") == "EXTERNAL"
+    if alike and new[: len(old)] == old:
+        added = ", ".join(
+            f"`{name}` {kind.simpleString()}" + (f" COMMENT '{comment}'" if comment else "") for name, kind, comment in new[len(old) :]
+        )
+        if added:
+            spark.sql(f"ALTER TABLE {quote(destination)} ADD COLUMNS ({added})")
+        location = table_details(spark, staging)["Location"]
+        spark.sql(f"ALTER TABLE {quote(destination)} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(quote(destination))
+        spark.sql(f"DROP TABLE {quote(staging)}")
+        return
+    aside = f"{destination}_replaced_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"ALTER TABLE {quote(destination)} RENAME TO {quote(aside)}")
     try:
         spark.sql(f"ALTER TABLE {quote(staging)} RENAME TO {quote(destination)}")
     except Exception:
-        if had_one:
-            spark.sql(f"ALTER TABLE {quote(old)} RENAME TO {quote(destination)}")
+        spark.sql(f"ALTER TABLE {quote(aside)} RENAME TO {quote(destination)}")
         raise
-    if had_one:
-        spark.sql(f"DROP TABLE {quote(old)}")
+    spark.sql(f"DROP TABLE {quote(aside)}")
 
 
 def hadoop_rename(spark: SparkSession, src: str, dst: str) -> None:

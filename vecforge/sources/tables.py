@@ -37,8 +37,10 @@ def open_source(spark: SparkSession, ref: str) -> DataFrame:
     return spark.read.parquet(ref) if is_path(ref) else spark.table(ref)
 
 
-def _norm_path(p: str) -> str:
-    return p.rstrip("/").removeprefix("file:")
+def _full_path(spark: SparkSession, path: str) -> str:
+    """A path with its file system and parent folders filled in, however it is written."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString().rstrip("/")
 
 
 def _full_name(spark: SparkSession, table: str) -> tuple[str, ...]:
@@ -51,23 +53,24 @@ def _full_name(spark: SparkSession, table: str) -> tuple[str, ...]:
 def _location(spark: SparkSession, ref: str) -> str | None:
     """The folder of a path or an existing table, NULL for views and unknown names."""
     if is_path(ref):
-        return _norm_path(ref)
+        return _full_path(spark, ref)
     if not spark.catalog.tableExists(ref):
         return None
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {ref}").where("col_name = 'Location'").collect()
-    return _norm_path(rows[0]["data_type"]) if rows else None
+    return _full_path(spark, rows[0]["data_type"]) if rows else None
 
 
 def same_table(spark: SparkSession, a: str, b: str) -> bool:
     """Whether two references name the same table or folder.
 
     Names are compared with their catalog and database filled in, and tables
-    by their folder as well, so a table's path counts as the table.
+    by their folder as well, so a table's path counts as the table, and so does
+    a folder inside it or around it.
     """
     if not is_path(a) and not is_path(b) and _full_name(spark, a) == _full_name(spark, b):
         return True
-    places = _location(spark, a), _location(spark, b)
-    return places[0] is not None and places[0] == places[1]
+    places = [f"{p}/" for p in (_location(spark, a), _location(spark, b)) if p]
+    return len(places) == 2 and (places[0].startswith(places[1]) or places[1].startswith(places[0]))
 
 
 def row_count(df: DataFrame) -> DataFrame:
