@@ -15,8 +15,10 @@ import vecforge.plans as plans_package
 from vecforge.functions.encoders import HashingEncoder
 from vecforge.plans import database_jobs, dead_letter_jobs, load_jobs, report_jobs, similarity_jobs, text_jobs
 from vecforge.plans import vectorize as VZ
+from vecforge.plans.incremental import merge_source
 from vecforge.session import new_work_dir
 from vecforge.sinks.dead_letters import read_dead_letters
+from vecforge.sinks.keyed import create_keyed_table, read_keyed
 from vecforge.sinks.tables import SameTableError
 from vecforge.sources.tables import read_table
 
@@ -373,20 +375,27 @@ def test_incremental_vectorize(spark, tables_dir):
 
 
 def test_a_second_merge_updates_the_same_table(spark, tables_dir):
-    root, name = new_work_dir(spark, "tables"), "merged_vectors"
+    name, rules = "merged_vectors", load_jobs.profile_rules(spark, tables_dir)
     source = read_table(spark, tables_dir, "source_records").where("length(col2) <= 64")
     ids = [r.record_id for r in source.select("record_id").distinct().orderBy("record_id").limit(2).collect()]
+    stored = read_table(spark, tables_dir, "stored_vectors").drop("model_name", "embedded_at")
+    create_keyed_table(spark, name, stored, "record_id", new_work_dir(spark, "tables"))
 
-    def merge(rows, stored):
-        load_jobs.merge_source(spark, rows, stored, name, root, new_work_dir(spark, "errors"))
-        return {r.record_id: r for r in spark.table(name).collect()}
+    def merge(rows):
+        keys = merge_source(spark, rows, name, rules, new_work_dir(spark, "errors"))
+        return [k.record_id for k in keys.collect()], {r.record_id: r for r in read_keyed(spark, name).collect()}
 
-    before = merge(source, read_table(spark, tables_dir, "stored_vectors"))
+    _, before = merge(source)
     edited = F.when(F.col("record_id") == ids[0], F.lit("a new text")).otherwise(F.col("col1"))
-    after = merge(source.where(F.col("record_id") != ids[1]).withColumn("col1", edited), spark.table(name))
+    files = lambda: {r[0] for r in spark.table(name).select("_metadata.file_path").distinct().collect()}
+    old = files()
+    sent, after = merge(source.where(F.col("record_id") != ids[1]).withColumn("col1", edited))
     assert set(before) - set(after) == {ids[1]} and set(after) <= set(before)
-    assert [k for k, r in after.items() if r.reembedded] == [ids[0]]
+    assert sent == [ids[0]]
+    # Only the partitions of the two changed records have new files.
+    assert len(files() - old) <= 2 and len(old & files()) >= len(old) - 2
     assert all(after[k].col1_embedding_vector == before[k].col1_embedding_vector for k in after if k != ids[0])
+    assert merge(source.where(F.col("record_id") != ids[1]).withColumn("col1", edited))[0] == []
 
 
 def test_replay_dead_letters(spark, tables_dir):

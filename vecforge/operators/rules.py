@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +68,11 @@ class TableSpec:
                 return c
         raise KeyError(name)
 
+    def with_column(self, name: str, **changes) -> TableSpec:
+        """The same rules with another limit on one column."""
+        self.column(name)
+        return replace(self, columns=tuple(replace(c, **changes) if c.name == name else c for c in self.columns))
+
     @property
     def unique_columns(self) -> list[ColumnRule]:
         return [c for c in self.columns if c.is_unique]

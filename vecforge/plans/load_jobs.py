@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vecforge.functions.encoders import LengthLimitedEncoder
-from vecforge.functions.text import is_absent
 from vecforge.functions.vectors import DEFAULT_DIM, parse_vector_literal, vector_is_valid, vector_to_text
 from vecforge.operators import embed as E
 from vecforge.operators import rules as RU
+from vecforge.operators.passages import split_passages
 from vecforge.operators.records import flatten_record_batches
-from vecforge.operators.versions import latest_versions
 from vecforge.plans import vectorize as VZ
+from vecforge.plans.incremental import merge_source, with_flag
+from vecforge.plans.text_store import add_missing_texts, count_texts, create_text_store, reusable_vectors
 from vecforge.session import new_work_dir
 from vecforge.sinks import dead_letters as DL
 from vecforge.sinks import tables as TB
+from vecforge.sinks.keyed import create_keyed_table, read_keyed
 from vecforge.sources import tables as S
 
 EMBEDDED = ("col1", "col2")
@@ -267,83 +269,44 @@ def export_destination_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_vectorize(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bring stored_vectors up to date with the current source_records, in a
-    destination table of its own, and read that back."""
+    """Bring a destination holding stored_vectors up to date with the current
+    source_records; the destination as read back, with the records embedded now."""
     root = new_work_dir(spark, "tables")
     name = f"profile_vectors_incremental_{root.rsplit('-', 1)[-1]}"
-    stored = S.read_table(spark, tables_dir, "stored_vectors")
-    source = S.read_table(spark, tables_dir, "source_records")
-    merge_source(spark, source, stored, name, root, f"{new_work_dir(spark, 'errors')}/incremental-vectorize")
+    vectors = [f"{c}_embedding_vector" for c in EMBEDDED]
+    stored = S.read_table(spark, tables_dir, "stored_vectors").select("record_id", *EMBEDDED, *vectors)
+    create_keyed_table(spark, name, stored, "record_id", root)
+    source, errors = S.read_table(spark, tables_dir, "source_records"), new_work_dir(spark, "errors")
+    embedded = merge_source(spark, source, name, profile_rules(spark, tables_dir), f"{errors}/incremental-vectorize")
+    return with_flag(read_keyed(spark, name), embedded, "record_id", "reembedded")
+
+
+STORE_MODEL = "encoder-v2"
+
+
+def shared_text_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One vector for every distinct text of the source, its changes and the record
+    batches, with how often it is used and whether a stored vector was reused."""
+    source, changes = (S.read_table(spark, tables_dir, t) for t in ("source_records", "source_changes"))
+    records = flatten_record_batches(S.read_table(spark, tables_dir, "record_batches"))
+    counted = new_work_dir(spark, "text-uses")
+    count_texts(*(t.select(c) for t in (source, changes, records) for c in EMBEDDED)).write.parquet(counted)
+    texts, root = spark.read.parquet(counted), new_work_dir(spark, "tables")
+    store = f"text_vectors_{root.rsplit('-', 1)[-1]}"
+    create_text_store(spark, store, root)
+    add_missing_texts(spark, texts, store, reusable_vectors(S.read_table(spark, tables_dir, "stored_vectors"), STORE_MODEL))
+    return texts.join(TB.read_back(spark, store), "text").select("text", "uses", "vector", "reused")
+
+
+def vectorize_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document cut into overlapping passages of 200 words, each with its own
+    vector, in a table that replaces the last run's."""
+    root, name = new_work_dir(spark, "tables"), "document_passages"
+    passages = split_passages(S.read_table(spark, tables_dir, "documents").select("doc_id", "text"), "text")
+    rows = E.encode_columns(E.spread(passages), {"passage_vector": F.col("passage_text")})
+    staging = f"{name}__staging_{uuid.uuid4().hex[:12]}"
+    TB.create_table(spark, staging, passages.schema, root)
+    spark.sql(f"ALTER TABLE {TB.quote(staging)} ADD COLUMNS (`passage_vector` ARRAY<FLOAT> COMMENT 'vector({DEFAULT_DIM})')")
+    TB.batched_write(rows, staging, 10_000)
+    TB.swap_in(spark, staging, name)
     return TB.read_back(spark, name)
-
-
-def merge_source(
-    spark: SparkSession, source: DataFrame, stored: DataFrame, destination: str, location_root: str, error_folder: str
-) -> None:
-    """Insert, update and delete records so that ``destination`` follows ``source``.
-
-    ``stored`` is the destination as it stands: ``spark.table(destination)``,
-    or on the first run whatever holds the vectors so far. Only records whose
-    text changed, or whose stored vectors do not match the gate (NULL exactly
-    when the text is absent, else 768 finite elements), reach the encoder; the
-    column ``reembedded`` marks them. The merged rows are written as a new
-    version, which takes the destination's name once it is complete.
-    """
-    src = source.select("record_id", "updated_at", "col1", "col2")
-    current = latest_versions(src).drop("updated_at")
-    refused_reason = (
-        F.when(F.col("col2").isNull(), F.lit("not_null:col2"))
-        .when(F.char_length("col2") > F.lit(64), F.lit("too_long:col2"))
-    )
-    current = current.withColumn("__reason", refused_reason)
-    stored = stored.select(
-        F.col("record_id").alias("__sid"),
-        F.col("col1").alias("__s1"),
-        F.col("col2").alias("__s2"),
-        F.col("col1_embedding_vector").alias("__v1"),
-        F.col("col2_embedding_vector").alias("__v2"),
-    )
-    ok = current.filter(F.col("__reason").isNull()).drop("__reason")
-    j = ok.join(stored, F.col("record_id") == F.col("__sid"), "left")
-
-    def consistent(text: str, vec: str) -> F.Column:
-        return F.when(is_absent(text), F.col(vec).isNull()).otherwise(vector_is_valid(F.col(vec), DEFAULT_DIM))
-
-    keep = (
-        F.col("__sid").isNotNull()
-        & F.col("col1").eqNullSafe(F.col("__s1"))
-        & F.col("col2").eqNullSafe(F.col("__s2"))
-        & consistent("col1", "__v1")
-        & consistent("col2", "__v2")
-    )
-    j = j.withColumn("__keep", F.coalesce(keep, F.lit(False)))
-    kept = j.filter("__keep").select(
-        "record_id",
-        "col1",
-        "col2",
-        F.col("__v1").alias("col1_embedding_vector"),
-        F.col("__v2").alias("col2_embedding_vector"),
-        F.lit(False).alias("reembedded"),
-    )
-    fresh = E.embed_text_columns(E.spread(j.filter(~F.col("__keep")).select("record_id", "col1", "col2")), EMBEDDED)
-    fresh = fresh.withColumn("reembedded", F.lit(True))
-    merged = kept.unionByName(fresh)
-
-    staging = f"{destination}__staging_{uuid.uuid4().hex[:12]}"
-    schema = T.StructType(
-        [
-            T.StructField("record_id", T.LongType()),
-            T.StructField("col1", T.StringType()),
-            T.StructField("col2", T.StringType()),
-        ]
-    )
-    TB.create_table(spark, staging, schema, location_root)
-    TB.add_vector_columns(spark, staging, EMBEDDED, DEFAULT_DIM)
-    spark.sql(f"ALTER TABLE {TB.quote(staging)} ADD COLUMNS (`reembedded` BOOLEAN)")
-    TB.batched_write(merged, staging, 10_000)
-    refused = current.filter(F.col("__reason").isNotNull())
-    DL.write_dead_letters(
-        DL.dead_letter_records(refused, "__reason", ["record_id", "col1", "col2"]), error_folder
-    )
-    TB.swap_in(spark, staging, destination)
-
