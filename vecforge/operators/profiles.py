@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vecforge.functions.json import json_type, object_fields, parse_json_text
+from vecforge.functions.json import json_type, object_fields, normalize_json
 from vecforge.functions.text import ABSENT_TOKENS, char_count, is_absent, text_kind, token_count
 from vecforge.functions.vectors import DEFAULT_DIM, vector_is_valid, vector_problem
 
@@ -106,7 +106,8 @@ def payload_key_inventory(df: DataFrame, payload: str = "payload") -> DataFrame:
     skipped. Per key: rows having it, rows where it is JSON null, and the
     sorted distinct JSON types of its values.
     """
-    fields = df.select(object_fields(parse_json_text(payload)).alias("__m")).filter(F.col("__m").isNotNull())
+    valid = df.select(normalize_json(payload)["json"].alias("__json")).where("__json is not null")
+    fields = valid.select(object_fields(F.try_parse_json("__json")).alias("__m")).filter(F.col("__m").isNotNull())
     kv = fields.select(F.explode("__m").alias("key_name", "__v")).withColumn("__t", json_type(F.col("__v")))
     return kv.groupBy("key_name").agg(
         F.count(F.lit(1)).alias("rows_with_key"),

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vecforge.session import new_work_dir
 
@@ -128,31 +129,43 @@ def partitioned_scan(
     return out
 
 
-def page_slice(df: DataFrame, order_by: Sequence[str], page: int, size: int) -> DataFrame:
-    """Rows ``page*size`` to ``page*size+size-1`` in ``order_by`` order.
-
-    Pages start at zero; a page past the end is empty. The ordering columns
-    must make the order stable (rows equal on them must be exact copies).
+class SortedPages:
+    """A table's rows in a fixed order, written once and read page by page.
 
-    The table is sorted once into the shared checkpoint folder, each row with
-    its partition and its place in it. The partitions' row counts and the page
-    then come from that same copy, and only partitions that hold rows of the
-    page are read, so no task holds more than its own partition.
+    The ordering columns must make the order stable (rows equal on them must be
+    exact copies). The sorted copy lies in the shared checkpoint folder, one
+    folder for each partition of the sort, with each row's place in it. The
+    partitions' row counts are kept, so a page reads only the folders that hold
+    its rows, and no task holds more than its own partition.
     """
+
+    PART, PLACE = "__part", "__place"
+
+    def __init__(self, df: DataFrame, order_by: Sequence[str]):
+        row, path = F.monotonically_increasing_id(), new_work_dir(df.sparkSession, "sorted-rows")
+        keys = [F.col(f"`{c}`").asc_nulls_first() for c in order_by]
+        # The id holds the partition in its upper bits and the row's place in the lower 33.
+        numbered = df.orderBy(*keys).withColumn(self.PLACE, row.bitwiseAND((1 << 33) - 1)).withColumn(self.PART, F.shiftright(row, 33))
+        numbered.write.partitionBy(self.PART).parquet(path)
+        schema = T.StructType([*df.schema.fields, T.StructField(self.PLACE, T.LongType()), T.StructField(self.PART, T.LongType())])
+        self.rows = df.sparkSession.read.schema(schema).parquet(path)
+        self.counts = [tuple(r) for r in self.rows.groupBy(self.PART).count().orderBy(self.PART).collect()]
+
+    def page(self, number: int, size: int) -> DataFrame:
+        """Rows ``number * size`` to ``number * size + size - 1``; pages start at 0, one past the end is empty."""
+        if number < 0 or size < 0:
+            raise ValueError("page and size must be non-negative")
+        start, inside = number * size, F.lit(False)
+        for part, count in self.counts:
+            low, high = max(start, 0), min(start + size, count)
+            if low < high:
+                inside |= (F.col(self.PART) == part) & (F.col(self.PLACE) >= low) & (F.col(self.PLACE) < high)
+            start -= count
+        return self.rows.filter(inside).orderBy(self.PART, self.PLACE).drop(self.PART, self.PLACE)
+
+
+def page_slice(df: DataFrame, order_by: Sequence[str], page: int, size: int) -> DataFrame:
+    """One page of ``df``. To read several, keep a ``SortedPages`` instead, which sorts once."""
     if page < 0 or size < 0:
         raise ValueError("page and size must be non-negative")
-    spark = df.sparkSession
-    part, place = "__part", "__place"
-    row = F.monotonically_increasing_id()
-    path = new_work_dir(spark, "sorted-rows")
-    keys = [F.col(f"`{c}`").asc_nulls_first() for c in order_by]
-    # The id holds the partition in its upper bits and the row's place in the lower 33.
-    df.orderBy(*keys).withColumn(part, F.shiftright(row, 33)).withColumn(place, row.bitwiseAND((1 << 33) - 1)).write.parquet(path)
-    rows = spark.read.parquet(path)
-    start, inside = page * size, F.lit(False)
-    for r in rows.groupBy(part).count().orderBy(part).collect():
-        low, high = max(start, 0), min(start + size, r["count"])
-        if start + size > 0 and low < high:
-            inside |= (F.col(part) == r[part]) & (F.col(place) >= low) & (F.col(place) < high)
-        start -= r["count"]
-    return rows.filter(inside).orderBy(part, place).drop(part, place)
+    return SortedPages(df, order_by).page(page, size)

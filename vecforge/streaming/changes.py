@@ -4,15 +4,12 @@ The feed is read as a file stream with a fixed schema. A stateful step
 keyed by record keeps, per record, the order key (changed_at, change_id)
 of the best change applied so far and lets a change through only when it
 beats it; late changes and repeated deliveries therefore never reach the
-encoder. Each micro-batch embeds the changes that got through and appends
-them to a change log.
-
-The destination's state is the stored base table merged with the log:
-per record the log entry with the greatest (changed_at, change_id) wins
-over the base row, and a winning delete removes the record. Appending is
-idempotent - a micro-batch replayed after a restart writes entries equal
-to ones already there - so with the checkpoint a restart neither loses nor
-repeats a change.
+encoder. Each micro-batch embeds the changes that got through and applies them
+to the destination, a keyed table (``vecforge.sinks.keyed``) of which only the
+partitions with changed records are rewritten.
+
+Applying a micro-batch again, as after a stop, gives the same table, so with
+the checkpoint a restart neither loses nor repeats a change.
 """
 
 from __future__ import annotations
@@ -26,7 +23,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vecforge.operators.embed import embed_text_columns
-from vecforge.sinks.tables import path_exists
+from vecforge.session import new_work_dir
+from vecforge.sinks.keyed import update_keyed_table
 
 OPS = ("insert", "update", "delete")
 
@@ -65,7 +63,7 @@ def start_change_stream(
     spark: SparkSession,
     changes_folder: str,
     schema: T.StructType,
-    log_folder: str,
+    destination: str,
     checkpoint: str,
     *,
     key: str = "record_id",
@@ -74,8 +72,12 @@ def start_change_stream(
     max_files_per_trigger: int = 1000,
     state_partitions: int | None = None,
 ):
-    """Process every file now in ``changes_folder`` and stop (an
-    available-now trigger); returns the finished streaming query."""
+    """Apply every file now in ``changes_folder`` to ``destination`` and stop
+    (an available-now trigger); returns the finished streaming query.
+
+    The destination is keyed by ``key`` and has, besides the texts and their
+    vectors, a column ``last_change_id`` for the change that a row comes from.
+    """
     feed = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -92,8 +94,10 @@ def start_change_stream(
     winners = _winners(events, key)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        rows = embed_text_columns(batch, list(columns), encoder, skip_rows=F.col("op") == "delete")
-        rows.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(log_folder)
+        folder = new_work_dir(spark, "applied-changes")
+        embed_text_columns(batch, list(columns), encoder, skip_rows=F.col("op") == "delete").write.parquet(folder)
+        applied = spark.read.parquet(folder).withColumnRenamed("change_id", "last_change_id")
+        update_keyed_table(spark, destination, applied.where("op != 'delete'"), applied.where("op = 'delete'"))
 
     # The state is split into state_partitions parts, fixed in the
     # checkpoint when the query first starts (default: twice the cores).
@@ -107,35 +111,6 @@ def start_change_stream(
     return q
 
 
-def current_state(
-    spark: SparkSession,
-    base: DataFrame,
-    log_folder: str,
-    *,
-    key: str = "record_id",
-    columns: Sequence[str] = ("col1", "col2"),
-) -> DataFrame:
-    """Base rows merged with the change log; deleted records removed.
-
-    A log folder that does not exist yet holds no changes; one that can't be
-    read fails the job.
-    """
-    vecs = [f"{c}_embedding_vector" for c in columns]
-    keep = [key, *columns, *vecs]
-    b = base.select(*keep, F.lit(None).cast("bigint").alias("last_change_id"), F.lit(None).cast("string").alias("op"),
-                    F.lit(None).cast("bigint").alias("changed_us"))
-    if path_exists(spark, log_folder):
-        b = b.unionByName(
-            spark.read.parquet(log_folder).select(*keep, F.col("change_id").alias("last_change_id"), "op", "changed_us")
-        )
-    order = F.struct(
-        F.col("changed_us").isNotNull().alias("changed"), F.col("changed_us"), F.col("last_change_id")
-    )
-    row = F.struct(*[F.col(c) for c in [*keep, "last_change_id", "op"]])
-    w = b.groupBy(F.col(key).alias("__k")).agg(F.max_by(row, order).alias("__r")).select("__r.*")
-    return w.filter(F.col("op").isNull() | (F.col("op") != "delete")).select(*keep, "last_change_id")
-
-
 def _run(stream, checkpoint: str, load):
     q = (
         stream.writeStream.outputMode("append")
