@@ -375,3 +375,23 @@ def test_dead_letters_keep_microseconds(spark):
     write_dead_letters(dead_letter_records(df, "why", ["id", "ts"]), folder)
     line = spark.read.text(folder).first()[0]
     assert '"error_message":"r"' in line and "2024-05-06T07:08:09.123456" in line
+
+
+def test_only_rows_that_load_take_their_keys(spark):
+    import random
+
+    rules = RU.TableSpec("t", (RU.ColumnRule("a", 1, "bigint", is_unique=True), RU.ColumnRule("b", 2, "bigint", nullable=True, is_unique=True)))
+    rng = random.Random(6)
+    pick = lambda n: rng.choice([None, *range(n)])
+    cases = [[(1, 10), (1, 20), (2, 20)], [(i // 2, (i + 1) // 2) for i in range(8)], [(pick(25), pick(25)) for _ in range(70)], []]
+    for rows in cases:
+        df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "at long, a long, b long")
+        taken, want = (set(), set()), {}
+        for i, row in enumerate(rows):
+            lost = [c for c, v, t in zip("ab", row, taken) if v in t]
+            want[i] = f"duplicate_key:{lost[0]}" if lost else None
+            if not lost:
+                for v, t in zip(row, taken):
+                    t |= {v} - {None}
+        got = RU.apply_rules(df, rules, ["at"])
+        assert got.columns == ["at", "a", "b", "reason", "status"] and {r.at: r.reason for r in got.collect()} == want

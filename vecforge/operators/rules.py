@@ -243,6 +243,62 @@ def duplicate_flags(
     return settled.unionByName(ranked).drop(elig)
 
 
+def settle_unique_keys(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], eligible: Column, reason: str) -> DataFrame:
+    """Add ``reason`` for eligible rows that lose one of several unique keys.
+
+    The outcome is that of offering the rows one by one in order: a row loads if no
+    row that really loaded before it has one of its keys. Rows that share a key
+    with another are written and settled in rounds, all others pass straight
+    through. In each round a row loads if it is the first of those left for all of
+    its keys, and rows that share a key with it are out. Most tables need two or
+    three rounds; a long chain of rows, each sharing one key with the next, needs
+    one for every two rows. Expects ``with_row_uid``.
+    """
+    spark, shared, rank = df.sparkSession, F.lit(False), "__rank"
+    tagged = df.withColumn("__eligible", F.coalesce(eligible, F.lit(False)))
+    for i, k in enumerate(keys):
+        several = tagged.where(F.col("__eligible") & _c(k).isNotNull()).groupBy(_c(k).alias(f"__k{i}")).count().where("count > 1")
+        several = several.select(f"__k{i}")
+        path = new_work_dir(spark, "shared-keys")
+        several.write.parquet(path)
+        tagged = tagged.join(spark.read.parquet(path), _c(k) == F.col(f"__k{i}"), "left")
+        shared |= F.col(f"__k{i}").isNotNull()
+    tagged = tagged.withColumn("__shared", F.col("__eligible") & shared).drop(*(f"__k{i}" for i in range(len(keys))))
+
+    def written(rows: DataFrame) -> DataFrame:
+        path = new_work_dir(spark, "settled-rows")
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    kept = written(tagged.where("__shared"))
+    left = kept.select(*(_c(k).alias(f"__k{i}") for i, k in enumerate(keys)), _rank_struct(order_by, ROW_UID).alias(rank))
+    names, loaded = [f"__k{i}" for i in range(len(keys))], None
+
+    def firsts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("__key")).agg(F.min(rank).alias("__first"))
+
+    while not left.isEmpty():
+        judged, wins = left, F.lit(True)
+        for n in names:
+            judged = judged.join(firsts(left, n).withColumnRenamed("__first", f"{n}_first"), F.col(n) == F.col("__key"), "left").drop("__key")
+            wins &= F.col(n).isNull() | (F.col(f"{n}_first") == F.col(rank))
+        new = written(judged.where(wins).select(*names, rank))
+        loaded = new if loaded is None else loaded.unionAll(new)
+        rest = left.join(new.select(F.col(rank).alias("__won")), F.col(rank) == F.col("__won"), "left_anti")
+        for n in names:
+            rest = rest.join(new.select(F.col(n).alias("__taken")), F.col(n) == F.col("__taken"), "left_anti")
+        left = written(rest)
+    if loaded is None:
+        return df.withColumn(reason, F.lit(None).cast("string"))
+    why, own = F.lit(None).cast("string"), _rank_struct(order_by, ROW_UID)
+    for i, k in enumerate(keys):
+        kept = kept.join(firsts(loaded, names[i]).withColumnRenamed("__first", f"__holder{i}"), _c(k) == F.col("__key"), "left").drop("__key")
+        why = F.coalesce(why, F.when(F.col(f"__holder{i}") < own, F.lit(f"duplicate_key:{k}")))
+    settled = kept.withColumn(reason, why).select(*map(_c, df.columns), reason)
+    others = tagged.where(~F.col("__shared")).select(*map(_c, df.columns), F.lit(None).cast("string").alias(reason))
+    return others.unionByName(settled)
+
+
 def apply_rules(
     df: DataFrame,
     spec: TableSpec,
@@ -257,7 +313,8 @@ def apply_rules(
 
     Per-row rules come first, in column order; a unique column's
     ``duplicate_key:{column}`` applies only among rows passing them, and the
-    first row per key by ``order_by`` (exact copies: one of them) loads.
+    first row per key by ``order_by`` (exact copies: one of them) loads. With
+    several unique columns, only rows that load take their keys.
     ``refused_before`` gives the reason of rows that an earlier step refused
     (NULL for others); such rows don't take their key.
     """
@@ -269,9 +326,11 @@ def apply_rules(
     out = with_row_uid(df).withColumn(pre, failed)
     reason_expr = F.col(pre)
     flags = []
-    for u in spec.unique_columns:
-        if u.name not in df.columns:
-            continue
+    unique = [u for u in spec.unique_columns if u.name in df.columns]
+    if len(unique) > 1:
+        out = settle_unique_keys(out, [u.name for u in unique], order_by, F.col(pre).isNull(), "__taken")
+        reason_expr, unique = F.coalesce(pre, "__taken"), []
+    for u in unique:
         flag = f"__dup_{len(flags)}"
         out = duplicate_flags(out, u.name, order_by, F.col(pre).isNull(), flag)
         flags.append((flag, f"duplicate_key:{u.name}"))
@@ -279,7 +338,7 @@ def apply_rules(
         reason_expr = F.when(reason_expr.isNull() & F.col(flag), F.lit(r)).otherwise(reason_expr)
     out = out.withColumn(reason, reason_expr)
     out = out.withColumn(status, F.when(F.col(reason).isNull(), F.lit(LOADED)).otherwise(F.lit(REJECTED)))
-    return out.drop(pre, ROW_UID, *[f for f, _ in flags])
+    return out.drop(pre, ROW_UID, "__taken", *[f for f, _ in flags])
 
 
 def rule_violations(df: DataFrame, spec: TableSpec, order_by: Sequence[str], rule: str = "rule") -> DataFrame:

@@ -14,8 +14,8 @@ uninterrupted run.
 The encoder never sees rows that break a rule of their own, nor gated
 (absent) text. Of rows that share a unique key it sees only the one that
 loads, unless encoder failures are tolerated: then rows are encoded first, so
-that a failed row leaves its key to the next good one. The source count is
-observed while loading; loaded and refused rows are counted in what was
+that a failed row leaves its key to the next good one. The source's rows
+are counted before the load; loaded and refused rows are counted in what was
 written, and a load that does not add up is not published.
 """
 
@@ -26,7 +26,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -160,6 +160,8 @@ def stage_load(
     add_vector_columns(spark, staging, columns, dim)
     target_cols = spark.table(staging).columns
 
+    # Counted apart from the load: a task that runs again after a lost executor would count its rows twice.
+    source_rows = source.count()
     tolerant = encoder_failures == "dead_letter"
     own_rules = TableSpec(spec.name, tuple(c for c in spec.columns if c.name in source.columns))
     failure = None
@@ -174,12 +176,10 @@ def stage_load(
         source = spark.read.schema(encoded.schema).parquet(encoded_path)
         failure = F.concat(F.lit("encoder_error: "), F.col(ENCODER_ERROR))
     outcomes = apply_rules(source, own_rules, order_by, status=STATUS, reason=REASON, refused_before=failure)
-    counts = Observation(f"load-{uuid.uuid4().hex[:8]}")
-    observed = outcomes.observe(counts, F.count(F.lit(1)).alias("source_rows"))
     if tolerant:
-        embedded = observed
+        embedded = outcomes
     else:
-        rows = spread(observed.select(*[F.col(f"`{c}`") for c in source_cols], STATUS, REASON))
+        rows = spread(outcomes.select(*[F.col(f"`{c}`") for c in source_cols], STATUS, REASON))
         embedded = embed_text_columns(
             rows, columns, encoder, tokens=absent_tokens, skip_rows=F.col(STATUS) != F.lit(LOADED)
         )
@@ -194,7 +194,6 @@ def stage_load(
         )
     spark.sql(f"REFRESH TABLE {quote(staging)}")
 
-    source_rows = int(counts.get.get("source_rows", 0))
     dl_stage = staging_folder(error_path, job_name)
     rejected = 0
     if path_exists(spark, f"{stage_root}/{STATUS}={REJECTED}"):
