@@ -6,11 +6,17 @@ lies on is free, the other side costs its distance from the cut, and leaves
 are opened in order of cost until ``SEARCHED`` of all leaves are open. The
 vectors in open leaves are compared exactly, in double precision.
 
+Queries go out in blocks of bounded size. For each block every task reads its
+share of the vectors once, compares them leaf by leaf, and passes on only the best
+it found for each query. Vectors are never shuffled again after equal ones are
+brought together, and a task's memory does not depend on how many it reads.
+
 Equal vectors are indexed once with their smallest ids, as many as can be
 returned, so a vector repeated any number of times neither fills leaves nor
 hides other results. Only the cuts are fitted on a bounded sample; every
 vector is indexed. Vectors that are NULL, zero, of another length than most, or
-hold a NULL or non-finite component take no part.
+hold a NULL or non-finite component take no part. Rows that share an id are
+separate vectors with that id.
 """
 
 from __future__ import annotations
@@ -27,11 +33,13 @@ from pyspark.sql import functions as F
 
 from vecforge.session import new_work_dir
 
-TREES = 4
-#: Vectors in a leaf, about.
-LEAF = 2048
+TREES = 2
+#: A tree has at most this many levels, and fewer if leaves would hold under ``LEAF`` vectors.
+LEVELS, LEAF = 6, 64
 #: Share of all leaves that a query opens.
-SEARCHED = 0.35
+SEARCHED = 0.45
+#: Queries sent to all tasks at once, and how many a task compares at a time with how many vectors.
+QUERIES, AT_ONCE, VECTORS = 16_384, 512, 4096
 #: Vectors that the cuts are fitted on.
 SAMPLE = 20_000
 
@@ -44,9 +52,9 @@ class Forest(NamedTuple):
 
 
 def fit_forest(sample: np.ndarray, vectors: int, seed: int = 5) -> Forest:
-    """Directions and median cuts for trees whose leaves hold about ``LEAF`` of all vectors."""
+    """Directions and median cuts for trees over a number of ``vectors``."""
     rng = np.random.default_rng(seed)
-    depth = max(0, int(np.ceil(np.log2(max(1, vectors / LEAF)))))
+    depth = min(LEVELS, max(0, int(np.ceil(np.log2(max(1, vectors / LEAF))))))
     directions = rng.normal(size=(TREES, depth, sample.shape[1]))
     directions /= np.linalg.norm(directions, axis=2, keepdims=True)
     cuts = np.zeros((TREES, 1 << depth))
@@ -98,6 +106,41 @@ def usable_vectors(df: DataFrame, id: str, vector: str) -> DataFrame:
     return df.where(F.size("vector") == (usual["n"] if usual else 0))
 
 
+class Found(NamedTuple):
+    """Candidates of a block of queries: the query's place, the distinct vector's ids and the score."""
+
+    query: np.ndarray
+    ids: pa.ListArray
+    score: np.ndarray
+
+    def best(self, most: int) -> Found:
+        """At most ``most`` for each query, the greatest scores first, ties to the smallest id."""
+        order = np.lexsort((pa.compute.list_element(self.ids, 0).to_numpy(), -self.score, self.query))
+        query = self.query[order]
+        first = np.searchsorted(query, query)
+        order = order[np.arange(len(order)) - first < most]
+        return Found(self.query[order], self.ids.take(pa.array(order)), self.score[order])
+
+
+def join_found(parts: list[Found]) -> Found:
+    return Found(np.concatenate([p.query for p in parts]), pa.concat_arrays([p.ids for p in parts]), np.concatenate([p.score for p in parts]))
+
+
+def compare(queries: np.ndarray, opened: np.ndarray, vectors: np.ndarray, leaf: np.ndarray, ids: pa.ListArray, most: int, first: int) -> Found:
+    """The best ``most`` of some vectors for each query, among those in leaves that it opened.
+
+    ``opened`` is (queries, trees, leaves), ``leaf`` (vectors, trees); ``first`` is the first query's place.
+    """
+    score = np.full((len(queries), len(vectors)), -np.inf)
+    for t in range(leaf.shape[1]):
+        for node in np.unique(leaf[:, t]):
+            rows, columns = np.flatnonzero(opened[:, t, node]), np.flatnonzero(leaf[:, t] == node)
+            score[np.ix_(rows, columns)] = np.einsum("qd,vd->qv", queries[rows], vectors[columns])
+    least = np.partition(score, -most, axis=1)[:, -most, None] if len(vectors) > most else -np.inf
+    query, vector = np.nonzero((score >= least) & (score > -np.inf))
+    return Found(query + first, ids.take(pa.array(vector)), score[query, vector]).best(most)
+
+
 def nearest_neighbors(
     df: DataFrame, id: str = "vec_id", vector: str = "embedding", k: int = 20, queries: str = "id % 20 = 0",
 ) -> DataFrame:
@@ -115,54 +158,54 @@ def nearest_neighbors(
     first.groupBy("same").agg(F.sort_array(F.collect_list("id")).alias("ids"), F.min_by("vector", "id").alias("vector")).drop("same").write.parquet(path)
     distinct = spark.read.parquet(path)
     count = distinct.count()
-    if count == 0:
+    asked = rows.where(queries).select("id", "vector")
+    blocks = -(-asked.count() // QUERIES)
+    if not blocks:
         return df.select(F.col(id).alias("query_id"), F.lit(1).alias("rank"), F.col(id), F.lit(0.0).alias("score")).where("false")
     share = F.pmod(F.xxhash64(F.lit("sample"), "ids"), F.lit(1 << 30)) < int(min(1.0, SAMPLE / count) * (1 << 30))
     sample = distinct.where(share).select("vector").toArrow()["vector"].combine_chunks()
     if not len(sample):
         sample = distinct.limit(1).select("vector").toArrow()["vector"].combine_chunks()
-    forest = spark.sparkContext.broadcast(tuple(fit_forest(_matrix(sample), count)))
+    forest, results = fit_forest(_matrix(sample), count), new_work_dir(spark, "nearest-vectors")
+    for b in range(blocks):
+        block = asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == b).toArrow()
+        if len(block):
+            search_block(distinct, forest, block, k, id).write.mode("append").parquet(results)
+    return spark.read.parquet(results)
+
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            leaf = leaves(Forest(*forest.value), _matrix(b["vector"]))
-            for t in range(TREES):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(b), t)), pa.array(leaf[:, t]), b["ids"], b["vector"]], names=["tree", "leaf", "ids", "vector"])
+def search_block(distinct: DataFrame, forest: Forest, block: pa.Table, k: int, id: str) -> DataFrame:
+    """The ``k`` nearest of all distinct vectors for each query of a block (id, vector)."""
+    shared = distinct.sparkSession.sparkContext.broadcast((tuple(forest), block["id"].to_numpy(), _matrix(block["vector"].combine_chunks())))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            if len(b):
-                opened = [open_leaves(Forest(*forest.value), q) for q in _matrix(b["vector"])]
-                take = pa.array(np.repeat(np.arange(len(b)), [len(o) for o in opened]))
-                tree, leaf = (pa.array([p[i] for o in opened for p in o]) for i in range(2))
-                yield pa.RecordBatch.from_arrays([tree, leaf, b["id"].take(take), b["vector"].take(take)], names=["tree", "leaf", "id", "vector"])
-
-    def compare(group: pa.Table, asked: pa.Table) -> pa.Table:
-        """The best k + 1 distinct vectors of a leaf for each query: one may hold the query alone."""
-        if not len(group) or not len(asked):
-            return pa.table({"id": pa.array([], pa.int64()), "ids": pa.array([], group.schema.field("ids").type), "score": pa.array([], pa.float64())})
-        vectors, ids = _matrix(group["vector"].combine_chunks()), group["ids"].combine_chunks()
-        score = np.einsum("qd,vd->qv", _matrix(asked["vector"].combine_chunks()), vectors)
-        best = np.lexsort((np.broadcast_to(pa.compute.list_element(ids, 0).to_numpy(), score.shape), -score), axis=1)[:, : k + 1]
-        take = np.repeat(np.arange(len(asked)), best.shape[1])
-        return pa.table({"id": asked["id"].take(pa.array(take)), "ids": ids.take(pa.array(best.ravel())), "score": pa.array(np.take_along_axis(score, best, 1).ravel())})
-
-    ids = "array<bigint>"
-    index = distinct.mapInArrow(place, f"tree long, leaf long, ids {ids}, vector {distinct.schema['vector'].dataType.simpleString()}")
-    asked = rows.where(queries).select("id", "vector").mapInArrow(search, f"tree long, leaf long, id long, vector {distinct.schema['vector'].dataType.simpleString()}")
-    found = index.groupBy("tree", "leaf").cogroup(asked.groupBy("tree", "leaf")).applyInArrow(compare, f"id long, ids {ids}, score double")
+        trees, names, queries = shared.value
+        trees = Forest(*trees)
+        opened = np.zeros((len(queries), TREES, 2 * trees.cuts.shape[1]), dtype=bool)
+        for i, q in enumerate(queries):
+            for t, node in open_leaves(trees, q):
+                opened[i, t, node] = True
+        best: list[Found] = []
+        for whole in batches:
+            for start in range(0, len(whole), VECTORS):
+                part = whole.slice(start, VECTORS)
+                vectors, ids = _matrix(part["vector"]), part["ids"]
+                leaf = leaves(trees, vectors)
+                # One distinct vector may be the query's own row, so one more is kept.
+                new = [compare(queries[f : f + AT_ONCE], opened[f : f + AT_ONCE], vectors, leaf, ids, k + 1, f) for f in range(0, len(queries), AT_ONCE)]
+                best = [join_found([*best, *new]).best(k + 1)]
+        for found in best:
+            yield pa.RecordBatch.from_arrays([pa.array(names[found.query]), found.ids, pa.array(found.score)], names=["id", "ids", "score"])
 
     def merge(group: pa.Table) -> pa.Table:
-        """A query's k best over all leaves, each distinct vector once."""
+        """A query's k best over all tasks."""
         own = group["id"][0].as_py()
-        heads = pa.compute.list_element(group["ids"].combine_chunks(), 0).to_numpy()
-        score, lists = group["score"].to_numpy(), group["ids"]
-        seen = np.unique(heads, return_index=True)[1]
-        order = seen[np.lexsort((heads[seen], -score[seen]))][: k + 1]
-        pairs = sorted((-score[i], v) for i in order for v in lists[int(i)].as_py() if v != own)[:k]
+        found = Found(np.zeros(len(group), np.int64), group["ids"].combine_chunks(), group["score"].to_numpy()).best(k + 1)
+        pairs = sorted((-s, v) for s, ids in zip(found.score, found.ids) for v in ids.as_py() if v != own)[:k]
         return pa.table({
             "query_id": pa.array([own] * len(pairs), pa.int64()), "rank": pa.array(range(1, len(pairs) + 1), pa.int32()),
             id: pa.array([v for _, v in pairs], pa.int64()), "score": pa.array([-s for s, _ in pairs], pa.float64()),
         })
 
+    found = distinct.select("ids", "vector").mapInArrow(search, "id long, ids array<bigint>, score double")
     return found.groupBy("id").applyInArrow(merge, f"query_id long, rank int, `{id}` long, score double")

@@ -20,9 +20,9 @@ from vecforge.llm.near_duplicates import near_duplicate_groups
 from vecforge.llm.ngram_scores import fit_ngrams, score_texts
 from vecforge.llm.packing import pack_documents
 from vecforge.llm.pieces import round_trip
-from vecforge.llm.sampling import fold
+from vecforge.llm.sampling import fold, labelled_sample
 from vecforge.llm.secret_scan import PATTERNS, find_secrets, spans_text
-from vecforge.llm.toxicity import fit_toxicity, score_toxicity
+from vecforge.llm.toxicity import ROWS_PER_LABEL, fit_toxicity, score_toxicity
 from vecforge.llm.url_reputation import judge_urls
 from vecforge.llm.whitening import fit_whitening, whiten
 from vecforge.sources.tables import read_table
@@ -46,8 +46,10 @@ def is_contaminated(overlap: str = "overlap"):
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's toxicity, learnt from four fifths of the labelled ones."""
     docs, held_out = _texts(spark, tables_dir), fold("doc_id", 5) == 0
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    scored = score_toxicity(docs, fit_toxicity(docs.where(~held_out).join(labels, "doc_id")), output="score")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~held_out & F.col("toxic").isin(0, 1))
+    # Few labels are used, so their texts are picked in one pass and no text is shuffled.
+    sample = labelled_sample(labels, "toxic", "doc_id", ROWS_PER_LABEL)
+    scored = score_toxicity(docs, fit_toxicity(docs.join(F.broadcast(sample), "doc_id")), output="score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

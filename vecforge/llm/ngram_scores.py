@@ -237,7 +237,7 @@ def score_texts(docs: DataFrame, model: Model, text: str = "text", output: str =
     mass = model.tokens + SMOOTHING * (model.vocabulary + 1)
 
     def looked_up(base: Column, known: Column, gain: Column) -> list[Column]:
-        return [F.col(row), base.alias("base_left"), known.cast("long").alias("known_left"), gain.alias("gain_left")]
+        return [F.col(row), base.alias(f"{output}_base_left"), known.cast("long").alias(f"{output}_known_left"), gain.alias(f"{output}_gain_left")]
 
     n, none = F.coalesce("n", F.lit(0)), F.lit(0.0)
     rare = found.select(row, F.explode(f"{output}.rare").alias("gram")).join(model.counts, "gram", "left")
@@ -251,11 +251,14 @@ def score_texts(docs: DataFrame, model: Model, text: str = "text", output: str =
             pairs = pairs.join(model.counts.select(F.col("gram").alias(name), F.col("n").alias(f"{name}_n")), name, "left")
         scale = F.col("scale") / F.coalesce("before_n", F.lit(1)) * F.coalesce(mass / (F.col("word_n") + SMOOTHING), F.lit(1.0))
         left = left.union(pairs.select(looked_up(none, F.lit(0), F.log10(1 + F.col("n") * scale))))
-    left = left.groupBy(row).agg(*(F.sum(c).alias(c) for c in ("base_left", "known_left", "gain_left")))
+    left = left.groupBy(row).agg(*(F.sum(c).alias(c) for c in (f"{output}_base_left", f"{output}_known_left", f"{output}_gain_left")))
     part = F.col(output)
-    base = part["base"] + F.coalesce("base_left", none) - part["n_tokens"] * float(np.log10(mass))
+    base = part["base"] + F.coalesce(f"{output}_base_left", none) - part["n_tokens"] * float(np.log10(mass))
+    known = part["n_known"] + F.coalesce(f"{output}_known_left", F.lit(0))
     done = F.struct(
-        part["n_tokens"].alias("n_tokens"), (part["n_known"] + F.coalesce("known_left", F.lit(0))).alias("n_known"), base.alias("base_score"),
-        (base + part["n_tokens"] * float(np.log10(1 - PAIR_WEIGHT)) + part["gain"] + F.coalesce("gain_left", none)).alias("score"),
+        part["n_tokens"].alias("n_tokens"), known.alias("n_known"), base.alias("base_score"),
+        # After a word that training never saw, the word's probability alone has full weight. A text has as
+        # many known words before others as known words, since its end stands for its start too.
+        (base + known * float(np.log10(1 - PAIR_WEIGHT)) + part["gain"] + F.coalesce(f"{output}_gain_left", none)).alias("score"),
     )
-    return found.join(left, row, "left").withColumn(output, done).drop(row, "base_left", "known_left", "gain_left")
+    return found.join(left, row, "left").withColumn(output, done).drop(row, f"{output}_base_left", f"{output}_known_left", f"{output}_gain_left")
