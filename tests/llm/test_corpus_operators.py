@@ -243,42 +243,51 @@ def test_components_of_a_long_chain(spark):
     assert got == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
 
 
-@pytest.mark.parametrize("kept", [1 << 19, 8])
-def test_word_scores_are_exact_and_pairs_help(spark, monkeypatch, kept):
-    monkeypatch.setattr(ngram_scores, "WORDS_KEPT", kept)
-    rng = random.Random(8)
-    texts = [" ".join(x for _ in range(30) for x in rng.choice([("red", "Fox"), ("blue", "sky"), (f"r{rng.randint(0, 99)}",)])) for _ in range(60)]
-    docs = odd_documents(spark, texts)
-    model = ngram_scores.fit_ngrams(docs.where("doc_id % 10 != 0"))
-    rows = {r.doc_id: r.lm for r in ngram_scores.score_texts(docs, model).collect()}
-    lines = {i: [*(t or "").lower().split(), None] for i, t in enumerate([*ODD, *texts])}
-    count = Counter(w for i, line in lines.items() if i % 10 for w in line)
-    total, mass = sum(count.values()), sum(count.values()) + 0.1 * (len(count) + 1)
-    assert (model.tokens, model.vocabulary, len(rows)) == (total, len(count), len(lines))
-    for i, line in lines.items():
-        assert (rows[i].n_tokens, rows[i].n_known) == (len(line), sum(w in count for w in line))
-        assert rows[i].base_score == pytest.approx(sum(math.log10((count[w] + 0.1) / mass) for w in line), rel=1e-9)
-    if kept > 8:
-        held_out = [i for i in rows if i % 10 == 0 and i >= len(ODD)]
-        assert sum(rows[i].score for i in held_out) > sum(rows[i].base_score for i in held_out)
+def stored(n):
+    """The middle of the counts with as many binary digits as ``n``."""
+    return 0.75 * 2 ** n.bit_length() - 0.5 if n else 0
 
 
-@pytest.mark.parametrize("words_kept, pairs_kept", [(1 << 19, 1 << 21), (1 << 19, 0), (8, 0), (8, 8)])
-def test_every_trained_pair_counts_whatever_is_broadcast(spark, monkeypatch, words_kept, pairs_kept):
+@pytest.mark.parametrize("words_kept, common, part", [(1 << 19, 1 << 16, 1 << 21), (8, 1, 100), (1 << 19, 1, 300), (8, 300, 1 << 21)])
+def test_text_scores_equal_a_plain_computation(spark, monkeypatch, words_kept, common, part):
     monkeypatch.setattr(ngram_scores, "WORDS_KEPT", words_kept)
-    monkeypatch.setattr(ngram_scores, "PAIRS_KEPT", pairs_kept)
+    monkeypatch.setattr(ngram_scores, "COMMON_PAIRS", common)
+    monkeypatch.setattr(ngram_scores, "PART_TOKENS", part)
     rng = random.Random(9)
-    texts = [" ".join(f"w{int(rng.expovariate(0.05))}" for _ in range(40)) for _ in range(60)]
+    texts = [" ".join(f"{rng.choice('wW')}{int(rng.expovariate(0.05))}" for _ in range(40)) for _ in range(60)] + ["unseen w1 unseen"] * 3
     docs = odd_documents(spark, texts)
-    model = ngram_scores.fit_ngrams(docs.where("doc_id % 10 != 0"))
+    model = ngram_scores.fit_ngrams(docs.where("doc_id % 10 != 0 and text not like 'unseen%'"))
     rows = {r.doc_id: r.lm for r in ngram_scores.score_texts(docs, model).collect()}
     lines = {i: [None, *(t or "").lower().split(), None] for i, t in enumerate([*ODD, *texts])}
-    count = Counter(w for i, line in lines.items() if i % 10 for w in line[1:])
-    pairs = Counter(p for i, line in lines.items() if i % 10 for p in zip(line, line[1:]))
-    mass = sum(count.values()) + 0.1 * (len(count) + 1)
-    assert model.n_pairs == len(pairs)
+    trained = [line for i, line in lines.items() if i % 10 and "unseen" not in line]
+    count = Counter(w for line in trained for w in line[1:])
+    pairs = Counter(p for line in trained for p in zip(line, line[1:]))
+    after = Counter()
+    for (a, _), n in pairs.items():
+        after[a] += stored(n)
+    alone = lambda w: (count[w] + 0.1) / (sum(count.values()) + 0.1 * (len(count) + 1))
+    chance = lambda a, b: 0.5 * stored(pairs[a, b]) / after[a] + 0.5 * alone(b) if after[a] else alone(b)
+    for a in [*count, "unseen"]:
+        assert sum(chance(a, b) for b in [*count, "unseen"]) == pytest.approx(1)
+    assert (model.tokens, model.vocabulary, len(rows)) == (sum(count.values()), len(count), len(lines))
+    exact = 0
     for i, line in lines.items():
-        score = sum(math.log10(0.5 * pairs[a, b] / max(count[a], 1) + 0.5 * (count[b] + 0.1) / mass) for a, b in zip(line, line[1:]))
-        # Counts from the filter are up to half as large again; all others are exact.
-        near = {"rel": 1e-6} if pairs_kept == 0 else {"abs": 0.18 * len(line)}
-        assert rows[i].score == pytest.approx(score, **near)
+        assert (rows[i].n_tokens, rows[i].n_known) == (len(line) - 1, sum(w in count for w in line[1:]))
+        assert rows[i].base_score == pytest.approx(sum(math.log10(alone(w)) for w in line[1:]), rel=1e-9)
+        score = sum(math.log10(chance(a, b)) for a, b in zip(line, line[1:]))
+        # A pair can be read a level too high by chance, which makes a text likelier.
+        assert rows[i].score >= score - 1e-6
+        exact += rows[i].score == pytest.approx(score, rel=1e-6)
+    assert exact >= len(lines) - 4
+
+
+def test_word_pairs_help_on_texts_not_seen(spark):
+    rng = random.Random(8)
+    texts = [" ".join(x for _ in range(30) for x in rng.choice([("red", "Fox"), ("blue", "sky"), (f"r{rng.randint(0, 99)}",)])) for _ in range(60)]
+    docs = odd_documents(spark, texts)
+    model = ngram_scores.fit_ngrams(docs.where("doc_id % 10 != 0"))
+    held_out = ngram_scores.score_texts(docs.where(f"doc_id % 10 = 0 and doc_id >= {len(ODD)}"), model)
+    assert held_out.where("lm.score > lm.base_score").count() == held_out.count() > 4
+    empty = ngram_scores.fit_ngrams(docs.limit(0))
+    assert ngram_scores.score_texts(docs, empty).where("lm.score is null").count() == 0
+    assert ngram_scores.score_texts(docs.limit(0), model).count() == 0

@@ -1,17 +1,23 @@
 """Language-model scores from n-gram counts in a log-frequency Bloom filter.
 
-Training counts all words and word pairs of the corpus into two tables. The
-filter stores the logarithm of a pair's count: a pair with level q is inserted
-as (pair, 1) to (pair, q), and reading a count means probing levels until one is
-absent. It holds the most frequent pairs, as many as can be broadcast; all other
-pairs are looked up in their table by a join. So the model grows with the
-corpus, and what each machine holds does not. A text's score interpolates the
-probability of each word after the one before with its add-0.1 probability
-alone.
-
-Exact word statistics come beside it: frequent words from a broadcast table of
-bounded size, all others by a join. NULL and empty texts consist of the end
-token alone.
+A token's probability mixes two: that of the word alone, with 0.1 added to each
+count, and that of the word after the one before. Words before are told apart by
+a hash of 20 bits, so how often each was followed by anything fits a table of
+fixed size. Counts of pairs are stored by their logarithm: a pair with level q is
+in the filter as (pair, 1) to (pair, q), and reading it means probing levels
+until one is absent. After any word, seen or not, the probabilities sum to 1, but
+for chance hits: about one reading in two thousand is a level too high.
+
+The filter grows with the corpus, so it is divided by hash into parts of bounded
+size. The task that counts a part's pairs builds its filter; no table of pairs is
+written. To be scored, tokens are packed and sent to their part, which adds up
+what they give each text. A word's pairs lie in one part, which thus knows its
+exact count. Only frequent words, whose counts every machine gets, are spread over
+all parts, and the most common pairs are read where the text is. Which way a
+token takes changes no score.
+
+NULL and empty texts consist of the end token alone. Repeated rows each count
+and are each scored. An empty table trains a model without tokens.
 """
 
 from __future__ import annotations
@@ -21,52 +27,74 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DoubleType, FloatType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from vecforge.llm.batches import annotate
-from vecforge.llm.words import combine, split_words, sum_by_text, text_slices
+from vecforge.llm.words import combine, split_words, text_slices
 from vecforge.session import new_work_dir
 
-#: Most words and pairs that the driver gathers and executors get.
-WORDS_KEPT, PAIRS_KEPT = 1 << 19, 1 << 21
-PROBES = 2
-#: The filter has at least this many bits for each one set, so a probe hits by chance once in a hundred.
-BITS_PER_PROBE = 10
+#: Most words whose counts every machine gets.
+WORDS_KEPT = 1 << 19
+#: Every machine gets the pairs that make up at least one in so many tokens, so there are no more than that.
+COMMON_PAIRS = 1 << 16
+#: Tokens that one part of the filter is made for.
+PART_TOKENS = 1 << 21
+#: Bits of the hash that tells words before apart.
+CONTEXT_BITS = 20
+PROBES = 4
+#: The filter has at least this many bits for each one set, so all probes of a level hit by chance once in two thousand.
+BITS_PER_PROBE = 6
 SMOOTHING = 0.1
 #: Weight of the pair probability against that of the word alone.
 PAIR_WEIGHT = 0.5
 END = np.uint64(0x27D4EB2F165667C5)
 
 COUNT = StructType([StructField("gram", LongType()), StructField("n", LongType())])
-#: A pair to look up, and what its count is multiplied by; words without a known count are looked up too.
-PAIR = StructType([StructField("gram", LongType()), StructField("scale", FloatType())])
-RARE_PAIR = StructType([*PAIR.fields, StructField("before", LongType()), StructField("word", LongType())])
-PARTIAL = StructType([
-    StructField("n_tokens", LongType()), StructField("n_known", LongType()),
-    StructField("base", DoubleType()), StructField("gain", DoubleType()), StructField("rare", ArrayType(LongType())),
-    StructField("pairs", ArrayType(PAIR)), StructField("rare_pairs", ArrayType(RARE_PAIR)),
-])
 
 
-class Model(NamedTuple):
-    counts: DataFrame
-    """Exact count of every training word: gram, n."""
-    pairs: DataFrame
-    """Exact count of every training pair: gram, n."""
+def _binaries(*names: str) -> list[StructField]:
+    return [StructField(n, BinaryType()) for n in names]
+
+
+#: Tokens of one text slice for one part: distinct words, how many tokens each has, and per token the hash of
+#: the word before and a number: the pair's count in training, else the text's place after row ``first``.
+PACKED = StructType([StructField("part", IntegerType()), StructField("first", LongType()), *_binaries("words", "sizes", "contexts", "numbers")])
+#: A part's filter, the exact counts of its words, what its pairs add to each context, and its common pairs.
+PART = StructType([StructField("part", IntegerType()), *_binaries("bits", "words", "counts", "contexts", "masses", "pairs", "levels")])
+SUMS = [StructField("n_known", LongType()), StructField("base_score", DoubleType()), StructField("score", DoubleType())]
+PARTIAL = StructType([StructField("row", LongType()), StructField("n_tokens", LongType()), *SUMS, StructField("packed", ArrayType(PACKED))])
+
+
+class Tables(NamedTuple):
+    """What every machine gets; words and pairs are in ascending order."""
+
     tokens: int
     vocabulary: int
-    n_pairs: int
-    grams: np.ndarray
-    """Hashes of the kept words in ascending order, with their counts."""
-    ns: np.ndarray
-    bits: np.ndarray
-    kept_pairs: int
-    """Number of pairs in the filter."""
-    least_level: int
-    """Least level of a pair in the filter; lower readings are chance hits."""
+    parts: int
+    words: np.ndarray
+    counts: np.ndarray
+    masses: np.ndarray
+    """Sum of the stored counts after each context."""
+    pairs: np.ndarray
+    levels: np.ndarray
+
+
+class Model(NamedTuple):
+    tables: Tables
+    filter: DataFrame
+    """One row per part."""
+
+    @property
+    def tokens(self) -> int:
+        return self.tables.tokens
+
+    @property
+    def vocabulary(self) -> int:
+        return self.tables.vocabulary
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,26 +106,111 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return out, words.bounds + np.arange(n + 1)
 
 
-def previous(line: np.ndarray) -> np.ndarray:
-    """The token before each one; a text's first word follows the end of the last text."""
-    return np.concatenate([[END], line[:-1]]).astype(np.uint64)
+def contexts(line: np.ndarray) -> np.ndarray:
+    """Short hash of the token before each one; a text's first word follows an end."""
+    before = np.concatenate([[END], line[:-1]]).astype(np.uint64)
+    return (before >> np.uint64(64 - CONTEXT_BITS)).astype(np.uint32)
+
+
+def pair_hashes(word: np.ndarray, context: np.ndarray) -> np.ndarray:
+    return combine([context.astype(np.uint64), word])
 
 
-def token_pairs(line: np.ndarray) -> np.ndarray:
-    """Hash of each token with the one before."""
-    return combine([previous(line), line])
+def find(known: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """Position of each value in a sorted array, -1 where it is absent."""
+    if not len(known):
+        return np.full(len(gram), -1)
+    at = np.minimum(np.searchsorted(known, gram), len(known) - 1)
+    return np.where(known[at] == gram, at, -1)
+
 
+def sums_by_value(values: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct values in ascending order, the first position of each, and the sum of ``n`` over it."""
+    distinct, first, back = np.unique(values, return_index=True, return_inverse=True)
+    return distinct, first, np.bincount(back, n, len(distinct))
 
-def _counts(df: DataFrame, text: str, grams: Callable[[np.ndarray], np.ndarray], name: str) -> DataFrame:
-    """A written table of the n-grams that ``grams`` makes of token lines; summed per batch before the shuffle."""
+
+# Parts ----------------------------------------------------------------------
+
+
+def pack(word: np.ndarray, context: np.ndarray, number: np.ndarray, pair: np.ndarray, frequent: np.ndarray, parts: int, first: int = 0) -> list[dict]:
+    """Tokens as rows of ``PACKED``, one for each part that gets any."""
+    part = (np.where(find(frequent, word) < 0, word, pair) % np.uint64(parts)).astype(np.int64)
+    order = np.lexsort((word, part))
+    word, context, number, part = word[order], context[order], number[order], part[order]
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    rows = []
+    for a, b in zip(starts, [*starts[1:], len(part)]):
+        new = np.flatnonzero(np.concatenate([[True], word[a + 1 : b] != word[a : b - 1]]))
+        rows.append({
+            "part": int(part[a]), "first": first, "words": word[a:b][new].tobytes(), "sizes": np.diff(new, append=b - a).astype(np.uint32).tobytes(),
+            "contexts": context[a:b].view(np.uint8).reshape(-1, 4)[:, :3].tobytes(), "numbers": number[a:b].tobytes(),
+        })
+    return rows
+
+
+def unpack(row: dict, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word, context and number of each token of a ``PACKED`` row."""
+    word = np.repeat(np.frombuffer(row["words"], np.uint64), np.frombuffer(row["sizes"], np.uint32))
+    context = np.zeros((len(word), 4), np.uint8)
+    context[:, :3] = np.frombuffer(row["contexts"], np.uint8).reshape(-1, 3)
+    return word, context.view(np.uint32)[:, 0], np.frombuffer(row["numbers"], kind)
+
+
+# Filter ---------------------------------------------------------------------
+
+
+def levels(n: np.ndarray) -> np.ndarray:
+    """1 for a count of 1, 2 for 2 and 3, 3 for 4 to 7 and so on."""
+    return np.frexp(n)[1]
+
+
+def typical(level: np.ndarray) -> np.ndarray:
+    """The middle of a level's counts, 0 for level 0."""
+    return np.where(level > 0, 0.75 * np.exp2(level) - 0.5, 0.0)
+
+
+def probe(gram: np.ndarray, level: int, i: int, n_bits: int) -> np.ndarray:
+    """Position of the ``i``-th bit of each (n-gram, level)."""
+    return combine([gram, np.full(len(gram), i + 16 * level, np.uint64)]) % np.uint64(n_bits)
+
+
+def build_filter(gram: np.ndarray, level: np.ndarray) -> np.ndarray:
+    n_bits = 8 * max(128, int(level.sum()) * PROBES * BITS_PER_PROBE // 8 + 1)
+    bits = np.zeros(n_bits // 8, dtype=np.uint8)
+    for q in range(1, int(level.max(initial=0)) + 1):
+        for i in range(PROBES):
+            at = probe(gram[level >= q], q, i, n_bits)
+            np.bitwise_or.at(bits, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
+    return bits
+
+
+def read_levels(bits: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """The highest level present without a gap below it, 0 if there is none."""
+    level, left = np.zeros(len(gram), np.int64), np.arange(len(gram))
+    q = 0
+    while len(left):
+        q += 1
+        for i in range(PROBES):
+            at = probe(gram[left], q, i, 8 * len(bits))
+            left = left[(bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)]
+        level[left] = q
+    return level
+
+
+# Training -------------------------------------------------------------------
+
+
+def word_counts(df: DataFrame, text: str) -> DataFrame:
+    """A written table of all words; summed per batch before the shuffle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [grams(tokens(data, offsets)[0]) for _, data, offsets in text_slices(batch.column(0))]
+            found = [tokens(data, offsets)[0] for _, data, offsets in text_slices(batch.column(0))]
             gram, n = np.unique(np.concatenate(found) if found else np.zeros(0, np.uint64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n)], names=["gram", "n"])
 
-    path = new_work_dir(df.sparkSession, name)
+    path = new_work_dir(df.sparkSession, "word-counts")
     df.select(text).mapInArrow(run, COUNT).groupBy("gram").agg(F.sum("n").alias("n")).write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -105,9 +218,8 @@ def _counts(df: DataFrame, text: str, grams: Callable[[np.ndarray], np.ndarray],
 def most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
     """At most ``most`` n-grams: all whose count reaches the least power of 2**(1/8) that leaves so few."""
     step = F.floor(F.log2("n") * 8).alias("step")
-    sizes = sorted(counts.groupBy(step).count().collect(), reverse=True)
     total, least = 0, None
-    for r in sizes:
+    for r in sorted(counts.groupBy(step).count().collect(), reverse=True):
         total += r["count"]
         if total > most:
             break
@@ -120,145 +232,140 @@ def most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]
     return gram[order], n[order]
 
 
-def probes(gram: np.ndarray, level: int, n_bits: int) -> Iterator[np.ndarray]:
-    """Bit positions of (n-gram, level)."""
-    for i in range(PROBES):
-        yield combine([gram, np.full(len(gram), i + 16 * level, np.uint64)]) % np.uint64(n_bits)
+def build_part(rows: list[dict], frequent: np.ndarray, common: float) -> dict:
+    """A part's filter and tables from its packed training pairs; pairs that occur ``common`` times are listed."""
+    word, context, n = map(np.concatenate, zip(*(unpack(r, np.uint32) for r in rows)))
+    pair, first, n = sums_by_value(pair_hashes(word, context), n)
+    word, context, level = word[first], context[first], levels(n)
+    rare = find(frequent, word) < 0
+    words, _, counts = sums_by_value(word[rare], n[rare])
+    context, _, masses = sums_by_value(context, typical(level))
+    listed = n >= common
+    return {
+        "part": rows[0]["part"], "bits": build_filter(pair, level).tobytes(), "words": words.tobytes(), "counts": counts.tobytes(),
+        "contexts": context.tobytes(), "masses": masses.tobytes(), "pairs": pair[listed].tobytes(), "levels": level[listed].astype(np.int64).tobytes(),
+    }
 
 
-def levels(n: np.ndarray) -> np.ndarray:
-    """1 for a count of 1, 2 for 2 and 3, 3 for 4 to 7 and so on."""
-    return np.frexp(n)[1]
+def context_masses(filter: DataFrame) -> np.ndarray:
+    """The stored counts after each context, summed over all parts."""
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << CONTEXT_BITS)
+        for batch in batches:
+            for context, mass in zip(*batch.columns):
+                total[np.frombuffer(context.as_buffer(), np.uint32)] += np.frombuffer(mass.as_buffer())
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["context", "mass"])
 
-def build_filter(gram: np.ndarray, n: np.ndarray) -> np.ndarray:
-    level = levels(n)
-    n_bits = 1 << max(10, int(level.sum() * PROBES * BITS_PER_PROBE).bit_length())
-    bits = np.zeros(n_bits // 8, dtype=np.uint8)
-    for q in range(1, int(level.max(initial=0)) + 1):
-        for at in probes(gram[level >= q], q, n_bits):
-            np.bitwise_or.at(bits, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
-    return bits
+    sums = filter.select("contexts", "masses").mapInArrow(add_up, "context long, mass double").groupBy("context").agg(F.sum("mass").alias("mass")).toArrow()
+    masses = np.zeros(1 << CONTEXT_BITS)
+    masses[sums["context"].to_numpy()] = sums["mass"].to_numpy()
+    return masses
 
 
-def read_counts(bits: np.ndarray, gram: np.ndarray, least_level: int = 1) -> np.ndarray:
-    """Estimated counts: the middle of the highest level present, 0 if that is under the least one."""
-    level, left = np.zeros(len(gram)), np.arange(len(gram))
-    q = 0
-    while len(left):
-        q += 1
-        present = np.ones(len(left), dtype=bool)
-        for at in probes(gram[left], q, 8 * len(bits)):
-            present &= (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-        left = left[present]
-        level[left] = q
-    return np.where(level < least_level, 0, np.where(level == 1, 1, 0.75 * 2**level))
+def fit_ngrams(train: DataFrame, text: str = "text") -> Model:
+    """Count the training texts' words and pairs."""
+    spark, counted = train.sparkSession, word_counts(train, text)
+    total, vocabulary = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    words, counts = most_frequent(counted, WORDS_KEPT)
+    parts, common, frequent = -(-total // PART_TOKENS) or 1, total / COMMON_PAIRS, spark.sparkContext.broadcast(words)
 
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_slices(batch.column(0)):
+                line, _ = tokens(data, offsets)
+                context = contexts(line)
+                pair, first, n = sums_by_value(pair_hashes(line, context), np.ones(len(line)))
+                rows = pack(line[first], context[first], n.astype(np.uint32), pair, frequent.value, parts)
+                yield pa.RecordBatch.from_pylist(rows, pa.schema(list(to_arrow_type(PACKED))))
 
-def fit_ngrams(train: DataFrame, text: str = "text") -> Model:
-    """Count the training texts' words and pairs; both counts are kept as tables."""
-    counts = _counts(train, text, lambda line: line, "word-counts")
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    gram, n = most_frequent(counts, WORDS_KEPT)
-    pairs = _counts(train, text, token_pairs, "pair-counts")
-    pair, pair_n = most_frequent(pairs, PAIRS_KEPT)
-    least_level = int(levels(pair_n).min(initial=64))
-    return Model(counts, pairs, total[0], total[1], pairs.count(), gram, n, build_filter(pair, pair_n), len(pair), least_level)
+    def build(group: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist([build_part(group.to_pylist(), frequent.value, common)], pa.schema(list(to_arrow_type(PART))))
 
+    path = new_work_dir(spark, "ngram-filter")
+    train.select(text).mapInArrow(pairs, PACKED).groupBy("part").applyInArrow(build, PART).write.parquet(path)
+    filter = spark.read.parquet(path)
+    listed = filter.select("pairs", "levels").where("octet_length(pairs) > 0").collect()
+    pair = np.frombuffer(b"".join(r.pairs for r in listed), np.uint64)
+    order = np.argsort(pair)
+    level = np.frombuffer(b"".join(r.levels for r in listed), np.int64)
+    return Model(Tables(total, vocabulary, parts, words, counts, context_masses(filter), pair[order], level[order]), filter)
 
-def _at(known: np.ndarray, gram: np.ndarray) -> np.ndarray:
-    """Position of each value in a sorted array, -1 where it is absent."""
-    if not len(known):
-        return np.full(len(gram), -1)
-    at = np.minimum(np.searchsorted(known, gram), len(known) - 1)
-    return np.where(known[at] == gram, at, -1)
 
+# Scoring --------------------------------------------------------------------
 
-def scorer(model: Model) -> Callable[[pa.Array], pa.Array]:
-    """A function from a batch of texts to their partial sums and to the words and pairs that are left to look up.
 
-    A word's probability alone is a factor of the interpolated one. The other
-    factor's logarithm is the pair's gain, 0 for a pair that was never seen.
-    """
-    known, ns = model.grams, model.ns
-    mass = model.tokens + SMOOTHING * (model.vocabulary + 1)
-    all_words, all_pairs = len(known) == model.vocabulary, model.kept_pairs == model.n_pairs
-    # The last entry stands for words without a known count.
-    logs = np.append(np.log10(ns + SMOOTHING), 0.0)
-    as_before = np.append(1 / ns, 1.0)
-    as_word = np.append(mass / (ns + SMOOTHING), 1.0) * PAIR_WEIGHT / (1 - PAIR_WEIGHT)
+def add_up(tables: Tables, count: np.ndarray, level: np.ndarray, context: np.ndarray, place: np.ndarray, places: int) -> list[np.ndarray]:
+    """Known tokens, word score and model score of each place, from the count of each token and the level of its pair."""
+    alone = (count + SMOOTHING) / (tables.tokens + SMOOTHING * (tables.vocabulary + 1))
+    mass = tables.masses[context]
+    # After a context that training never saw, the word alone has full weight.
+    mixed = np.where(mass > 0, (1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * typical(level) / np.maximum(mass, 1), alone)
+    return [np.bincount(place, v, places).astype(np.float64) for v in (count > 0, np.log10(alone), np.log10(mixed))]
 
-    def lists(where: np.ndarray, bounds: np.ndarray, values: pa.Array) -> pa.Array:
-        ends = np.concatenate([[0], np.cumsum(where)])[bounds]
-        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)
 
-    def structs(kind: StructType, *columns: np.ndarray) -> pa.Array:
-        return pa.StructArray.from_arrays([pa.array(c) for c in columns], [f.name for f in kind])
+def sender(tables: Tables) -> Callable[[pa.Array], pa.Array]:
+    """A function from a batch of texts to what common pairs give them and the packed rest, kept at each slice's first text."""
+    row = TaskContext.get().partitionId() << 40
 
-    def score(texts: pa.Array) -> pa.Array:
+    def send(texts: pa.Array) -> pa.Array:
+        nonlocal row
         parts = []
         for _, data, offsets in text_slices(texts):
             line, bounds = tokens(data, offsets)
-            word, back = np.unique(line, return_inverse=True)
-            at = _at(known, word)[back]
-            before = np.concatenate([_at(known, np.array([END])), at[:-1]])
-            rare, pair = at < 0, token_pairs(line)
-            rare_pair = rare | (before < 0)
-            scale = as_before[before] * as_word[at]
-            n = np.where(rare_pair, 0, read_counts(model.bits, pair, model.least_level))
-            gain = np.log10(1 + np.minimum(n * as_before[before], 1) * as_word[at])
-            # Where the broadcast part is all there is, what it lacks was never seen.
-            pair_left = ~rare_pair & (n == 0) & (not all_pairs)
-            rare_pair &= not all_words
-            pair, scale, words = pair.view(np.int64), scale.astype(np.float32), line.view(np.int64)
-            # Known words get the pair's own hash, which no word has, so that they don't meet in one task.
-            left = np.where(before < 0, previous(line).view(np.int64), pair)[rare_pair], np.where(rare, words, pair)[rare_pair]
+            n, context = len(offsets) - 1, contexts(line)
+            place, pair = np.repeat(np.arange(n), np.diff(bounds)), pair_hashes(line, context)
+            at = find(tables.pairs, pair)
+            here = at >= 0
+            # A common pair's word is frequent, so its count is at hand.
+            sums = add_up(tables, tables.counts[find(tables.words, line[here])], tables.levels[at[here]], context[here], place[here], n)
+            rest = ~here
+            packed = pack(line[rest], context[rest], place[rest].astype(np.uint16), pair[rest], tables.words, tables.parts, row)
             parts.append(pa.StructArray.from_arrays([
-                pa.array(np.diff(bounds)), pa.array(sum_by_text(~rare, bounds)), pa.array(sum_by_text(logs[at], bounds)),
-                pa.array(sum_by_text(gain, bounds)), lists(rare, bounds, pa.array(words[rare])),
-                lists(pair_left, bounds, structs(PAIR, pair[pair_left], scale[pair_left])),
-                lists(rare_pair, bounds, structs(RARE_PAIR, pair[rare_pair], scale[rare_pair], *left)),
-            ], [f.name for f in PARTIAL]))
+                pa.array(np.arange(row, row + n)), pa.array(np.diff(bounds)), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]),
+                pa.array([packed] + [None] * (n - 1), to_arrow_type(PARTIAL["packed"].dataType)),
+            ], fields=list(to_arrow_type(PARTIAL))))
+            row += n
         return pa.concat_arrays(parts) if parts else pa.array([], to_arrow_type(PARTIAL))
 
-    return score
+    return send
+
+
+def answer(tables: Tables, row: dict, part: dict | None) -> pa.Table:
+    """What one slice's tokens in a part give each of its texts."""
+    word, context, place = unpack(row, np.uint16)
+    at = find(tables.words, word)
+    count = np.where(at < 0, 0, np.append(tables.counts, 0)[at])
+    level = np.zeros(len(word), np.int64)
+    if part:
+        at = np.where(at < 0, find(np.frombuffer(part["words"], np.uint64), word), -1)
+        count = np.where(at < 0, count, np.append(np.frombuffer(part["counts"]), 0)[at])
+        level = read_levels(np.frombuffer(part["bits"], np.uint8), pair_hashes(word, context))
+    texts, place = np.unique(place, return_inverse=True)
+    sums = add_up(tables, count, level, context, place, len(texts))
+    return pa.table({"row": row["first"] + texts.astype(np.int64), "n_known": sums[0].astype(np.int64), "base_score": sums[1], "score": sums[2]})
 
 
 def score_texts(docs: DataFrame, model: Model, text: str = "text", output: str = "lm") -> DataFrame:
-    """Replace the text column by a struct: n_tokens, n_known, base_score (exact words alone) and score (the model)."""
+    """Replace the text column by a struct: n_tokens, n_known, base_score (words alone) and score (the model)."""
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model._replace(counts=None, pairs=None))
-    path = new_work_dir(spark, "scored-texts")
-    found = annotate(docs, text, output, PARTIAL, lambda: scorer(shared.value)).drop(text)
-    # Written once: row numbers must not change between the reads below.
-    row = f"{output}_row"
-    found.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
-    found = spark.read.parquet(path)
-    mass = model.tokens + SMOOTHING * (model.vocabulary + 1)
-
-    def looked_up(base: Column, known: Column, gain: Column) -> list[Column]:
-        return [F.col(row), base.alias(f"{output}_base_left"), known.cast("long").alias(f"{output}_known_left"), gain.alias(f"{output}_gain_left")]
-
-    n, none = F.coalesce("n", F.lit(0)), F.lit(0.0)
-    rare = found.select(row, F.explode(f"{output}.rare").alias("gram")).join(model.counts, "gram", "left")
-    left = rare.select(looked_up(F.log10(n + SMOOTHING), n > 0, none))
-    if model.kept_pairs < model.n_pairs:
-        pairs = found.select(row, F.inline(f"{output}.pairs")).join(model.pairs, "gram")
-        left = left.union(pairs.select(looked_up(none, F.lit(0), F.log10(1 + F.col("n") * F.col("scale")))))
-    if len(model.grams) < model.vocabulary:
-        pairs = found.select(row, F.inline(f"{output}.rare_pairs")).join(model.pairs, "gram")
-        for name in ("before", "word"):
-            pairs = pairs.join(model.counts.select(F.col("gram").alias(name), F.col("n").alias(f"{name}_n")), name, "left")
-        scale = F.col("scale") / F.coalesce("before_n", F.lit(1)) * F.coalesce(mass / (F.col("word_n") + SMOOTHING), F.lit(1.0))
-        left = left.union(pairs.select(looked_up(none, F.lit(0), F.log10(1 + F.col("n") * scale))))
-    left = left.groupBy(row).agg(*(F.sum(c).alias(c) for c in (f"{output}_base_left", f"{output}_known_left", f"{output}_gain_left")))
-    part = F.col(output)
-    base = part["base"] + F.coalesce(f"{output}_base_left", none) - part["n_tokens"] * float(np.log10(mass))
-    known = part["n_known"] + F.coalesce(f"{output}_known_left", F.lit(0))
-    done = F.struct(
-        part["n_tokens"].alias("n_tokens"), known.alias("n_known"), base.alias("base_score"),
-        # After a word that training never saw, the word's probability alone has full weight. A text has as
-        # many known words before others as known words, since its end stands for its start too.
-        (base + known * float(np.log10(1 - PAIR_WEIGHT)) + part["gain"] + F.coalesce(f"{output}_gain_left", none)).alias("score"),
-    )
-    return found.join(left, row, "left").withColumn(output, done).drop(row, f"{output}_base_left", f"{output}_known_left", f"{output}_gain_left")
+    shared = spark.sparkContext.broadcast(model.tables)
+    path = new_work_dir(spark, "sent-texts")
+    # Written once: row numbers must not change between the two reads below.
+    annotate(docs, text, output, PARTIAL, lambda: sender(shared.value)).drop(text).write.parquet(path)
+    sent = spark.read.parquet(path)
+
+    def look_up(asked: pa.Table, parts: pa.Table) -> pa.Table:
+        part = parts.to_pylist()[0] if len(parts) else None
+        return pa.concat_tables(answer(shared.value, row, part) for batch in asked.to_batches(1) for row in batch.to_pylist()) if len(asked) else none
+
+    kind = StructType([StructField("row", LongType()), *SUMS])
+    none = pa.schema(list(to_arrow_type(kind))).empty_table()
+    asked = sent.where(f"`{output}`.packed is not null").select(F.inline(f"{output}.packed"))
+    filter = model.filter.select("part", "bits", "words", "counts")
+    given = asked.groupBy("part").cogroup(filter.groupBy("part")).applyInArrow(look_up, kind)
+    given = given.groupBy("row").agg(*(F.sum(f.name).alias(f.name) for f in SUMS)).select(F.struct("*").alias(f"{output}_given"))
+    part, more = F.col(output), F.col(f"{output}_given")
+    done = F.struct(part["n_tokens"].alias("n_tokens"), *((part[f.name] + F.coalesce(more[f.name], F.lit(0))).alias(f.name) for f in SUMS))
+    return sent.join(given, part["row"] == more["row"], "left").withColumn(output, done).drop(f"{output}_given")
