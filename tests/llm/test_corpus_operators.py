@@ -248,9 +248,9 @@ def stored(n):
     return 0.75 * 2 ** n.bit_length() - 0.5 if n else 0
 
 
-@pytest.mark.parametrize("words_kept, common, part", [(1 << 19, 1 << 16, 1 << 21), (8, 1, 100), (1 << 19, 1, 300), (8, 300, 1 << 21)])
-def test_text_scores_equal_a_plain_computation(spark, monkeypatch, words_kept, common, part):
-    monkeypatch.setattr(ngram_scores, "WORDS_KEPT", words_kept)
+@pytest.mark.parametrize("frequent, common, part", [(1 << 16, 1 << 16, 1 << 21), (40, 1, 100), (1 << 16, 1, 300), (40, 300, 1 << 21)])
+def test_text_scores_equal_a_plain_computation(spark, monkeypatch, frequent, common, part):
+    monkeypatch.setattr(ngram_scores, "FREQUENT_WORDS", frequent)
     monkeypatch.setattr(ngram_scores, "COMMON_PAIRS", common)
     monkeypatch.setattr(ngram_scores, "PART_TOKENS", part)
     rng = random.Random(9)

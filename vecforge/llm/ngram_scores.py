@@ -12,9 +12,9 @@ The filter grows with the corpus, so it is divided by hash into parts of bounded
 size. The task that counts a part's pairs builds its filter; no table of pairs is
 written. To be scored, tokens are packed and sent to their part, which adds up
 what they give each text. A word's pairs lie in one part, which thus knows its
-exact count. Only frequent words, whose counts every machine gets, are spread over
-all parts, and the most common pairs are read where the text is. Which way a
-token takes changes no score.
+exact count. Only the most frequent words, whose counts every machine gets, are
+spread over all parts, and the most common pairs are read where the text is. Which
+way a token takes changes no score.
 
 NULL and empty texts consist of the end token alone. Repeated rows each count
 and are each scored. An empty table trains a model without tokens.
@@ -27,20 +27,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, IntegerType, LongType, StructField, StructType
 
-from vecforge.llm.batches import annotate
 from vecforge.llm.words import combine, split_words, text_slices
 from vecforge.session import new_work_dir
 
-#: Most words whose counts every machine gets.
-WORDS_KEPT = 1 << 19
-#: Every machine gets the pairs that make up at least one in so many tokens, so there are no more than that.
-COMMON_PAIRS = 1 << 16
+#: Every machine gets the words and the pairs that make up at least one in so many tokens, so there are no more than that.
+FREQUENT_WORDS = COMMON_PAIRS = 1 << 16
 #: Tokens that one part of the filter is made for.
 PART_TOKENS = 1 << 21
 #: Bits of the hash that tells words before apart.
@@ -53,7 +49,7 @@ SMOOTHING = 0.1
 PAIR_WEIGHT = 0.5
 END = np.uint64(0x27D4EB2F165667C5)
 
-COUNT = StructType([StructField("gram", LongType()), StructField("n", LongType())])
+COUNT = "gram long, n long"
 
 
 def _binaries(*names: str) -> list[StructField]:
@@ -62,11 +58,15 @@ def _binaries(*names: str) -> list[StructField]:
 
 #: Tokens of one text slice for one part: distinct words, how many tokens each has, and per token the hash of
 #: the word before and a number: the pair's count in training, else the text's place after row ``first``.
-PACKED = StructType([StructField("part", IntegerType()), StructField("first", LongType()), *_binaries("words", "sizes", "contexts", "numbers")])
-#: A part's filter, the exact counts of its words, what its pairs add to each context, and its common pairs.
-PART = StructType([StructField("part", IntegerType()), *_binaries("bits", "words", "counts", "contexts", "masses", "pairs", "levels")])
-SUMS = [StructField("n_known", LongType()), StructField("base_score", DoubleType()), StructField("score", DoubleType())]
-PARTIAL = StructType([StructField("row", LongType()), StructField("n_tokens", LongType()), *SUMS, StructField("packed", ArrayType(PACKED))])
+#: ``given`` holds what is known of the slice's texts already.
+PACKED = StructType([StructField("part", IntegerType()), StructField("first", LongType()), *_binaries("words", "sizes", "contexts", "numbers", "given")])
+#: A part's filter, the exact counts of its words, its share of the counts of frequent words, what its pairs
+#: add to each context, and its common pairs.
+PART = StructType([
+    StructField("part", IntegerType()), StructField("vocabulary", LongType()),
+    *_binaries("bits", "words", "counts", "frequent", "frequent_n", "contexts", "masses", "pairs", "levels"),
+])
+SUMS = StructType([StructField("n_tokens", LongType()), StructField("n_known", LongType()), StructField("base_score", DoubleType()), StructField("score", DoubleType())])
 
 
 class Tables(NamedTuple):
@@ -133,28 +133,39 @@ def sums_by_value(values: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.nda
 # Parts ----------------------------------------------------------------------
 
 
+def squeeze(values: np.ndarray, width: int) -> bytes:
+    """Compress the lower ``width`` bytes of each number, all first bytes before all second ones."""
+    data = values.view(np.uint8).reshape(len(values), -1)[:, :width].T.tobytes()
+    return len(data).to_bytes(4, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def expand(data: bytes, width: int, kind: type) -> np.ndarray:
+    flat = np.frombuffer(pa.decompress(data[4:], int.from_bytes(data[:4], "little"), "zstd"), np.uint8)
+    out = np.zeros((len(flat) // width, np.dtype(kind).itemsize), np.uint8)
+    out[:, :width] = flat.reshape(width, -1).T
+    return out.view(kind)[:, 0]
+
+
 def pack(word: np.ndarray, context: np.ndarray, number: np.ndarray, pair: np.ndarray, frequent: np.ndarray, parts: int, first: int = 0) -> list[dict]:
     """Tokens as rows of ``PACKED``, one for each part that gets any."""
     part = (np.where(find(frequent, word) < 0, word, pair) % np.uint64(parts)).astype(np.int64)
     order = np.lexsort((word, part))
-    word, context, number, part = word[order], context[order], number[order], part[order]
+    word, context, number, part = word[order], context[order], number[order].astype(np.uint32), part[order]
     starts = np.flatnonzero(np.diff(part, prepend=-1))
     rows = []
     for a, b in zip(starts, [*starts[1:], len(part)]):
         new = np.flatnonzero(np.concatenate([[True], word[a + 1 : b] != word[a : b - 1]]))
         rows.append({
-            "part": int(part[a]), "first": first, "words": word[a:b][new].tobytes(), "sizes": np.diff(new, append=b - a).astype(np.uint32).tobytes(),
-            "contexts": context[a:b].view(np.uint8).reshape(-1, 4)[:, :3].tobytes(), "numbers": number[a:b].tobytes(),
+            "part": int(part[a]), "first": first, "words": squeeze(word[a:b][new], 8), "sizes": squeeze(np.diff(new, append=b - a).astype(np.uint32), 4),
+            "contexts": squeeze(context[a:b], 3), "numbers": squeeze(number[a:b], 4),
         })
     return rows
 
 
-def unpack(row: dict, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word, context and number of each token of a ``PACKED`` row."""
-    word = np.repeat(np.frombuffer(row["words"], np.uint64), np.frombuffer(row["sizes"], np.uint32))
-    context = np.zeros((len(word), 4), np.uint8)
-    context[:, :3] = np.frombuffer(row["contexts"], np.uint8).reshape(-1, 3)
-    return word, context.view(np.uint32)[:, 0], np.frombuffer(row["numbers"], kind)
+    word = np.repeat(expand(row["words"], 8, np.uint64), expand(row["sizes"], 4, np.uint32))
+    return word, expand(row["contexts"], 3, np.uint32), expand(row["numbers"], 4, np.uint32)
 
 
 # Filter ---------------------------------------------------------------------
@@ -201,74 +212,65 @@ def read_levels(bits: np.ndarray, gram: np.ndarray) -> np.ndarray:
 # Training -------------------------------------------------------------------
 
 
-def word_counts(df: DataFrame, text: str) -> DataFrame:
-    """A written table of all words; summed per batch before the shuffle."""
+def frequent_words(df: DataFrame, text: str) -> tuple[int, np.ndarray]:
+    """The number of tokens, and the words that make up at least one in ``FREQUENT_WORDS`` of them, in ascending order.
+
+    A batch only reports words that are twice as frequent in it, so a word that is just frequent enough can be missing.
+    """
+    share = FREQUENT_WORDS // 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [tokens(data, offsets)[0] for _, data, offsets in text_slices(batch.column(0))]
             gram, n = np.unique(np.concatenate(found) if found else np.zeros(0, np.uint64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n)], names=["gram", "n"])
+            often = n * share >= n.sum()
+            yield pa.RecordBatch.from_arrays([pa.array([None, *gram[often].view(np.int64).tolist()], pa.int64()), pa.array([n.sum(), *n[often]])], names=["gram", "n"])
 
-    path = new_work_dir(df.sparkSession, "word-counts")
+    path = new_work_dir(df.sparkSession, "frequent-words")
     df.select(text).mapInArrow(run, COUNT).groupBy("gram").agg(F.sum("n").alias("n")).write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``most`` n-grams: all whose count reaches the least power of 2**(1/8) that leaves so few."""
-    step = F.floor(F.log2("n") * 8).alias("step")
-    total, least = 0, None
-    for r in sorted(counts.groupBy(step).count().collect(), reverse=True):
-        total += r["count"]
-        if total > most:
-            break
-        least = r["step"]
-    if least is None:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    table = counts.where(step >= least).toArrow()
-    gram, n = table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy()
-    order = np.argsort(gram)
-    return gram[order], n[order]
+    counts = df.sparkSession.read.parquet(path)
+    total = counts.where("gram is null").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    often = counts.where(F.col("gram").isNotNull() & (F.col("n") * FREQUENT_WORDS >= total)).select("gram").toArrow()
+    return total, np.sort(often["gram"].to_numpy().view(np.uint64))
 
 
 def build_part(rows: list[dict], frequent: np.ndarray, common: float) -> dict:
     """A part's filter and tables from its packed training pairs; pairs that occur ``common`` times are listed."""
-    word, context, n = map(np.concatenate, zip(*(unpack(r, np.uint32) for r in rows)))
+    word, context, n = map(np.concatenate, zip(*map(unpack, rows)))
     pair, first, n = sums_by_value(pair_hashes(word, context), n)
-    word, context, level = word[first], context[first], levels(n)
-    rare = find(frequent, word) < 0
-    words, _, counts = sums_by_value(word[rare], n[rare])
-    context, _, masses = sums_by_value(context, typical(level))
+    word, context, level, at = word[first], context[first], levels(n), find(frequent, word[first])
+    words, _, counts = sums_by_value(word[at < 0], n[at < 0])
+    often, _, often_n = sums_by_value(at[at >= 0], n[at >= 0])
+    context, _, masses = sums_by_value(context.astype(np.int64), typical(level))
     listed = n >= common
-    return {
-        "part": rows[0]["part"], "bits": build_filter(pair, level).tobytes(), "words": words.tobytes(), "counts": counts.tobytes(),
-        "contexts": context.tobytes(), "masses": masses.tobytes(), "pairs": pair[listed].tobytes(), "levels": level[listed].astype(np.int64).tobytes(),
+    tables = {
+        "bits": build_filter(pair, level), "words": words, "counts": counts, "frequent": often, "frequent_n": often_n,
+        "contexts": context, "masses": masses, "pairs": pair[listed], "levels": level[listed].astype(np.int64),
     }
+    return {"part": rows[0]["part"], "vocabulary": len(words)} | {name: t.tobytes() for name, t in tables.items()}
 
 
-def context_masses(filter: DataFrame) -> np.ndarray:
-    """The stored counts after each context, summed over all parts."""
+def sums_over_parts(filter: DataFrame, position: str, value: str, size: int) -> np.ndarray:
+    """An array of ``size`` numbers, each summed over all parts."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << CONTEXT_BITS)
+        total = np.zeros(size)
         for batch in batches:
-            for context, mass in zip(*batch.columns):
-                total[np.frombuffer(context.as_buffer(), np.uint32)] += np.frombuffer(mass.as_buffer())
+            for at, values in zip(*batch.columns):
+                total[np.frombuffer(at.as_buffer(), np.int64)] += np.frombuffer(values.as_buffer())
         used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["context", "mass"])
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["at", "value"])
 
-    sums = filter.select("contexts", "masses").mapInArrow(add_up, "context long, mass double").groupBy("context").agg(F.sum("mass").alias("mass")).toArrow()
-    masses = np.zeros(1 << CONTEXT_BITS)
-    masses[sums["context"].to_numpy()] = sums["mass"].to_numpy()
-    return masses
+    sums = filter.select(position, value).mapInArrow(add_up, "at long, value double").groupBy("at").agg(F.sum("value").alias("value")).toArrow()
+    out = np.zeros(size)
+    out[sums["at"].to_numpy()] = sums["value"].to_numpy()
+    return out
 
 
 def fit_ngrams(train: DataFrame, text: str = "text") -> Model:
     """Count the training texts' words and pairs."""
-    spark, counted = train.sparkSession, word_counts(train, text)
-    total, vocabulary = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    words, counts = most_frequent(counted, WORDS_KEPT)
+    spark = train.sparkSession
+    total, words = frequent_words(train, text)
     parts, common, frequent = -(-total // PART_TOKENS) or 1, total / COMMON_PAIRS, spark.sparkContext.broadcast(words)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,7 +279,7 @@ def fit_ngrams(train: DataFrame, text: str = "text") -> Model:
                 line, _ = tokens(data, offsets)
                 context = contexts(line)
                 pair, first, n = sums_by_value(pair_hashes(line, context), np.ones(len(line)))
-                rows = pack(line[first], context[first], n.astype(np.uint32), pair, frequent.value, parts)
+                rows = pack(line[first], context[first], n, pair, frequent.value, parts)
                 yield pa.RecordBatch.from_pylist(rows, pa.schema(list(to_arrow_type(PACKED))))
 
     def build(group: pa.Table) -> pa.Table:
@@ -286,11 +288,12 @@ def fit_ngrams(train: DataFrame, text: str = "text") -> Model:
     path = new_work_dir(spark, "ngram-filter")
     train.select(text).mapInArrow(pairs, PACKED).groupBy("part").applyInArrow(build, PART).write.parquet(path)
     filter = spark.read.parquet(path)
+    own = filter.agg(F.coalesce(F.sum("vocabulary"), F.lit(0))).first()[0]
     listed = filter.select("pairs", "levels").where("octet_length(pairs) > 0").collect()
-    pair = np.frombuffer(b"".join(r.pairs for r in listed), np.uint64)
+    pair, level = (np.frombuffer(b"".join(r[i] for r in listed), kind) for i, kind in enumerate((np.uint64, np.int64)))
     order = np.argsort(pair)
-    level = np.frombuffer(b"".join(r.levels for r in listed), np.int64)
-    return Model(Tables(total, vocabulary, parts, words, counts, context_masses(filter), pair[order], level[order]), filter)
+    counts, masses = sums_over_parts(filter, "frequent", "frequent_n", len(words)), sums_over_parts(filter, "contexts", "masses", 1 << CONTEXT_BITS)
+    return Model(Tables(total, own + len(words), parts, words, counts, masses, pair[order], level[order]), filter)
 
 
 # Scoring --------------------------------------------------------------------
@@ -305,67 +308,72 @@ def add_up(tables: Tables, count: np.ndarray, level: np.ndarray, context: np.nda
     return [np.bincount(place, v, places).astype(np.float64) for v in (count > 0, np.log10(alone), np.log10(mixed))]
 
 
-def sender(tables: Tables) -> Callable[[pa.Array], pa.Array]:
-    """A function from a batch of texts to what common pairs give them and the packed rest, kept at each slice's first text."""
-    row = TaskContext.get().partitionId() << 40
-
-    def send(texts: pa.Array) -> pa.Array:
-        nonlocal row
-        parts = []
-        for _, data, offsets in text_slices(texts):
-            line, bounds = tokens(data, offsets)
-            n, context = len(offsets) - 1, contexts(line)
-            place, pair = np.repeat(np.arange(n), np.diff(bounds)), pair_hashes(line, context)
-            at = find(tables.pairs, pair)
-            here = at >= 0
-            # A common pair's word is frequent, so its count is at hand.
-            sums = add_up(tables, tables.counts[find(tables.words, line[here])], tables.levels[at[here]], context[here], place[here], n)
-            rest = ~here
-            packed = pack(line[rest], context[rest], place[rest].astype(np.uint16), pair[rest], tables.words, tables.parts, row)
-            parts.append(pa.StructArray.from_arrays([
-                pa.array(np.arange(row, row + n)), pa.array(np.diff(bounds)), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]),
-                pa.array([packed] + [None] * (n - 1), to_arrow_type(PARTIAL["packed"].dataType)),
-            ], fields=list(to_arrow_type(PARTIAL))))
-            row += n
-        return pa.concat_arrays(parts) if parts else pa.array([], to_arrow_type(PARTIAL))
+def sender(tables: Tables) -> Callable[[int, np.ndarray, np.ndarray], list[dict]]:
+    """A function from a slice of texts to packed tokens; common pairs are worked out at once."""
+
+    def send(row: int, data: np.ndarray, offsets: np.ndarray) -> list[dict]:
+        line, bounds = tokens(data, offsets)
+        n, context = len(offsets) - 1, contexts(line)
+        place, pair = np.repeat(np.arange(n), np.diff(bounds)), pair_hashes(line, context)
+        at, word = find(tables.pairs, pair), find(tables.words, line)
+        here = (at >= 0) & (word >= 0)
+        rest = ~here
+        sums = add_up(tables, tables.counts[word[here]], tables.levels[at[here]], context[here], place[here], n)
+        packed = pack(line[rest], context[rest], place[rest], pair[rest], tables.words, tables.parts, row)
+        given = {"given": np.stack([np.diff(bounds), *sums]).astype(np.float64).tobytes()}
+        return [packed[0] | given, *packed[1:]] if packed else [{"part": 0, "first": row} | given]
 
     return send
 
 
 def answer(tables: Tables, row: dict, part: dict | None) -> pa.Table:
     """What one slice's tokens in a part give each of its texts."""
-    word, context, place = unpack(row, np.uint16)
-    at = find(tables.words, word)
-    count = np.where(at < 0, 0, np.append(tables.counts, 0)[at])
-    level = np.zeros(len(word), np.int64)
-    if part:
-        at = np.where(at < 0, find(np.frombuffer(part["words"], np.uint64), word), -1)
-        count = np.where(at < 0, count, np.append(np.frombuffer(part["counts"]), 0)[at])
-        level = read_levels(np.frombuffer(part["bits"], np.uint8), pair_hashes(word, context))
-    texts, place = np.unique(place, return_inverse=True)
-    sums = add_up(tables, count, level, context, place, len(texts))
-    return pa.table({"row": row["first"] + texts.astype(np.int64), "n_known": sums[0].astype(np.int64), "base_score": sums[1], "score": sums[2]})
+    sums, texts = np.zeros((4, 0)), np.zeros(0, np.int64)
+    if row["words"] is not None:
+        word, context, place = unpack(row)
+        at = find(tables.words, word)
+        count = np.where(at < 0, 0, np.append(tables.counts, 0)[at])
+        level = np.zeros(len(word), np.int64)
+        if part:
+            at = np.where(at < 0, find(np.frombuffer(part["words"], np.uint64), word), -1)
+            count = np.where(at < 0, count, np.append(np.frombuffer(part["counts"]), 0)[at])
+            level = read_levels(np.frombuffer(part["bits"], np.uint8), pair_hashes(word, context))
+        texts, place = np.unique(place, return_inverse=True)
+        sums = np.stack([np.zeros(len(texts)), *add_up(tables, count, level, context, place, len(texts))])
+    if row["given"] is not None:
+        more = np.frombuffer(row["given"]).reshape(4, -1).copy()
+        more[:, texts] += sums
+        sums, texts = more, np.arange(more.shape[1])
+    columns = [c.astype(np.int64) if f.dataType == LongType() else c for c, f in zip(sums, SUMS)]
+    return pa.table([row["first"] + texts.astype(np.int64), *columns], names=["row", *SUMS.names])
 
 
 def score_texts(docs: DataFrame, model: Model, text: str = "text", output: str = "lm") -> DataFrame:
     """Replace the text column by a struct: n_tokens, n_known, base_score (words alone) and score (the model)."""
-    spark = docs.sparkSession
+    spark, row, docs = docs.sparkSession, f"{output}_row", docs.drop(output) if text.lower() != output.lower() else docs
     shared = spark.sparkContext.broadcast(model.tables)
-    path = new_work_dir(spark, "sent-texts")
     # Written once: row numbers must not change between the two reads below.
-    annotate(docs, text, output, PARTIAL, lambda: sender(shared.value)).drop(text).write.parquet(path)
-    sent = spark.read.parquet(path)
+    path = new_work_dir(spark, "numbered-texts")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    numbered = spark.read.parquet(path)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack_slice = sender(shared.value)
+        for batch in batches:
+            # Row numbers go up by one within a slice.
+            starts = np.flatnonzero(np.diff(batch.column(0).to_numpy(), prepend=-2) != 1)
+            for a, b in zip(starts, [*starts[1:], len(batch)]):
+                part = batch.slice(a, b - a)
+                for first, data, offsets in text_slices(part.column(1)):
+                    yield pa.RecordBatch.from_pylist(pack_slice(part.column(0)[first].as_py(), data, offsets), pa.schema(list(to_arrow_type(PACKED))))
 
     def look_up(asked: pa.Table, parts: pa.Table) -> pa.Table:
         part = parts.to_pylist()[0] if len(parts) else None
-        return pa.concat_tables(answer(shared.value, row, part) for batch in asked.to_batches(1) for row in batch.to_pylist()) if len(asked) else none
+        return pa.concat_tables([none, *(answer(shared.value, r, part) for batch in asked.to_batches(64) for r in batch.to_pylist())])
 
     kind = StructType([StructField("row", LongType()), *SUMS])
     none = pa.schema(list(to_arrow_type(kind))).empty_table()
-    asked = sent.where(f"`{output}`.packed is not null").select(F.inline(f"{output}.packed"))
     filter = model.filter.select("part", "bits", "words", "counts")
-    given = asked.groupBy("part").cogroup(filter.groupBy("part")).applyInArrow(look_up, kind)
-    given = given.groupBy("row").agg(*(F.sum(f.name).alias(f.name) for f in SUMS)).select(F.struct("*").alias(f"{output}_given"))
-    part, more = F.col(output), F.col(f"{output}_given")
-    done = F.struct(part["n_tokens"].alias("n_tokens"), *((part[f.name] + F.coalesce(more[f.name], F.lit(0))).alias(f.name) for f in SUMS))
-    return sent.join(given, part["row"] == more["row"], "left").withColumn(output, done).drop(f"{output}_given")
+    given = numbered.select(row, text).mapInArrow(send, PACKED).groupBy("part").cogroup(filter.groupBy("part")).applyInArrow(look_up, kind)
+    given = given.groupBy("row").agg(*(F.sum(c).alias(c) for c in SUMS.names)).select(F.col("row").alias(row), F.struct(*SUMS.names).alias(output))
+    return numbered.drop(text).join(given, row).drop(row)
