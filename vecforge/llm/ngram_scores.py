@@ -66,7 +66,9 @@ PART = StructType([
     StructField("part", IntegerType()), StructField("vocabulary", LongType()),
     *_binaries("bits", "words", "counts", "frequent", "frequent_n", "contexts", "masses", "pairs", "levels"),
 ])
-SUMS = StructType([StructField("n_tokens", LongType()), StructField("n_known", LongType()), StructField("base_score", DoubleType()), StructField("score", DoubleType())])
+#: What a part gives a slice's texts: their places and their sums as whole numbers.
+GIVEN = StructType([StructField("first", LongType()), *_binaries("places", "n_tokens", "n_known", "base_score", "gain")])
+SUMS = StructType([StructField("row", LongType()), StructField("n_tokens", LongType()), StructField("n_known", LongType()), StructField("base_score", DoubleType()), StructField("score", DoubleType())])
 
 
 class Tables(NamedTuple):
@@ -125,9 +127,12 @@ def find(known: np.ndarray, gram: np.ndarray) -> np.ndarray:
 
 
 def sums_by_value(values: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct values in ascending order, the first position of each, and the sum of ``n`` over it."""
-    distinct, first, back = np.unique(values, return_index=True, return_inverse=True)
-    return distinct, first, np.bincount(back, n, len(distinct))
+    """Distinct values in ascending order, a position of each, and the sum of ``n`` over it."""
+    order = np.argsort(values)
+    ordered = values[order]
+    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(values)])
+    sums = np.add.reduceat(n[order].astype(np.float64), starts) if len(starts) else np.zeros(0)
+    return ordered[starts], order[starts], sums
 
 
 # Parts ----------------------------------------------------------------------
@@ -149,7 +154,8 @@ def expand(data: bytes, width: int, kind: type) -> np.ndarray:
 def pack(word: np.ndarray, context: np.ndarray, number: np.ndarray, pair: np.ndarray, frequent: np.ndarray, parts: int, first: int = 0) -> list[dict]:
     """Tokens as rows of ``PACKED``, one for each part that gets any."""
     part = (np.where(find(frequent, word) < 0, word, pair) % np.uint64(parts)).astype(np.int64)
-    order = np.lexsort((word, part))
+    # By part, then by the upper bits of the word: equal words are nearly always neighbours.
+    order = np.argsort(part.astype(np.uint64) << np.uint64(40) | word >> np.uint64(24))
     word, context, number, part = word[order], context[order], number[order].astype(np.uint32), part[order]
     starts = np.flatnonzero(np.diff(part, prepend=-1))
     rows = []
@@ -181,29 +187,33 @@ def typical(level: np.ndarray) -> np.ndarray:
     return np.where(level > 0, 0.75 * np.exp2(level) - 0.5, 0.0)
 
 
-def probe(gram: np.ndarray, level: int, i: int, n_bits: int) -> np.ndarray:
-    """Position of the ``i``-th bit of each (n-gram, level)."""
-    return combine([gram, np.full(len(gram), i + 16 * level, np.uint64)]) % np.uint64(n_bits)
+def probe(gram: np.ndarray, step: np.ndarray, level: int, i: int, n_bits: int) -> np.ndarray:
+    """Position of the ``i``-th bit of each (n-gram, level), for ``steps`` of the n-grams."""
+    return ((gram + step * np.uint64(i + 16 * level)) >> np.uint64(32)) * np.uint64(n_bits) >> np.uint64(32)
+
+
+def steps(gram: np.ndarray) -> np.ndarray:
+    return combine([gram]) | np.uint64(1)
 
 
 def build_filter(gram: np.ndarray, level: np.ndarray) -> np.ndarray:
     n_bits = 8 * max(128, int(level.sum()) * PROBES * BITS_PER_PROBE // 8 + 1)
-    bits = np.zeros(n_bits // 8, dtype=np.uint8)
+    bits, step = np.zeros(n_bits // 8, dtype=np.uint8), steps(gram)
     for q in range(1, int(level.max(initial=0)) + 1):
         for i in range(PROBES):
-            at = probe(gram[level >= q], q, i, n_bits)
+            at = probe(gram[level >= q], step[level >= q], q, i, n_bits)
             np.bitwise_or.at(bits, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
     return bits
 
 
 def read_levels(bits: np.ndarray, gram: np.ndarray) -> np.ndarray:
     """The highest level present without a gap below it, 0 if there is none."""
-    level, left = np.zeros(len(gram), np.int64), np.arange(len(gram))
+    level, left, step = np.zeros(len(gram), np.int64), np.arange(len(gram)), steps(gram)
     q = 0
     while len(left):
         q += 1
         for i in range(PROBES):
-            at = probe(gram[left], q, i, 8 * len(bits))
+            at = probe(gram[left], step[left], q, i, 8 * len(bits))
             left = left[(bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)]
         level[left] = q
     return level
@@ -300,12 +310,12 @@ def fit_ngrams(train: DataFrame, text: str = "text") -> Model:
 
 
 def add_up(tables: Tables, count: np.ndarray, level: np.ndarray, context: np.ndarray, place: np.ndarray, places: int) -> list[np.ndarray]:
-    """Known tokens, word score and model score of each place, from the count of each token and the level of its pair."""
+    """Known tokens, word score and what the model adds to it of each place, from the count of each token and the level of its pair."""
     alone = (count + SMOOTHING) / (tables.tokens + SMOOTHING * (tables.vocabulary + 1))
     mass = tables.masses[context]
     # After a context that training never saw, the word alone has full weight.
     mixed = np.where(mass > 0, (1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * typical(level) / np.maximum(mass, 1), alone)
-    return [np.bincount(place, v, places).astype(np.float64) for v in (count > 0, np.log10(alone), np.log10(mixed))]
+    return [np.bincount(place, v, places).astype(np.float64) for v in (count > 0, np.log10(alone), np.log10(mixed / alone))]
 
 
 def sender(tables: Tables) -> Callable[[int, np.ndarray, np.ndarray], list[dict]]:
@@ -326,26 +336,44 @@ def sender(tables: Tables) -> Callable[[int, np.ndarray, np.ndarray], list[dict]
     return send
 
 
-def answer(tables: Tables, row: dict, part: dict | None) -> pa.Table:
-    """What one slice's tokens in a part give each of its texts."""
-    sums, texts = np.zeros((4, 0)), np.zeros(0, np.int64)
+#: Steps to 1 in which the sums of ``GIVEN`` are counted.
+STEPS = np.array([1, 1, 1 << 32, 1 << 24], np.float64)
+
+
+def answer(tables: Tables, row: dict, part: dict | None) -> dict:
+    """What one slice's tokens in a part give its texts, as a row of ``GIVEN``."""
+    sums = np.zeros((4, 0))
     if row["words"] is not None:
         word, context, place = unpack(row)
         at = find(tables.words, word)
         count = np.where(at < 0, 0, np.append(tables.counts, 0)[at])
         level = np.zeros(len(word), np.int64)
         if part:
-            at = np.where(at < 0, find(np.frombuffer(part["words"], np.uint64), word), -1)
-            count = np.where(at < 0, count, np.append(np.frombuffer(part["counts"]), 0)[at])
-            level = read_levels(np.frombuffer(part["bits"], np.uint8), pair_hashes(word, context))
-        texts, place = np.unique(place, return_inverse=True)
-        sums = np.stack([np.zeros(len(texts)), *add_up(tables, count, level, context, place, len(texts))])
+            at = np.where(at < 0, find(part["words"], word), -1)
+            count = np.where(at < 0, count, np.append(part["counts"], 0)[at])
+            level = read_levels(part["bits"], pair_hashes(word, context))
+        texts = int(place.max()) + 1
+        sums = np.stack([np.zeros(texts), *add_up(tables, count, level, context, place, texts)])
     if row["given"] is not None:
         more = np.frombuffer(row["given"]).reshape(4, -1).copy()
-        more[:, texts] += sums
-        sums, texts = more, np.arange(more.shape[1])
-    columns = [c.astype(np.int64) if f.dataType == LongType() else c for c, f in zip(sums, SUMS)]
-    return pa.table([row["first"] + texts.astype(np.int64), *columns], names=["row", *SUMS.names])
+        more[:, : sums.shape[1]] += sums
+        sums = more
+    places = np.flatnonzero(sums.any(axis=0))
+    whole = np.rint(sums[:, places].T * STEPS).astype(np.int64).T
+    columns = [squeeze(places, 4), *(squeeze(np.ascontiguousarray(c), 8) for c in whole)]
+    return dict(zip(GIVEN.names, [row["first"], *columns]))
+
+
+def add_given(group: pa.Table) -> pa.Table:
+    """The sums of a slice's texts over all parts."""
+    rows = group.to_pylist()
+    places = [expand(r["places"], 4, np.uint32) for r in rows]
+    # Every text has its end token, so each occurs.
+    total = np.zeros((4, int(np.concatenate(places).max()) + 1), np.int64)
+    for r, at in zip(rows, places):
+        total[:, at] += np.stack([expand(r[name], 8, np.int64) for name in GIVEN.names[2:]])
+    base, gain = total[2] / STEPS[2], total[3] / STEPS[3]
+    return pa.table([rows[0]["first"] + np.arange(total.shape[1]), total[0], total[1], base, base + gain], names=SUMS.names)
 
 
 def score_texts(docs: DataFrame, model: Model, text: str = "text", output: str = "lm") -> DataFrame:
@@ -369,11 +397,13 @@ def score_texts(docs: DataFrame, model: Model, text: str = "text", output: str =
 
     def look_up(asked: pa.Table, parts: pa.Table) -> pa.Table:
         part = parts.to_pylist()[0] if len(parts) else None
-        return pa.concat_tables([none, *(answer(shared.value, r, part) for batch in asked.to_batches(64) for r in batch.to_pylist())])
+        if part:
+            part = {name: np.frombuffer(part[name], kind) for name, kind in (("bits", np.uint8), ("words", np.uint64), ("counts", np.float64))}
+        rows = [answer(shared.value, r, part) for batch in asked.to_batches(64) for r in batch.to_pylist()]
+        return pa.Table.from_pylist(rows, pa.schema(list(to_arrow_type(GIVEN))))
 
-    kind = StructType([StructField("row", LongType()), *SUMS])
-    none = pa.schema(list(to_arrow_type(kind))).empty_table()
     filter = model.filter.select("part", "bits", "words", "counts")
-    given = numbered.select(row, text).mapInArrow(send, PACKED).groupBy("part").cogroup(filter.groupBy("part")).applyInArrow(look_up, kind)
-    given = given.groupBy("row").agg(*(F.sum(c).alias(c) for c in SUMS.names)).select(F.col("row").alias(row), F.struct(*SUMS.names).alias(output))
+    given = numbered.select(row, text).mapInArrow(send, PACKED).groupBy("part").cogroup(filter.groupBy("part")).applyInArrow(look_up, GIVEN)
+    sums = given.groupBy("first").applyInArrow(add_given, SUMS)
+    given = sums.select(F.col("row").alias(row), F.struct(*SUMS.names[1:]).alias(output))
     return numbered.drop(text).join(given, row).drop(row)
