@@ -48,6 +48,7 @@ SMOOTHING = 0.1
 #: Weight of the pair probability against that of the word alone.
 PAIR_WEIGHT = 0.5
 END = np.uint64(0x27D4EB2F165667C5)
+MULTIPLIER = 0xD6E8FEB86659FD93
 
 COUNT = "gram long, n long"
 
@@ -189,7 +190,7 @@ def typical(level: np.ndarray) -> np.ndarray:
 
 def probe(gram: np.ndarray, step: np.ndarray, level: int, i: int, n_bits: int) -> np.ndarray:
     """Position of the ``i``-th bit of each (n-gram, level), for ``steps`` of the n-grams."""
-    return ((gram + step * np.uint64(i + 16 * level)) >> np.uint64(32)) * np.uint64(n_bits) >> np.uint64(32)
+    return ((gram + step * np.uint64(pow(MULTIPLIER, 1 + i + PROBES * level, 1 << 64))) >> np.uint64(32)) * np.uint64(n_bits) >> np.uint64(32)
 
 
 def steps(gram: np.ndarray) -> np.ndarray:
