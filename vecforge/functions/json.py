@@ -14,7 +14,7 @@ from decimal import Decimal
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 
 def _col(c: str | Column) -> Column:
@@ -91,6 +91,36 @@ def canonical_text(text: str | None) -> str | None:
         return None
 
 
+def text_values(text: str | None) -> list[str] | None:
+    """All string values of one JSON text, None if it is not valid.
+
+    Members come in code point order of their keys, elements in their own.
+    """
+    canonical = canonical_text(text)
+    if canonical is None:
+        return None
+    found, left = [], [json.loads(canonical)]
+    while left:
+        value = left.pop()
+        if isinstance(value, str):
+            found.append(value)
+        elif isinstance(value, dict):
+            left.extend(reversed(value.values()))
+        elif isinstance(value, list):
+            left.extend(reversed(value))
+    return found
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def _values(texts: pd.Series) -> pd.Series:
+    return texts.map(text_values, na_action="ignore")
+
+
+def string_values(c: str | Column) -> Column:
+    """Array of a JSON text's string values at every depth; NULL for NULL or invalid text."""
+    return _values(_col(c))
+
+
 @F.pandas_udf(StringType())
 def _canonical(texts: pd.Series) -> pd.Series:
     return texts.map(canonical_text, na_action="ignore")

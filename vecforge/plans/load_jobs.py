@@ -7,7 +7,6 @@ return what they read back from the written destination.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -304,9 +303,4 @@ def vectorize_document_passages(spark: SparkSession, tables_dir: str) -> DataFra
     root, name = new_work_dir(spark, "tables"), "document_passages"
     passages = split_passages(S.read_table(spark, tables_dir, "documents").select("doc_id", "text"), "text")
     rows = E.encode_columns(E.spread(passages), {"passage_vector": F.col("passage_text")})
-    staging = f"{name}__staging_{uuid.uuid4().hex[:12]}"
-    TB.create_table(spark, staging, passages.schema, root)
-    spark.sql(f"ALTER TABLE {TB.quote(staging)} ADD COLUMNS (`passage_vector` ARRAY<FLOAT> COMMENT 'vector({DEFAULT_DIM})')")
-    TB.batched_write(rows, staging, 10_000)
-    TB.swap_in(spark, staging, name)
-    return TB.read_back(spark, name)
+    return TB.replace_rows(rows, name, root, ["passage_vector"])

@@ -113,6 +113,23 @@ def batched_write(df: DataFrame, table: str, batch_size: int) -> None:
     )
 
 
+def replace_rows(
+    rows: DataFrame, name: str, location_root: str, vectors: Sequence[str], dim: int = DEFAULT_DIM, batch_size: int = 10_000
+) -> DataFrame:
+    """Make ``rows`` the whole content of a table, whose last columns are ``vectors``; returns it as read back.
+
+    The rows are written to a staging table first, so the old content stays
+    readable until all are there.
+    """
+    spark, staging = rows.sparkSession, f"{name}__staging_{uuid.uuid4().hex[:12]}"
+    create_table(spark, staging, rows.drop(*vectors).schema, location_root)
+    added = ", ".join(f"`{v}` ARRAY<FLOAT> COMMENT 'vector({dim})'" for v in vectors)
+    spark.sql(f"ALTER TABLE {quote(staging)} ADD COLUMNS ({added})")
+    batched_write(rows, staging, batch_size)
+    swap_in(spark, staging, name)
+    return read_back(spark, name)
+
+
 def table_details(spark: SparkSession, table: str) -> dict[str, str]:
     """What the catalog says about a table: Type, Provider, Location and the like."""
     return {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {quote(table)}").collect()}
