@@ -118,6 +118,35 @@ def test_url_rules_and_reputation(spark):
     assert got[0].verdict == got[3].verdict == "allow" and got[1].verdict == got[len(urls) - 1].verdict == "block"
 
 
+def test_host_shares_equal_a_plain_computation(spark):
+    rng = random.Random(5)
+    hosts = [f"h{i}.{d}" for i in range(4) for d in ("a.com", "b.com", "c.co.uk", "d.co.uk", "e.org")] + ["e.org", "localhost", ""]
+    rows = [(h, rng.choice([None, int(rng.random() < (0.9 if "a.com" in h or "d.co" in h else 0.1))])) for h in hosts for _ in range(rng.randint(1, 60))]
+    cut = lambda h, n: ".".join(h.split(".")[-n:])
+    double = lambda h: h.endswith("co.uk")
+    above = {h: cut(h, 2 + double(h)) + "/" for h in hosts}
+    above |= {d: cut(d[:-1], 1 + double(d[:-1])) + "//" for d in set(above.values())}
+    outcomes = {h: [b for x, b in rows if x == h and b is not None] for h in hosts}
+    for level in ("/", "//"):
+        for g in {a for a in above.values() if a.strip("/") + level == a}:
+            outcomes[g] = [sum(o) / len(o) for x, o in list(outcomes.items()) if above.get(x) == g and o]
+    groups = {n: [g for g in outcomes if g.count("/") == n] for n in (2, 1, 0)}
+    votes = [v for g in groups[2] for v in outcomes[g]]
+    share, size = {None: sum(votes) / len(votes)}, {}
+    for members in groups.values():
+        k, n = {g: sum(outcomes[g]) for g in members}, {g: len(outcomes[g]) for g in members}
+        prior = {g: share[above.get(g)] for g in members}
+        noise = {g: p * (1 - p) for g, p in prior.items()}
+        room = sum(n[g] * (n[g] - 1) * noise[g] for g in members)
+        alike = min(max(sum((k[g] - n[g] * prior[g]) ** 2 - n[g] * noise[g] for g in members) / room, 0.05), 0.95)
+        size |= {g: n[g] + 1 / alike - 1 for g in members}
+        share |= {g: (k[g] + (1 / alike - 1) * prior[g]) / size[g] for g in members}
+    share = {h: share[h] for h in hosts}
+    got = {r.host: r for r in url_reputation.host_reputation(spark.createDataFrame(rows, "host string, blocked int")).collect()}
+    assert {h: r.share for h, r in got.items()} == pytest.approx(share)
+    assert {h: r.bound for h, r in got.items()} == pytest.approx({h: p - 1.645 * (p * (1 - p) / (size[h] + 1)) ** 0.5 for h, p in share.items()})
+
+
 def test_forest_finds_nearest_vectors_and_all_copies(spark):
     rng = np.random.default_rng(2)
     vectors = [v.tolist() for v in rng.normal(size=(3000, 16))] + [[1.0] * 16] * 50
@@ -199,6 +228,23 @@ def test_random_keys_are_found_in_every_alphabet_and_length(spark):
     assert plain.where(F.size("secrets") > 0).count() == 0
 
 
+def test_paths_and_class_names_are_no_secrets(spark):
+    # All names and keys here are made up for the test.
+    rng, words = random.Random(7), """docs guide install spark server record writer factory abstract stream client config user image batch index table
+        remote cache query node test data model report update access handler service manager builder default schema format release archive""".split()
+    name = lambda n, join, change=str: join.join(change(rng.choice(words)) for _ in range(n))
+    kinds = {
+        "path": lambda: f"{name(2, '/')}/{rng.randint(2000, 2030)}/{rng.randint(1, 12)}/{name(2, '-')}-v{rng.randint(1, 9)}",
+        "class": lambda: f"{name(rng.randint(3, 5), '', str.title)}{rng.randint(1, 99)}",
+        "snake": lambda: f"{name(4, '_')}_{rng.randint(1, 999)}",
+        "key": lambda: "".join(rng.choices(secret_scan.BASE64[:62], k=32)),
+    }
+    rows = [(kind, f"see {make()} there") for kind, make in kinds.items() for _ in range(1500)]
+    found = secret_scan.find_secrets(spark.createDataFrame(rows, "kind string, text string"))
+    shares = {r.kind: r.share for r in found.groupBy("kind").agg(F.avg((F.size("secrets") > 0).cast("int")).alias("share")).collect()}
+    assert shares.pop("key") >= 0.95 and max(shares.values()) < 0.01, shares
+
+
 def test_near_duplicate_groups_match_all_pairs(spark):
     rng, texts = random.Random(6), []
     for _ in range(6):

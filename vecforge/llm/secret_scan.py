@@ -4,13 +4,14 @@ Three patterns find assigned secrets, access keys and long hex strings. Other
 long strings are tested for randomness against the alphabet they are written
 in: a chi-squared test for even use of its characters, a runs test on its upper
 and lower half, and the serial correlation of neighbours. A string that passes
-all three could still be a word or number, so each alphabet has its own measure
-of how rarely those look like it: a word seldom has letters up to f alone, and a
-string in a larger alphabet repeats characters less often than prose. Short strings give weak evidence and so high p-values; the
-Benjamini-Hochberg rule over a text's strings keeps the share of false finds
-under ``FALSE_SHARE``.
+all three could still be made of words and numbers, as paths and class names are.
+Those fall into longer runs of one kind of character and repeat characters more
+often than random strings, and a word seldom has letters up to f alone. Short
+strings give weak evidence and so high p-values; the Benjamini-Hochberg rule over a
+text's strings keeps the share of false finds under ``FALSE_SHARE``.
 
 NULL and empty texts have no secrets. Offsets are code points, end exclusive.
+Repeated rows have equal results.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ ALPHABETS = [
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 #: Chance that two characters of a prose word are equal.
 PROSE_REPEATS = 0.066
+#: Words, with or without a capital, and numbers; and how many of them a path or class name has for each character.
+PIECE, PLAIN_PIECES = "[A-Z]?[a-z]+|[A-Z]+|[0-9]+", 0.25
 #: Standard errors within which each randomness test must stay.
 WITHIN = 3.0
 FALSE_SHARE = 0.01
@@ -77,7 +80,8 @@ def p_value(value: Column) -> Column:
         size = F.when(fits, F.lit(float(len(letters)))).otherwise(size)
     n = F.length(value).cast("double")
     codes = F.transform(F.filter(F.split(folded, ""), lambda c: c != ""), lambda c: F.instr(alphabet, c) - 1.0)
-    packed = F.array(F.struct(codes.alias("codes"), n.alias("n"), size.alias("k"), inside.alias("inside")))
+    pieces = F.size(F.regexp_extract_all(value, F.lit(PIECE), F.lit(0)))
+    packed = F.array(F.struct(codes.alias("codes"), n.alias("n"), size.alias("k"), inside.alias("inside"), pieces.alias("pieces")))
 
     def test(s: Column) -> Column:
         codes, n, k = s["codes"], s["n"], s["k"]
@@ -96,9 +100,11 @@ def p_value(value: Column) -> Column:
         serial = F.sqrt(n) * total(F.zip_with(behind, ahead, lambda a, b: (a - mean) * (b - mean))) / F.greatest(spread, F.lit(1e-9))
         passes = (uniform < WITHIN) & (F.abs(runs) < WITHIN) & (F.abs(serial) < WITHIN)
         repeats, prose = (squares - n) / 2, n * (n - 1) / 2 * PROSE_REPEATS
-        z = (prose - repeats) / F.sqrt(prose * 1.5)
+        broken = (s["pieces"] - n * PLAIN_PIECES) / F.sqrt(n * PLAIN_PIECES * (1 - PLAIN_PIECES))
+        # How a string breaks into pieces tells more than its repeats, so it counts twice.
+        z = ((prose - repeats) / F.sqrt(prose * 1.5) + 2 * broken) / 5**0.5
         tail = F.exp(-z * z / 2) / (F.greatest(z, F.lit(1.0)) * 2.5066)
-        # Both have to happen by chance: few repeats, and no character outside the alphabet.
+        # Both have to happen by chance: so broken a string, and no character outside the alphabet.
         return F.when(passes, F.when(z > 1, tail).otherwise(1.0) * s["inside"]).otherwise(1.0)
 
     return F.transform(packed, test)[0]
