@@ -77,6 +77,13 @@ def test_unclosed_elements_keep_the_text_after_them():
     assert got == [f"{text.strip()}\n{text.strip()}"] * len(starts) + [""] * len(hidden)
 
 
+def test_markup_around_the_whole_page_does_not_hide_the_article():
+    text = "one two three four five six seven eight nine ten " * 4
+    body = f"<div class=menu><a href=/>Home</a></div><p>{text}</p><p>{text}</p><footer>About us</footer>"
+    pages = [f"{start}{body}" for start in ("<form>", '<div class="layout has-sidebar">', '<div class="post comments open">', "<p title=it's>", '<p class="a"">')]
+    assert html_text.extractor()(pa.array(pages)).to_pylist() == [f"{text.strip()}\n{text.strip()}"] * len(pages)
+
+
 def test_pieces_equal_the_library(spark):
     with open(jobs.piece_model(), "rb") as f:
         proto = f.read()

@@ -2,13 +2,15 @@
 
 A page is read as a flat list of text blocks. Each has a number of words and a
 link density, its own and its neighbours', and the kind of page part its markup
-names, if any. A decision tree trained on the table below decides which blocks
+names, if any. Markup that calls most of the page a side matter, such as a form
+around everything, is not believed. A decision tree trained on the table below decides which blocks
 are part of the article.
 
 Inside a block, white space becomes one space; kept blocks are joined by line
 breaks. NULL and empty pages, and pages without an article, give an empty text.
 Unclosed and unmatched tags are tolerated; only an unclosed script, style sheet,
-text area or title takes the rest of the page with it, as in browsers.
+text area or title takes the rest of the page with it, as in browsers. Pages may be
+of any length; repeated rows give equal texts.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Callable
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -41,11 +44,15 @@ ASIDE_NAMES = re.compile(
     r"newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
 ARTICLE_NAMES = re.compile(r"(?:^|[\s_-])(?:article|body-?text|content|entry|main|post|story)(?:$|[\s_-])", re.I)
 
+#: What follows a tag's name; quotes only count after an equals sign.
+ATTRIBUTES = r"""(?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+"""
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|$)|<(?P<silent>{'|'.join(SILENT.split())})\b[^>]*>|<[!?][^>]*(?:>|$)"
-    r"""|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*)(?:>|$)""", re.S | re.I)
+    rf"<!--.*?(?:-->|$)|<(?P<silent>{'|'.join(SILENT.split())})\b{ATTRIBUTES}>|<[!?][^>]*(?:>|$)"
+    rf"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>{ATTRIBUTES})(?:>|$)", re.S | re.I)
 SILENT_ENDS = {t: re.compile(rf"</{t}\s*>" + (rf"|(?=<{t}\b)" if t in SINGLE else ""), re.I) for t in SILENT.split()}
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: A part with more than this share of the page's words is no side matter, whatever it is called.
+MOST = 0.75
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Labelled blocks: words, link density, words before, link density before, words after, link density
 #: after, part named by the markup (-1 page furniture, 0 none, 1 article), and whether it is main text.
@@ -61,9 +68,21 @@ LABELLED = [
     (2, 1.0, 2, 1.0, 2, 1.0, 0, 0), (3, 1.0, 2, 1.0, 60, 0.0, 0, 0), (5, 0.0, 3, 1.0, 2, 1.0, 0, 0),
     (4, 0.0, 0, 0.0, 3, 1.0, 0, 0), (40, 0.8, 10, 0.6, 12, 0.9, 0, 0), (12, 0.6, 40, 0.0, 9, 0.7, 0, 0),
     (7, 0.0, 4, 1.0, 0, 0.0, 0, 0), (25, 0.7, 60, 0.0, 50, 0.0, 0, 0),
+    (40, 0.0, 45, 0.0, 2, 0.0, 0, 1), (60, 0.0, 30, 0.0, 12, 0.0, 0, 1), (35, 0.0, 2, 1.0, 3, 0.0, 0, 1), (90, 0.0, 0, 0.0, 0, 0.0, 0, 1),
+    (24, 0.0, 9, 0.0, 14, 0.0, 0, 1), (5, 0.0, 40, 0.0, 90, 0.0, 0, 1), (3, 0.0, 25, 0.0, 30, 0.0, 0, 1), (12, 0.0, 30, 0.0, 60, 0.0, 0, 1),
+    (10, 0.0, 60, 0.0, 0, 0.0, 0, 0), (14, 0.0, 8, 0.0, 0, 0.0, 0, 0), (8, 0.0, 1, 1.0, 30, 0.0, 0, 0), (11, 0.0, 1, 1.0, 9, 0.0, 0, 0),
 ]
 
 
+@dataclass
+class Part:
+    """An element that is open, what its markup calls it, and the words in it."""
+
+    tag: str
+    kind: int
+    words: int = 0
+
+
 class Block(NamedTuple):
     text: str
     words: int
@@ -73,8 +92,8 @@ class Block(NamedTuple):
 
 def text_blocks(page: str) -> list[Block]:
     """The page's text blocks in order, with what the markup says about their place."""
-    blocks: list[Block] = []
-    open_parts: list[tuple[str, int]] = []
+    blocks: list[tuple[str, int, int, list[Part]]] = []
+    open_parts: list[Part] = []
     pieces: list[tuple[str, bool]] = []
     links = 0
 
@@ -82,8 +101,10 @@ def text_blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(p for p, _ in pieces)).split())
         if text:
             linked = sum(len(p.split()) for p, inside in pieces if inside)
-            part = -1 if any(p < 0 for _, p in open_parts) else max((p for _, p in open_parts), default=0)
-            blocks.append(Block(text, len(text.split()), linked, part))
+            words = len(text.split())
+            for part in open_parts:
+                part.words += words
+            blocks.append((text, words, linked, [p for p in open_parts if p.kind]))
         pieces.clear()
 
     at = 0
@@ -114,19 +135,25 @@ def text_blocks(page: str) -> list[Block]:
             if m["close"]:
                 # Close the element and all that was left open inside it.
                 for k in range(len(open_parts) - 1, -1, -1):
-                    if open_parts[k][0] == tag:
+                    if open_parts[k].tag == tag:
                         del open_parts[k:]
                         break
             elif tag not in ("p", "li", "html", "head", "body"):
                 names = " ".join("".join(n) for n in NAMES.findall(m["rest"]))
                 if tag in ASIDE_TAGS or ASIDE_NAMES.search(names):
-                    open_parts.append((tag, -1))
+                    open_parts.append(Part(tag, -1))
                 else:
-                    open_parts.append((tag, int(tag in ARTICLE_TAGS or bool(ARTICLE_NAMES.search(names)))))
+                    open_parts.append(Part(tag, int(tag in ARTICLE_TAGS or bool(ARTICLE_NAMES.search(names)))))
     if at < len(page):
         pieces.append((page[at:], links > 0))
     finish()
-    return blocks
+    most = MOST * sum(words for _, words, _, _ in blocks)
+
+    def kind(parts: list[Part]) -> int:
+        kinds = [p.kind for p in parts if p.kind > 0 or p.words <= most]
+        return -1 if -1 in kinds else max(kinds, default=0)
+
+    return [Block(text, words, linked, kind(parts)) for text, words, linked, parts in blocks]
 
 
 def features(blocks: list[Block]) -> np.ndarray:
