@@ -22,9 +22,13 @@ from vecforge.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts whose language can't be told: NULL, empty or without a letter."""
+    """Drop texts whose language can't be told: NULL, empty or without a letter.
+
+    Documents without a language get the one found.
+    """
     found = identify_language(docs, fit_language(docs), output="found_language")
-    return found.where(F.col("found_language")["lang"] != UNDETERMINED).drop("found_language")
+    told = found.where(F.col("found_language")["lang"] != UNDETERMINED)
+    return told.withColumn("lang", F.coalesce("lang", F.col("found_language")["lang"])).drop("found_language")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
