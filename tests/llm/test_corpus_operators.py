@@ -276,6 +276,15 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     assert all(r.n_shingles == len(sets[i]) and r.kept == (group[i] == i) for i, r in rows.items())
 
 
+def test_documents_without_a_language_get_the_one_found(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    hidden = docs.withColumn("lang", F.when(F.col("doc_id") % 3 != 0, F.col("lang")))
+    kept = corpus_pipeline.keep_known_languages(spark, hidden, "")
+    assert kept.columns == docs.columns and kept.where("lang is null").count() == 0
+    told = kept.select("doc_id", F.col("lang").alias("told")).join(docs, "doc_id").where("doc_id % 3 = 0 and lang is not null")
+    assert told.select(F.avg((F.col("told") == F.col("lang")).cast("int"))).first()[0] > 0.95
+
+
 def test_corpus_drops_copies_that_share_four_fifths_of_five_word_runs(spark):
     line = lambda name, n: [f"{name}{i}" for i in range(n)]
     edited = line("b", 1000)

@@ -6,7 +6,8 @@ response in the window, and a softmax layer turns those into language
 probabilities. It is trained with plain numpy on a bounded, labelled sample.
 A text's probabilities are the mean over all its windows, weighted by length.
 
-A text that is NULL or holds no letter is ``und`` with score 0.
+A text that is NULL or holds no letter is ``und`` with score 0. Repeated rows have
+equal results.
 """
 
 from __future__ import annotations
@@ -27,9 +28,8 @@ from vecforge.llm.words import text_slices
 WINDOW = 128
 WIDTHS = (2, 3, 4)
 FILTERS = 16
-#: Texts sampled per language to fit the network, and characters read at a random place of each.
-ROWS_PER_LANGUAGE = 1000
-SAMPLE_CHARS = 250
+#: Texts sampled per language to fit the network.
+ROWS_PER_LANGUAGE = 250
 UNDETERMINED = "und"
 
 _REACH = max(WIDTHS) - 1
@@ -62,12 +62,10 @@ def window_bytes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return np.where(inside, _LOWER[data[np.where(inside, at, 0)]] if len(data) else 0x20, 0x20).astype(np.uint8)
 
 
-def fit_language(labelled: DataFrame, text: str = "text", label: str = "lang", key: str = "doc_id", epochs: int = 6) -> Network:
-    """Train on at most ``ROWS_PER_LANGUAGE`` texts of each label, NULLs left out."""
+def fit_language(labelled: DataFrame, text: str = "text", label: str = "lang", key: str = "doc_id", epochs: int = 3) -> Network:
+    """Train on at most about ``ROWS_PER_LANGUAGE`` whole texts of each label, NULLs left out."""
     df = labelled.where(F.col(text).rlike(r"\p{L}"))
-    spare = F.greatest(F.length(text) - SAMPLE_CHARS, F.lit(0)) + 1
-    piece = F.substring(F.col(text), (F.pmod(F.xxhash64(F.lit("piece"), F.col(key)), spare) + 1).cast("int"), F.lit(SAMPLE_CHARS))
-    rows = labelled_sample(df, label, key, ROWS_PER_LANGUAGE).select(F.col(key), F.col(label), piece).collect()
+    rows = labelled_sample(df, label, key, ROWS_PER_LANGUAGE).select(key, label, text).collect()
     rows = sorted(rows, key=lambda r: (str(r[0]), r[2]))
     if not rows:
         return Network([], [], np.zeros((0, 0)), np.zeros(0))
