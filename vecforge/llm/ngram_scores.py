@@ -380,14 +380,14 @@ def add_given(group: pa.Table) -> pa.Table:
 def score_texts(docs: DataFrame, model: Model, text: str = "text", output: str = "lm") -> DataFrame:
     """Replace the text column by a struct: n_tokens, n_known, base_score (words alone) and score (the model)."""
     spark, row, docs = docs.sparkSession, f"{output}_row", docs.drop(output) if text.lower() != output.lower() else docs
-    shared = spark.sparkContext.broadcast(model.tables)
+    shared = spark.sparkContext.broadcast(tuple(model.tables))
     # Written once: row numbers must not change between the two reads below.
     path = new_work_dir(spark, "numbered-texts")
     docs.withColumn(row, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
     numbered = spark.read.parquet(path)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack_slice = sender(shared.value)
+        pack_slice = sender(Tables(*shared.value))
         for batch in batches:
             # Row numbers go up by one within a slice.
             starts = np.flatnonzero(np.diff(batch.column(0).to_numpy(), prepend=-2) != 1)
@@ -397,10 +397,10 @@ def score_texts(docs: DataFrame, model: Model, text: str = "text", output: str =
                     yield pa.RecordBatch.from_pylist(pack_slice(part.column(0)[first].as_py(), data, offsets), pa.schema(list(to_arrow_type(PACKED))))
 
     def look_up(asked: pa.Table, parts: pa.Table) -> pa.Table:
-        part = parts.to_pylist()[0] if len(parts) else None
+        tables, part = Tables(*shared.value), parts.to_pylist()[0] if len(parts) else None
         if part:
             part = {name: np.frombuffer(part[name], kind) for name, kind in (("bits", np.uint8), ("words", np.uint64), ("counts", np.float64))}
-        rows = [answer(shared.value, r, part) for batch in asked.to_batches(64) for r in batch.to_pylist()]
+        rows = [answer(tables, r, part) for batch in asked.to_batches(64) for r in batch.to_pylist()]
         return pa.Table.from_pylist(rows, pa.schema(list(to_arrow_type(GIVEN))))
 
     filter = model.filter.select("part", "bits", "words", "counts")
