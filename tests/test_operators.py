@@ -203,6 +203,19 @@ def test_top_k_block_plan_equals_broadcast_plan(spark):
         assert approx == small
 
 
+def test_encoder_gets_a_large_batch_in_small_slices():
+    import pyarrow as pa
+
+    from vecforge.operators import embed as E
+
+    texts = pa.array(["x" * (E.SLICE_BYTES // 3)] * 8 + [None, "", "y" * (2 * E.SLICE_BYTES), "z"] + ["w"] * 25)
+    skip = pa.array([False] * len(texts))
+    parts = list(E._slices([texts, skip], 10))
+    assert [t for p in parts for t in p[0].to_pylist()] == texts.to_pylist()
+    assert [len(p[0]) for p in parts] == [3, 3, 4, 1, 10, 10, 6]
+    assert [len(p[0]) for p in E._slices([texts.slice(0, 0), skip.slice(0, 0)], 10)] == [0]
+
+
 def test_pages_of_a_shuffled_table_match_a_full_sort(spark):
     df = spark.range(400_000).selectExpr("id div 3 as a", "id % 3 as b").repartition(13, "b", "a")
     for page, size in ((0, 7), (13, 10_000), (39, 10_000), (40, 10_000), (3999, 100)):

@@ -48,7 +48,7 @@ class HashingEncoder:
     dim: int = 768
     batch_size: int = 1024
     name: str = "hashing-md5"
-    cache_size: int = 1 << 20
+    cache_size: int = 1 << 17
 
     def load(self) -> EncodeFn:
         dim = self.dim

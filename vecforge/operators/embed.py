@@ -3,7 +3,9 @@
 The encoder runs inside an iterator Arrow UDF: Spark sends only the text
 columns (and their gate flags) to Python in Arrow batches, keeps the other
 columns in the JVM, and the encoder is loaded once per task. Gated values
-never reach the encoder, so absent text costs no inference.
+never reach the encoder, so absent text costs no inference. Each batch is
+encoded and handed back in slices of bounded rows and text, so a task's memory
+does not depend on the batch size.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from typing import Tuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +26,8 @@ from vecforge.functions.text import ABSENT_TOKENS, fill_blank_text, is_absent
 from vecforge.functions.vectors import VECTOR_TYPE
 
 ERROR_FIELD = "error"
+# Most text encoded at a time, unless a single row has more.
+SLICE_BYTES = 4 * 1024 * 1024
 
 
 class SchemaClashError(ValueError):
@@ -76,6 +81,18 @@ def vector_null_gate(
     )
 
 
+def _slices(arrays: Sequence[pa.Array], rows: int) -> Iterator[list[pa.Array]]:
+    """Cut (text, skip) arrays into slices of at most ``rows`` rows and ``SLICE_BYTES`` of text."""
+    sizes = sum(pc.fill_null(pc.binary_length(a), 0).to_numpy(zero_copy_only=False).astype(np.int64) for a in arrays[::2])
+    start = total = 0
+    for i, size in enumerate(sizes.tolist()):
+        if i > start and (i - start == rows or total + size > SLICE_BYTES):
+            yield [a.slice(start, i - start) for a in arrays]
+            start, total = i, 0
+        total += size
+    yield [a.slice(start) for a in arrays]
+
+
 def _encode_udf(encoder, outputs: Sequence[str], with_errors: bool):
     """Iterator Arrow UDF mapping (text, skip) pairs to a struct of vectors."""
     dim = int(encoder.dim)
@@ -96,7 +113,7 @@ def _encode_udf(encoder, outputs: Sequence[str], with_errors: bool):
 
     def run(batches: Iterator[Tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         fn = encoder.load()
-        for arrays in batches:
+        for arrays in (part for batch in batches for part in _slices(batch, batch_size)):
             n = len(arrays[0])
             errors: list[str | None] = [None] * n
             out_arrays = []
@@ -106,22 +123,19 @@ def _encode_udf(encoder, outputs: Sequence[str], with_errors: bool):
                 todo = [i for i in range(n) if not skip[i] and texts[i] is not None and errors[i] is None]
                 values = np.empty((len(todo), dim), dtype=np.float32)
                 ok = np.ones(len(todo), dtype=bool)
-                for start in range(0, len(todo), batch_size):
-                    idx = todo[start : start + batch_size]
-                    chunk = [texts[i] for i in idx]
+                if todo:
                     try:
-                        values[start : start + len(idx)] = check(fn(chunk), len(idx))
-                    except Exception as batch_error:
+                        values[:] = check(fn([texts[i] for i in todo]), len(todo))
+                    except Exception:
                         if not with_errors:
                             raise
                         # Retry one by one so only the failing rows are lost.
-                        for m, i in enumerate(idx):
+                        for m, i in enumerate(todo):
                             try:
-                                values[start + m] = check(fn([texts[i]]), 1)[0]
+                                values[m] = check(fn([texts[i]]), 1)[0]
                             except Exception as row_error:
-                                ok[start + m] = False
+                                ok[m] = False
                                 errors[i] = f"{type(row_error).__name__}: {row_error}"
-                        del batch_error
                 present = np.zeros(n, dtype=bool)
                 todo_arr = np.asarray(todo, dtype=np.int64)
                 present[todo_arr[ok]] = True
