@@ -203,6 +203,36 @@ def test_top_k_block_plan_equals_broadcast_plan(spark):
         assert approx == small
 
 
+def test_blocks_meet_when_their_shuffle_has_many_partitions(spark):
+    from vecforge.operators import similarity as SIM
+
+    rng = np.random.default_rng(4)
+    df = spark.createDataFrame([(i, rng.standard_normal(8).tolist()) for i in range(90)], "id long, vector array<double>")
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, "false")
+    try:
+        found = SIM.top_k_similar(df, df, 3, exclude_self=True, broadcast_limit_bytes=0, block_rows=20).collect()
+    finally:
+        spark.conf.set(merge, "true")
+    want = SIM.top_k_similar(df, df, 3, exclude_self=True).collect()
+    assert sorted((r.left_id, r["rank"], r.right_id) for r in found) == sorted((r.left_id, r["rank"], r.right_id) for r in want)
+    assert len(found) == 270
+
+
+def test_comparing_many_equal_vectors_takes_little_memory():
+    import tracemalloc
+
+    from vecforge.operators import similarity as SIM
+
+    ids, vectors = np.arange(3000), np.full((3000, 64), 0.125)
+    tracemalloc.start()
+    got = SIM._top_k_block(ids[:1000], vectors[:1000], ids, vectors, 2, True)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert got.right_id.tolist()[:6] == [1, 2, 0, 2, 0, 1] and len(got) == 2000
+    assert peak < 16 * SIM.CHUNK_BYTES
+
+
 def test_encoder_gets_a_large_batch_in_small_slices():
     import pyarrow as pa
 
