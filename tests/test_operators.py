@@ -359,6 +359,33 @@ def test_first_wins_rounds_match_declared_rules(spark):
         assert got == want, batch
 
 
+def test_a_refused_batch_takes_one_more_transaction(spark, tmp_path):
+    from vecforge.sinks import dbapi
+
+    log = str(tmp_path / "statements")
+
+    def connect():
+        con = dbapi.SqliteConnector(str(tmp_path / "rows.sqlite"))()
+
+        def note(statement):
+            with open(log, "a", encoding="utf-8") as f:
+                f.write(f"{statement}\n")
+
+        con.set_trace_callback(note)
+        return con
+
+    spec = RU.TableSpec("t", (RU.ColumnRule("id", 1, "bigint", is_unique=True), RU.ColumnRule("v", 2, "text", nullable=False)))
+    dbapi.create_sqlite_table(connect, "t", spec)
+    rows = [(i % 45, None if i in (3, 20) else "v") for i in range(50)]
+    df = spark.createDataFrame(rows, "id long, v string").coalesce(1)
+    got = [(r.id, r.reason) for r in dbapi.insert_isolating(df, connect, "t", ["id", "v"], 100).collect()]
+    # The row with id 3 that comes later loads, since the first was refused.
+    assert [(i, r) for i, r in got if r] == [(3, "not_null:v"), (20, "not_null:v")] + [(i, "duplicate_key:id") for i in (0, 1, 2, 4)]
+    with open(log, encoding="utf-8") as f:
+        assert f.read().splitlines().count("COMMIT") == 1
+    assert connect().execute("SELECT count(*) FROM t").fetchone() == (44,)
+
+
 class CountingEncoder:
     """The default encoder, counting its inputs in a Spark accumulator and
     refusing any text the gate should have kept from it."""
