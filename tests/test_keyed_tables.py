@@ -7,6 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from vecforge.plans.incremental import with_flag
 from vecforge.session import new_work_dir
 from vecforge.sinks import keyed
 from vecforge.sinks import tables as TB
@@ -104,3 +105,14 @@ def test_a_destination_of_the_same_shape_is_never_away(spark, monkeypatch):
     assert all(seen) and not spark.catalog.tableExists("swap_new")
     back = TB.read_back(spark, "swap_old")
     assert back.collect() == [(1, "a", [1.0, 2.0, 3.0])] and back.schema[2].metadata["vector_dim"] == 3
+
+
+@pytest.mark.parametrize("limit", [0, 100])
+def test_rows_with_vectors_are_not_sorted_to_find_their_keys(spark, monkeypatch, limit):
+    monkeypatch.setattr(keyed, "BROADCAST_KEYS", limit)
+    rows = spark.range(50).selectExpr("if(id = 7, null, id) as record_id", "array(cast(id as float)) as vector")
+    keys = rows.where("record_id is null or record_id > 40").select("record_id")
+    joined = with_flag(rows, keys, "record_id", "changed")
+    plan = joined._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" not in plan and ("BroadcastHashJoin" if limit else "ShuffledHashJoin") in plan
+    assert joined.count() == 50 and sorted(r.record_id or 0 for r in joined.where("changed").collect()) == [0, *range(41, 50)]

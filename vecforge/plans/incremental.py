@@ -18,7 +18,7 @@ from vecforge.operators.embed import embed_text_columns, spread
 from vecforge.operators.rules import TableSpec, first_failed_rule, row_checks
 from vecforge.operators.versions import latest_versions
 from vecforge.sinks.dead_letters import dead_letter_records, write_dead_letters
-from vecforge.sinks.keyed import read_keyed, update_keyed_table
+from vecforge.sinks.keyed import hashed_keys, read_keyed, update_keyed_table
 
 
 def merge_source(
@@ -77,6 +77,6 @@ def reembed_stale_vectors(
 
 
 def with_flag(rows: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add whether a row's key is one of ``keys``, which are distinct."""
-    marked = keys.select(F.col(key).alias("__key"), F.lit(True).alias(flag))
+    """Add whether a row's key is one of ``keys``, which are stored and distinct."""
+    marked = hashed_keys(keys.select(F.col(key).alias("__key"), F.lit(True).alias(flag)))
     return rows.join(marked, F.col(key).eqNullSafe(F.col("__key")), "left").drop("__key").withColumn(flag, F.coalesce(flag, F.lit(False)))

@@ -26,6 +26,8 @@ from vecforge.sinks.tables import make_dirs, new_location, quote, read_back, tab
 BUCKET = "key_bucket"
 #: Partitions of a new table; about one for each million rows keeps updates small.
 BUCKETS = 32
+#: Keys are broadcast to the rows they are joined with up to this number.
+BROADCAST_KEYS = 100_000
 
 
 def _bucket(key: str, buckets: int) -> Column:
@@ -41,8 +43,22 @@ def _column(field: T.StructField) -> str:
 
 
 def _write(rows: DataFrame, folder: str) -> None:
-    """Write rows by partition; large partitions are split over tasks, small ones share one."""
-    rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder)
+    """Write rows by partition; large partitions are split over tasks, small ones share one.
+
+    A task keeps a few files open, so that it need not sort rows with vectors by partition.
+    """
+    spark, setting = rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters"
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, "4")
+    try:
+        rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder)
+    finally:
+        spark.conf.set(setting, previous)
+
+
+def hashed_keys(keys: DataFrame) -> DataFrame:
+    """Stored, distinct keys to join with rows of vectors: only the keys are held in memory, the rows are not sorted."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys.hint("shuffle_hash")
 
 
 def _place(spark: SparkSession, folder: str, bucket: int) -> str:
@@ -103,7 +119,7 @@ def update_keyed_table(
     gone_keys = spark.read.parquet(gone).withColumnRenamed(key, "__key")
     touched = sorted(r[0] for r in gone_keys.select(BUCKET).distinct().collect())
     if touched:
-        kept = old.where(F.col(BUCKET).isin(touched)).join(gone_keys.drop(BUCKET), F.col(f"`{key}`").eqNullSafe(F.col("__key")), "left_anti")
+        kept = old.where(F.col(BUCKET).isin(touched)).join(hashed_keys(gone_keys.drop(BUCKET)), F.col(f"`{key}`").eqNullSafe(F.col("__key")), "left_anti")
         folder = f"{table_details(spark, table)['Location']}/update-{uuid.uuid4().hex[:12]}"
         _write(kept.unionByName(new), folder)
         _point(spark, table, touched, folder)
