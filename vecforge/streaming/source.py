@@ -2,10 +2,10 @@
 
 Each micro-batch checks the per-row destination rules; rows breaking one
 go straight to the dead letters. The unique key is enforced across
-micro-batches by a stateful step keyed by record: the state holds the
-order key (ingested_at, updated_at) and the row of the current winner. A
-newcomer that beats it is loaded and the old winner is sent to the dead
-letters; one that does not is refused. Only winners reach the encoder.
+micro-batches: the checkpoint keeps the order (ingested_at, updated_at) of
+each key's current winner. A newcomer that beats it is loaded and the old
+winner is sent to the dead letters; one that does not is refused. Only
+winners reach the encoder.
 
 Loaded rows are appended to a log; the destination is the best logged row
 per key, which equals a batch full refresh over the same rows whatever the
@@ -16,81 +16,20 @@ rows, so a restart from the checkpoint gives the same result.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from vecforge.operators.embed import embed_text_columns
-from vecforge.operators.rules import TableSpec, first_failed_rule, row_checks
+from vecforge.operators.embed import embed_text_columns, spread
+from vecforge.operators.rules import ROW_UID, TableSpec, first_failed_rule, row_checks, with_row_uid
+from vecforge.session import new_work_dir
 from vecforge.sinks.dead_letters import dead_letter_records, write_dead_letters
+from vecforge.sinks.keyed import hashed_keys
+from vecforge.streaming.winners import BEATEN, new_winners
 
-EVENT = "__event"
 REASON = "__reason"
-ROW = "__row_json"
-# Rows travel through the state as JSON; keep every field and microseconds.
-JSON_OPTIONS = {
-    "ignoreNullFields": "false",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
-
-
-def _contest(rows: DataFrame, key: str, order_by: Sequence[str], unique_reason: str) -> DataFrame:
-    """Per key, decide load / refuse / evict against the state winner."""
-    out_schema = T.StructType(
-        [
-            T.StructField(key, T.LongType()),
-            T.StructField(EVENT, T.StringType()),
-            T.StructField(REASON, T.StringType()),
-            T.StructField(ROW, T.StringType()),
-        ]
-    )
-    state_schema = T.StructType(
-        [T.StructField(f"o{i}", T.LongType()) for i in range(len(order_by))] + [T.StructField("row", T.StringType())]
-    )
-    order_cols = [f"__o{i}" for i in range(len(order_by))]
-
-    def decide(key_tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Frame by frame: only the batch's first row by order can beat the
-        # stored winner. It is held back until the end, every other row is
-        # refused as it comes, so a busy key's rows are never held together.
-        k = key_tuple[0]
-
-        def event(kind: str, reason: str | None, rows) -> pd.DataFrame:
-            return pd.DataFrame({key: k, EVENT: kind, REASON: reason, ROW: rows})
-
-        best = None
-        for pdf in frames:
-            if pdf.empty:
-                continue
-            pdf = pdf.sort_values(order_cols, kind="stable")
-            first = (tuple(int(pdf[c].iloc[0]) for c in order_cols), pdf[ROW].iloc[0])
-            refused = pdf[ROW].tolist()[1:]
-            if best is None or first[0] < best[0]:
-                best, first = first, best
-            if first is not None:
-                refused.append(first[1])
-            if refused:
-                yield event("refuse", unique_reason, refused)
-        prev = None
-        if state.exists:
-            s = state.get
-            prev = (tuple(int(x) for x in s[: len(order_by)]), s[len(order_by)])
-        if prev is not None and best[0] >= prev[0]:
-            yield event("refuse", unique_reason, [best[1]])
-            return
-        if prev is not None:
-            yield event("evict", unique_reason, [prev[1]])
-        state.update((*best[0], best[1]))
-        yield event("load", None, [best[1]])
-
-    return rows.groupBy(key).applyInPandasWithState(
-        decide, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
 
 
 def start_source_stream(
@@ -107,33 +46,27 @@ def start_source_stream(
     columns: Sequence[str] = ("col1", "col2"),
     encoder=None,
     max_files_per_trigger: int = 1000,
-    state_partitions: int | None = None,
 ):
     """Process every file now in ``source_folder`` and stop."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_folder)
-    checks = row_checks(spec, stream.columns)
-    marked = stream.withColumn(REASON, first_failed_rule(checks)).withColumn(
-        ROW, F.to_json(F.struct(*[F.col(f"`{c}`") for c in schema.fieldNames()]), JSON_OPTIONS)
-    )
-    contest_in = marked.filter(F.col(REASON).isNull()).select(
-        F.col(key).cast("bigint").alias(key),
-        *[F.unix_micros(F.col(c).cast("timestamp")).alias(f"__o{i}") for i, c in enumerate(order_by)],
-        ROW,
-    )
-    decided = _contest(contest_in, key, order_by, f"duplicate_key:{key}")
-    rule_refused = marked.filter(F.col(REASON).isNotNull()).select(
-        F.col(key).cast("bigint").alias(key), F.lit("refuse").alias(EVENT), REASON, ROW
-    )
-    events = decided.unionByName(rule_refused)
-    ddl = schema.simpleString()
+    failed = first_failed_rule(row_checks(spec, stream.columns))
+    names = schema.fieldNames()
+    row = [F.col(f"`{c}`") for c in names]
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        rows = batch.withColumn("__r", F.from_json(ROW, ddl, JSON_OPTIONS))
-        loads = rows.filter(F.col(EVENT) == "load").select("__r.*")
-        embedded = embed_text_columns(loads, list(columns), encoder)
-        embedded.write.mode("append").parquet(log_folder)
-        letters = rows.filter(F.col(EVENT) != "load").select(REASON, "__r.*")
+        arrived = new_work_dir(spark, "arrived-rows")
+        with_row_uid(batch.withColumn(REASON, failed)).write.parquet(arrived)
+        rows = spark.read.parquet(arrived)
+        won = new_winners(rows.where(F.col(REASON).isNull()), key, order_by, checkpoint, batch_id)
+        loads = rows.join(won, ROW_UID, "left_semi").select(*row)
+        embed_text_columns(spread(loads), list(columns), encoder).write.mode("append").parquet(log_folder)
+        duplicate = F.lit(f"duplicate_key:{key}").alias(REASON)
+        refused = rows.join(won, ROW_UID, "left_anti").select(F.coalesce(REASON, duplicate).alias(REASON), *row)
+        beaten = won.where(F.col(BEATEN).isNotNull()).select(F.col("key").alias("__key"), BEATEN)
+        same = F.col(f"`{key}`").eqNullSafe(F.col("__key")) & F.struct(*[F.col(f"`{c}`") for c in order_by]).eqNullSafe(F.col(BEATEN))
+        # A replayed micro-batch may have logged a winner twice.
+        evicted = spark.read.parquet(log_folder).select(*row).join(beaten, same).dropDuplicates(["__key"])
+        letters = refused.unionByName(evicted.select(duplicate, *row))
         # A micro-batch replayed after a restart holds the same rows; its
         # dead letters are written once, by the first attempt that finished.
         done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{dead_letter_folder}/batch={batch_id}")
@@ -144,34 +77,28 @@ def start_source_stream(
         )
         if not finished:
             write_dead_letters(
-                dead_letter_records(letters, REASON, schema.fieldNames()),
+                dead_letter_records(letters, REASON, names),
                 f"{dead_letter_folder}/batch={batch_id}/attempt-{uuid.uuid4().hex[:12]}",
             )
-        batch.unpersist()
-
-    # The state is split into state_partitions parts, fixed in the
-    # checkpoint when the query first starts (default: twice the cores).
-    parts = state_partitions or 2 * spark.sparkContext.defaultParallelism
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
-    try:
-        q = _run(events, checkpoint, load)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-    return q
 
+    return _run(stream, checkpoint, load)
 
-def destination(spark: SparkSession, log_folder: str, key: str = "record_id", order_by: Sequence[str] = ("ingested_at", "updated_at")) -> DataFrame:
-    """The best logged row per key (exact copies: any one of them)."""
-    log = spark.read.parquet(log_folder)
-    cols = log.columns
-    order = F.struct(*[F.col(c) for c in order_by])
-    return (
-        log.groupBy(F.col(key).alias("__k"))
-        .agg(F.min_by(F.struct(*[F.col(f"`{c}`") for c in cols]), order).alias("__r"))
-        .select("__r.*")
-    )
 
+def destination(spark: SparkSession, log_folder: str, key: str = "record_id", order_by: Sequence[str] = ("ingested_at", "updated_at")) -> DataFrame:
+    """The best logged row per key (exact copies: any one of them).
+
+    Only keys logged more than once are compared; all other rows, with their
+    vectors, are read as they are.
+    """
+    log, k = spark.read.parquet(log_folder), F.col(f"`{key}`")
+    stored = new_work_dir(spark, "repeated-keys")
+    log.groupBy(k.alias("__key")).count().where("count > 1").select("__key").write.parquet(stored)
+    keys = hashed_keys(spark.read.parquet(stored))
+    same = k.eqNullSafe(F.col("__key"))
+    order = F.struct(*[F.col(f"`{c}`") for c in order_by])
+    row = F.struct(*[F.col(f"`{c}`") for c in log.columns])
+    best = log.join(keys, same, "left_semi").groupBy(k.alias("__key")).agg(F.min_by(row, order).alias("__row"))
+    return log.join(keys, same, "left_anti").unionByName(best.select("__row.*"))
 
 
 def _run(stream, checkpoint: str, load):
