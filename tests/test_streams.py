@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from vecforge.operators.rules import ColumnRule, TableSpec
 from vecforge.session import new_work_dir
+from vecforge.sinks.keyed import create_keyed_table, read_keyed
+from vecforge.streaming import changes as CH
 from vecforge.streaming import source as SRC
 
 
@@ -50,3 +52,25 @@ def test_source_stream_keeps_each_keys_first_row(spark):
     forget_commit(ckpt, 1)
     SRC.start_source_stream(spark, folder, spark.read.parquet(folder).schema, spec, log, dead, ckpt)
     assert outcome() == (loaded, refused)
+
+
+def test_change_stream_ignores_late_and_repeated_changes(spark):
+    folder, ckpt = new_work_dir(spark, "changes"), new_work_dir(spark, "ckpt")
+    table = f"changed_{os.path.basename(ckpt).replace('-', '_')}"
+    stored = spark.createDataFrame([(1, "old", "x"), (2, "old", "x"), (3, "old", "x")], "record_id bigint, col1 string, col2 string")
+    vectors = {f"{c}_embedding_vector": F.lit(None).cast("array<float>") for c in ("col1", "col2")}
+    create_keyed_table(spark, table, stored.withColumns(vectors | {"last_change_id": F.lit(None).cast("bigint")}), "record_id", new_work_dir(spark, "tables"), 4)
+    ddl = "change_id bigint, record_id bigint, op string, col1 string, col2 string, changed_at timestamp_ntz"
+    arrivals = [
+        [(10, 1, " Update", "new", "x", 5), (10, 1, " Update", "new", "x", 5), (11, 2, "DELETE", None, None, 5), (12, 4, "insert", "a", "x", None)],
+        [(13, 1, "update", "late", "x", 4), (14, 2, "update", "late", "x", 4), (15, 4, "update", "b", "x", 1), (16, 5, "odd", "b", "x", 1)],
+    ]
+    for rows in arrivals:
+        spark.createDataFrame([(*r[:5], day(r[5])) for r in rows], ddl).coalesce(1).write.mode("append").parquet(folder)
+        query = CH.start_change_stream(spark, folder, spark.read.parquet(folder).schema, table, ckpt)
+        assert not query.lastProgress.stateOperators
+    want = [(1, "new", 10), (3, "old", None), (4, "b", 15)]
+    assert sorted(map(tuple, read_keyed(spark, table).select("record_id", "col1", "last_change_id").collect())) == want
+    forget_commit(ckpt, 1)
+    CH.start_change_stream(spark, folder, spark.read.parquet(folder).schema, table, ckpt)
+    assert sorted(map(tuple, read_keyed(spark, table).select("record_id", "col1", "last_change_id").collect())) == want

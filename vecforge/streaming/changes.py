@@ -1,9 +1,8 @@
 """Streaming upsert of a change feed into a vector destination.
 
-The feed is read as a file stream with a fixed schema. A stateful step
-keyed by record keeps, per record, the order key (changed_at, change_id)
-of the best change applied so far and lets a change through only when it
-beats it; late changes and repeated deliveries therefore never reach the
+The feed is read as a file stream with a fixed schema. The checkpoint
+keeps, per record, the order (changed_at, change_id) of the best change
+applied so far, and a change gets through only when it beats that; late changes and repeated deliveries therefore never reach the
 encoder. Each micro-batch embeds the changes that got through and applies them
 to the destination, a keyed table (``vecforge.sinks.keyed``) of which only the
 partitions with changed records are rewritten.
@@ -14,51 +13,21 @@ the checkpoint a restart neither loses nor repeats a change.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from vecforge.operators.embed import embed_text_columns
+from vecforge.operators.embed import embed_text_columns, spread
+from vecforge.operators.rules import ROW_UID, with_row_uid
 from vecforge.session import new_work_dir
 from vecforge.sinks.keyed import update_keyed_table
+from vecforge.streaming.winners import new_winners
 
 OPS = ("insert", "update", "delete")
 
 
-def _winners(events: DataFrame, key: str) -> DataFrame:
-    out_schema = T.StructType(
-        [
-            T.StructField(key, T.LongType()),
-            T.StructField("change_id", T.LongType()),
-            T.StructField("op", T.StringType()),
-            T.StructField("col1", T.StringType()),
-            T.StructField("col2", T.StringType()),
-            T.StructField("changed_us", T.LongType()),
-        ]
-    )
-    state_schema = T.StructType([T.StructField("changed_us", T.LongType()), T.StructField("change_id", T.LongType())])
-
-    def better(key_tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # A busy record's changes come in many frames; only the best row stays.
-        tops = (f.sort_values(["changed_us", "change_id"]).iloc[-1] for f in frames if len(f))
-        best = max(tops, key=lambda r: (int(r["changed_us"]), int(r["change_id"])))
-        order = (int(best["changed_us"]), int(best["change_id"]))
-        if state.exists:
-            prev = tuple(int(x) for x in state.get)
-            if order <= prev:
-                return
-        state.update(order)
-        yield pd.DataFrame([best[[f.name for f in out_schema.fields]]])
-
-    return events.groupBy(key).applyInPandasWithState(
-        better, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def start_change_stream(
     spark: SparkSession,
     changes_folder: str,
@@ -70,7 +39,6 @@ def start_change_stream(
     columns: Sequence[str] = ("col1", "col2"),
     encoder=None,
     max_files_per_trigger: int = 1000,
-    state_partitions: int | None = None,
 ):
     """Apply every file now in ``changes_folder`` to ``destination`` and stop
     (an available-now trigger); returns the finished streaming query.
@@ -91,24 +59,17 @@ def start_change_stream(
         "col2",
         F.unix_micros(F.col("changed_at").cast("timestamp")).alias("changed_us"),
     ).filter(F.col("op").isin(*OPS))
-    winners = _winners(events, key)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        folder = new_work_dir(spark, "applied-changes")
-        embed_text_columns(batch, list(columns), encoder, skip_rows=F.col("op") == "delete").write.parquet(folder)
-        applied = spark.read.parquet(folder).withColumnRenamed("change_id", "last_change_id")
-        update_keyed_table(spark, destination, applied.where("op != 'delete'"), applied.where("op = 'delete'"))
-
-    # The state is split into state_partitions parts, fixed in the
-    # checkpoint when the query first starts (default: twice the cores).
-    parts = state_partitions or 2 * spark.sparkContext.defaultParallelism
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
-    try:
-        q = _run(winners, checkpoint, load)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-    return q
+        arrived = new_work_dir(spark, "arrived-changes")
+        with_row_uid(batch).write.parquet(arrived)
+        changes = spark.read.parquet(arrived)
+        won = new_winners(changes, key, ["changed_us", "change_id"], checkpoint, batch_id, latest=True)
+        applied = changes.join(won, ROW_UID, "left_semi").withColumnRenamed("change_id", "last_change_id")
+        embedded = embed_text_columns(spread(applied.where("op != 'delete'")), list(columns), encoder)
+        update_keyed_table(spark, destination, embedded, applied.where("op = 'delete'"))
+
+    return _run(events, checkpoint, load)
 
 
 def _run(stream, checkpoint: str, load):
