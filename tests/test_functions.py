@@ -177,3 +177,18 @@ def test_json_is_one_value_with_one_exact_text():
         assert J.canonical_text(number) == number
     for text in ("", '{"a":1} xyz', "1 2", "{'a':1}", '{"a":1,"a":2}', "[1", "NaN"):
         assert J.canonical_text(text) is None
+
+
+def test_encoder_does_not_keep_long_words():
+    import tracemalloc
+
+    encode = HashingEncoder(dim=8).load()
+    tracemalloc.start()
+    try:
+        for i in range(2000):
+            encode([f"{i:05d}" * 2000])
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert held < 1_000_000
+    assert np.array_equal(encode(["ab " + "x" * 5000] * 2), HashingEncoder(dim=8).load()(["AB\t" + "X" * 5000] * 2))

@@ -25,6 +25,8 @@ from dataclasses import dataclass
 import numpy as np
 
 EncodeFn = Callable[[Sequence[str]], np.ndarray]
+# Longer tokens are hashed each time: they seldom come again, and text without spaces would fill the memory.
+REMEMBERED_CHARS = 64
 
 def split_tokens(text: str) -> list[str]:
     """Pieces between single space, tab, CR or LF characters (nothing else
@@ -85,8 +87,8 @@ class HashingEncoder:
 
 class _TokenCodes(dict):
     """Token -> signed position code (+(pos + 1) or -(pos + 1)), filled on
-    first use; the empty string (from leading or trailing white space) maps
-    to 0 and is dropped."""
+    first use unless the token is long; the empty string (from leading or
+    trailing white space) maps to 0 and is dropped."""
 
     def __init__(self, dim: int):
         super().__init__()
@@ -101,7 +103,8 @@ class _TokenCodes(dict):
         h = int.from_bytes(hashlib.md5(token.encode("utf-8")).digest()[:4], "big")
         pos = h % self.dim + 1
         code = pos if h < (1 << 31) else -pos
-        self[token] = code
+        if len(token) <= REMEMBERED_CHARS:
+            self[token] = code
         return code
 
 
